@@ -41,10 +41,15 @@ def _sql_value(value: object, elem_type: str) -> str:
     return str(int(value))
 
 
+def array_sql(values: Sequence[object], elem_type: str) -> str:
+    """SQL text of an ``array<elem_type>`` literal holding ``values``."""
+    items = ", ".join(_sql_value(v, elem_type) for v in values)
+    return f"CAST(array({items}) AS array<{elem_type}>)"
+
+
 def array_literal(values: Sequence[object], elem_type: str) -> Column:
     """An ``array<elem_type>`` literal holding ``values`` (None is null)."""
-    items = ", ".join(_sql_value(v, elem_type) for v in values)
-    return F.expr(f"CAST(array({items}) AS array<{elem_type}>)")
+    return F.expr(array_sql(values, elem_type))
 
 
 def map_literal(pairs: Iterable[tuple[object, object]], key_type: str, value_type: str) -> Column:

@@ -4,9 +4,12 @@ A tree (or a forest of trees) is flattened into parallel arrays indexed by
 node number: the test kind, the tested position, the compared value or
 threshold and the two child numbers. A row walks from its root with
 ``aggregate(sequence(1, depth), root, step)``: each step reads the node's
-test from the literal arrays and moves to a child, and leaves point to
+test from the literal arrays and moves to a child; leaves point to
 themselves. Routing therefore needs no join and no shuffle, and every row
 costs ``depth`` array lookups, whatever the number of nodes.
+
+The expression is produced as SQL text: one parser call builds it, however
+large the tree, and Catalyst folds the arrays into constants.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabclass.functions.literals import array_literal
+from tabclass.functions.literals import array_sql
 
 # Test kinds of a node.
 STOP = 0  # leaf (or a node not yet split)
@@ -61,48 +64,61 @@ class FlatTree:
         return len(self.kind)
 
 
-def route(tree: FlatTree, traits: Column, measurements: Column | None, start: Column) -> Column:
-    """Node number reached from ``start`` by a row.
+def route_sql(tree: FlatTree, traits: str, measurements: str | None, start: str) -> str:
+    """SQL for the node number reached from ``start`` by a row.
 
-    ``traits`` is the row's ``array<string>`` of trait values and
-    ``measurements`` its ``array<double>`` (NaN already turned into null);
-    ``pos`` indexes the first for ``EQUALS`` tests and the second for
+    ``traits`` is SQL for the row's ``array<string>`` of trait values and
+    ``measurements`` for its ``array<double>`` (NaN already turned into
+    null); ``pos`` indexes the first for ``EQUALS`` tests and the second for
     ``AT_LEAST`` tests. A null value fails its test.
     """
     if len(tree) > MAX_LITERAL_NODES:
         raise ValueError(f"tree has {len(tree)} nodes; route it by joins instead")
-    kind = array_literal(tree.kind, "int")
-    pos = array_literal(tree.pos, "int")
-    t_child = array_literal(tree.t_child, "int")
-    f_child = array_literal(tree.f_child, "int")
-    has_eq = EQUALS in tree.kind
-    has_ge = AT_LEAST in tree.kind
-    value = array_literal(tree.value, "string") if has_eq else None
-    threshold = array_literal(tree.threshold, "double") if has_ge else None
-
-    def step(node: Column, _: Column) -> Column:
-        k = F.element_at(kind, node)
-        p = F.element_at(pos, node)
-        go_true = F.element_at(t_child, node)
-        go_false = F.element_at(f_child, node)
-        out = None
-        if has_eq:
-            passed = F.coalesce(F.element_at(traits, p) == F.element_at(value, node), F.lit(False))
-            out = F.when(k == EQUALS, F.when(passed, go_true).otherwise(go_false))
-        if has_ge:
-            if measurements is None:
-                raise ValueError("tree tests measurements but rows carry none")
-            passed = F.coalesce(
-                F.element_at(measurements, p) >= F.element_at(threshold, node), F.lit(False)
-            )
-            branch = F.when(passed, go_true).otherwise(go_false)
-            out = F.when(k == AT_LEAST, branch) if out is None else out.when(k == AT_LEAST, branch)
-        if out is None:
-            return node
-        return out.otherwise(node)
-
+    kind = array_sql(tree.kind, "int")
+    pos = array_sql(tree.pos, "int")
+    tests = []
+    if EQUALS in tree.kind:
+        value = array_sql(tree.value, "string")
+        tests.append(
+            f"WHEN 1 THEN coalesce(element_at({traits}, element_at({pos}, _at)) = element_at({value}, _at), false)"
+        )
+    if AT_LEAST in tree.kind:
+        if measurements is None:
+            raise ValueError("tree tests measurements but rows carry none")
+        threshold = array_sql(tree.threshold, "double")
+        tests.append(
+            f"WHEN 2 THEN coalesce(element_at({measurements}, element_at({pos}, _at)) "
+            f">= element_at({threshold}, _at), false)"
+        )
+    if not tests:
+        return f"({start})"
+    passed = f"CASE element_at({kind}, _at) {' '.join(tests)} ELSE false END"
+    t_child = array_sql(tree.t_child, "int")
+    f_child = array_sql(tree.f_child, "int")
+    step = f"element_at(CASE WHEN {passed} THEN {t_child} ELSE {f_child} END, _at)"
     steps = max(tree.depth, 1)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
+    return f"aggregate(sequence(1, {steps}), {start}, (_at, _k) -> {step})"
+
+
+def route(tree: FlatTree, traits: str, measurements: str | None, start: str = "1") -> Column:
+    """Column form of ``route_sql``."""
+    return F.expr(route_sql(tree, traits, measurements, start))
+
+
+def quote(name: str) -> str:
+    """Quote a column name for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def traits_sql(traits: list[str]) -> str:
+    """SQL for the row's trait values as one array, in trait order."""
+    return "array(" + ", ".join(quote(t) for t in traits) + ")"
+
+
+def measurements_sql(measurements: list[str]) -> str:
+    """SQL for the row's measurements as ``array<double>``, NaN as null."""
+    cells = [f"nanvl(CAST({quote(m)} AS DOUBLE), CAST(NULL AS DOUBLE))" for m in measurements]
+    return "CAST(array(" + ", ".join(cells) + ") AS array<double>)"
 
 
 def nan_to_null(c: Column) -> Column:

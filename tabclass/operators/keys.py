@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.literals import array_literal
+from tabclass.functions.literals import array_literal, array_sql
 from tabclass.functions.ratios import confusion_counts, metric_columns
 from tabclass.functions.routing import (
     AT_LEAST,
@@ -22,7 +22,7 @@ from tabclass.functions.routing import (
     MAX_LITERAL_NODES,
     FlatTree,
     nan_to_null,
-    route,
+    route_sql,
 )
 from tabclass.operators.prepare import measurement_array, trait_array
 from tabclass.schema import MEASUREMENTS, TRAITS
@@ -83,42 +83,57 @@ def collect_forest(
     return Forest(keys, roots, flat, node_ids, predictions)
 
 
+def forest_results_sql(forest: Forest, traits: str = "_traits", measurements: str = "_meas") -> str:
+    """SQL for ``array<struct<key_id, leaf_id, prediction>>``: the row's leaf
+    and class under every key of the forest, in key order."""
+    keys = array_sql(forest.key_ids, "bigint")
+    roots = array_sql(forest.roots, "int")
+    walk = route_sql(forest.flat, traits, measurements, "element_at(" + roots + ", _j)")
+    reached = f"transform(sequence(1, {len(forest.key_ids)}), _j -> named_struct('key_id', element_at({keys}, _j), 'node', {walk}))"
+    ids = array_sql(forest.node_ids, "string")
+    preds = array_sql(forest.predictions, "int")
+    return (
+        f"transform({reached}, _r -> named_struct('key_id', _r.key_id, "
+        f"'leaf_id', element_at({ids}, _r.node), 'prediction', element_at({preds}, _r.node)))"
+    )
+
+
+def with_row_arrays(df: DataFrame, keep: Sequence[str], traits: Sequence[str], measurements: Sequence[str]) -> DataFrame:
+    """``keep`` plus the trait and measurement arrays routing reads."""
+    return df.select(
+        *keep, trait_array(traits).alias("_traits"), measurement_array(measurements).alias("_meas")
+    )
+
+
 def key_predict(
     specimens: DataFrame,
     key_nodes: DataFrame,
     key_ids: Sequence[int] | None = None,
     traits: Sequence[str] = TRAITS,
     measurements: Sequence[str] = MEASUREMENTS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """``(key_id, specimen_id, leaf_id, prediction)`` for every key and row of
-    ``specimens`` (expected one row per specimen). Traits are used as given:
-    a null value fails every ``==`` test; null and NaN fail ``>=`` tests."""
+    """``(key_id, specimen_id, *keep, leaf_id, prediction)`` for every key and
+    row of ``specimens`` (expected one row per specimen). Traits are used as
+    given: a null value fails every ``==`` test; null and NaN fail ``>=``
+    tests."""
     try:
         forest = collect_forest(key_nodes, traits, measurements, key_ids)
     except ValueError as too_big:
         if "route by joins" not in str(too_big):
             raise
-        return key_predict_by_join(specimens, key_nodes, key_ids, traits, measurements)
-    pairs = F.arrays_zip(
-        array_literal(forest.key_ids, "bigint").alias("key_id"),
-        array_literal(forest.roots, "int").alias("root"),
-    )
-    paired = specimens.select(
-        "specimen_id",
-        trait_array(traits).alias("_traits"),
-        measurement_array(measurements).alias("_meas"),
-        F.inline(pairs),
-    )
-    reached = paired.select(
-        "key_id",
-        "specimen_id",
-        route(forest.flat, F.col("_traits"), F.col("_meas"), F.col("root")).alias("_node"),
-    )
-    return reached.select(
-        "key_id",
+        routed = key_predict_by_join(specimens, key_nodes, key_ids, traits, measurements)
+        if keep:
+            routed = routed.join(specimens.select("specimen_id", *keep), "specimen_id")
+        return routed.select("key_id", "specimen_id", *keep, "leaf_id", "prediction")
+    rows = with_row_arrays(specimens, ["specimen_id", *keep], traits, measurements)
+    results = rows.select("specimen_id", *keep, F.explode(F.expr(forest_results_sql(forest))).alias("_r"))
+    return results.select(
+        F.col("_r.key_id").alias("key_id"),
         "specimen_id",
-        F.element_at(array_literal(forest.node_ids, "string"), F.col("_node")).alias("leaf_id"),
-        F.element_at(array_literal(forest.predictions, "int"), F.col("_node")).alias("prediction"),
+        *keep,
+        F.col("_r.leaf_id").alias("leaf_id"),
+        F.col("_r.prediction").alias("prediction"),
     )
 
 

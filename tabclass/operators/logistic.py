@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.literals import array_literal
+from tabclass.functions.literals import array_literal, array_sql
 from tabclass.functions.ratios import sigmoid
 
 
@@ -35,11 +35,16 @@ class LinearModel:
     weights: list[float]
     bias: float = 0.0
 
+    def score_sql(self, indices: str = "indices") -> str:
+        """SQL for ``z = b + sum of the weights at the row's indices``."""
+        w = array_sql(self.weights, "double")
+        return f"{float(self.bias)!r}D + aggregate({indices}, 0D, (_acc, _i) -> _acc + element_at({w}, _i + 1))"
+
     def score(self, indices: Column) -> Column:
-        """``z = b + sum of the weights at the row's indices``."""
+        """Column form of ``score_sql`` for any indices column."""
         w = array_literal(self.weights, "double")
         total = F.aggregate(indices, F.lit(0.0), lambda acc, i: acc + F.element_at(w, i + 1))
-        return F.lit(self.bias) + total
+        return F.lit(float(self.bias)) + total
 
 
 @dataclass
@@ -78,7 +83,7 @@ def _pass(
     w = F.col("_w")
     is_train = F.col("split") == "train"
     is_val = F.col("split") == "val"
-    zs = [m.score(F.col("indices")) for m in models]
+    zs = [F.expr(m.score_sql("indices")) for m in models]
     row = base.select(
         "indices",
         "_w",

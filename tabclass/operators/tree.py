@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain
-from tabclass.functions.literals import array_literal
-from tabclass.functions.routing import AT_LEAST, EQUALS, STOP, FlatTree, route
+from tabclass.functions.literals import array_sql
+from tabclass.functions.routing import AT_LEAST, EQUALS, FlatTree, route_sql
 from tabclass.operators.prepare import class_name, measurement_array, trait_array
 from tabclass.schema import CLASS_NAMES
 
-# Open nodes of one level up to this count are broadcast as a table of
-# totals; beyond it they are joined by a shuffle.
-BROADCAST_NODES = 1_000_000
+# When the rows still in open nodes fall below this share of the rows a
+# level scans, growth continues from a checkpoint of just those rows.
+REBASE_SHARE = 0.5
 
 
 @dataclass
@@ -110,33 +110,44 @@ class DecisionTree:
         return flat
 
     # -- scoring -----------------------------------------------------------
-    def node_number(self, traits: Column | None = None, measurements: Column | None = None) -> Column:
-        """Number of the node a row reaches (1-based, in ``self.nodes``)."""
-        traits = trait_array(self.traits) if traits is None else traits
-        if measurements is None and self.measurements:
-            measurements = measurement_array(self.measurements)
-        return route(self.flat(), traits, measurements, F.lit(1))
+    def route_sql(self, start: str = "1") -> str:
+        """SQL for the node number (1-based) a row reaches from ``start``.
 
-    def leaf_id(self, number: Column) -> Column:
-        return F.element_at(array_literal([n.node_id for n in self.nodes], "string"), number)
+        The row must carry ``_traits`` (and ``_meas`` when the tree tests
+        measurements), as made by ``with_arrays``.
+        """
+        meas = "_meas" if self.measurements else None
+        return route_sql(self.flat(), "_traits", meas, start)
+
+    def with_arrays(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` columns plus the row arrays routing reads."""
+        cols = [trait_array(self.traits).alias("_traits")]
+        if self.measurements:
+            cols.append(measurement_array(self.measurements).alias("_meas"))
+        return df.select(*keep, *cols)
+
+    def with_node(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` columns plus ``_node``, the number of the node reached."""
+        if not self.nodes:
+            raise ValueError("the tree is not fitted")
+        arrays = self.with_arrays(df, keep)
+        return arrays.select(*keep, F.expr(self.route_sql()).alias("_node"))
 
-    def prediction(self, number: Column) -> Column:
-        preds = [n.prediction for n in self.nodes]
-        return F.element_at(array_literal(preds, "int"), number)
+    def leaf_id(self, number: str = "_node") -> Column:
+        ids = array_sql([n.node_id for n in self.nodes], "string")
+        return F.expr(f"element_at({ids}, {number})")
+
+    def prediction(self, number: str = "_node") -> Column:
+        preds = array_sql([n.prediction for n in self.nodes], "int")
+        return F.expr(f"element_at({preds}, {number})")
 
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep`` columns plus ``leaf_id`` and ``prediction`` for every row.
 
         A projection: no shuffle, whatever the size of ``df``.
         """
-        if not self.nodes:
-            raise ValueError("the tree is not fitted")
-        routed = df.select(*keep, self.node_number().alias("_node"))
-        return routed.select(
-            *keep,
-            self.leaf_id(F.col("_node")).alias("leaf_id"),
-            self.prediction(F.col("_node")).alias("prediction"),
-        )
+        routed = self.with_node(df, keep)
+        return routed.select(*keep, self.leaf_id().alias("leaf_id"), self.prediction().alias("prediction"))
 
     # -- tables ------------------------------------------------------------
     def node_table(self, spark: SparkSession, with_tests: bool = False) -> DataFrame:
@@ -225,43 +236,84 @@ def _is_pure(n: int, n_pos: int) -> bool:
     return n_pos == 0 or n_pos == n
 
 
+def _route_open(rows: DataFrame, tree: DecisionTree, open_numbers: list[int]) -> DataFrame:
+    """Rows that reach an open node, with that node's number in ``_node``.
+
+    Rows carrying ``_start`` (a node they are known to have reached) walk on
+    from there instead of from the root.
+    """
+    flags = [0] * len(tree.nodes)
+    for i in open_numbers:
+        flags[i - 1] = 1
+    start = "_start" if "_start" in rows.columns else "1"
+    kept = [c for c in rows.columns if c != "_start"]
+    node = F.expr(tree.route_sql(start)).alias("_node")
+    return rows.select(node, *kept).where(f"element_at({array_sql(flags, 'int')}, _node) = 1")
+
+
+def _rebase(rows: DataFrame, tree: DecisionTree, open_numbers: list[int]) -> DataFrame:
+    """Checkpoint just the rows still in open nodes, with their node number,
+    so later levels scan only them."""
+    routed = _route_open(rows, tree, open_numbers)
+    return routed.withColumnRenamed("_node", "_start").checkpoint()
+
+
+@dataclass
+class _Scoring:
+    """Column expressions of a level job that do not change between levels."""
+
+    gain: Column
+    best: Column
+
+    @classmethod
+    def build(cls, impurity: Impurity) -> _Scoring:
+        g = gain(impurity, F.col("n"), F.col("n_pos"), F.col("n_true"), F.col("n_pos_true"))
+        rg = F.round(F.col("gain"), GAIN_DECIMALS)
+        valid = (F.col("n_true") > 0) & (F.col("n_true") < F.col("n")) & (rg > 0)
+        best = F.min(
+            F.when(
+                valid,
+                F.struct(
+                    (-rg).alias("neg_gain"),
+                    F.col("position"),
+                    F.col("value"),
+                    F.col("threshold"),
+                    F.col("gain"),
+                    F.col("n_true"),
+                    F.col("n_pos_true"),
+                ),
+            )
+        )
+        return cls(g, best)
+
+
 def _level_winners(
     rows: DataFrame,
     tree: DecisionTree,
-    impurity: Impurity,
+    scoring: _Scoring,
     open_numbers: list[int],
 ) -> dict[int, dict]:
     """Best valid test of every open node, from one job over the rows."""
-    spark = rows.sparkSession
     n_traits = len(tree.traits)
-    flags = [0] * len(tree.nodes)
-    for i in open_numbers:
-        flags[i - 1] = 1
-    meas = F.col("_meas") if tree.measurements else None
-    routed = rows.select(
-        route(tree.flat(), F.col("_traits"), meas, F.lit(1)).alias("_node"), "*"
-    ).where(F.element_at(array_literal(flags, "int"), F.col("_node")) == 1)
-
-    categorical = (
-        routed.select("_node", "label", F.posexplode("_traits").alias("_p0", "value"))
-        .groupBy("_node", "_p0", "value")
-        .agg(F.count("*").alias("n_true"), F.sum("label").cast("long").alias("n_pos_true"))
-        .select(
-            "_node",
-            (F.col("_p0") + 1).alias("position"),
-            "value",
-            F.lit(None).cast("double").alias("threshold"),
-            "n_true",
-            "n_pos_true",
-        )
+    routed = _route_open(rows, tree, open_numbers)
+    categorical = routed.selectExpr("_node", "label", "posexplode(_traits) AS (_p0, value)").groupBy(
+        "_node", "_p0", "value"
+    ).agg(F.count("*").alias("n_true"), F.sum("label").alias("n_pos_true"))
+    categorical = categorical.selectExpr(
+        "_node",
+        "_p0 + 1 AS position",
+        "value",
+        "CAST(NULL AS DOUBLE) AS threshold",
+        "n_true",
+        "CAST(n_pos_true AS BIGINT) AS n_pos_true",
     )
     candidates = categorical
     if tree.measurements:
         per_value = (
-            routed.select("_node", "label", F.posexplode("_meas").alias("_p0", "t"))
-            .where(F.col("t").isNotNull())
+            routed.selectExpr("_node", "label", "posexplode(_meas) AS (_p0, t)")
+            .where("t IS NOT NULL")
             .groupBy("_node", "_p0", "t")
-            .agg(F.count("*").alias("n_at"), F.sum("label").cast("long").alias("n_pos_at"))
+            .agg(F.count("*").alias("n_at"), F.sum("label").alias("n_pos_at"))
         )
         down = (
             Window.partitionBy("_node", "_p0")
@@ -274,34 +326,27 @@ def _level_winners(
             F.lit(None).cast("string").alias("value"),
             F.col("t").alias("threshold"),
             F.sum("n_at").over(down).alias("n_true"),
-            F.sum("n_pos_at").over(down).alias("n_pos_true"),
+            F.sum("n_pos_at").over(down).cast("long").alias("n_pos_true"),
         )
         candidates = categorical.unionByName(numeric)
 
-    totals = spark.createDataFrame(
-        [(i, tree.nodes[i - 1].n, tree.nodes[i - 1].n_pos) for i in open_numbers],
-        "_node int, n long, n_pos long",
-    )
-    if len(open_numbers) <= BROADCAST_NODES:
-        totals = F.broadcast(totals)
-    scored = candidates.join(totals, "_node").select(
+    # Totals of the open nodes are model-sized: they enter the plan as
+    # literal arrays indexed by node number, so scoring needs no join.
+    n_arr = [0] * len(tree.nodes)
+    np_arr = [0] * len(tree.nodes)
+    for i in open_numbers:
+        n_arr[i - 1] = tree.nodes[i - 1].n
+        np_arr[i - 1] = tree.nodes[i - 1].n_pos
+    with_totals = candidates.selectExpr(
         "*",
-        gain(impurity, F.col("n"), F.col("n_pos"), F.col("n_true"), F.col("n_pos_true")).alias("gain"),
+        f"element_at({array_sql(n_arr, 'bigint')}, _node) AS n",
+        f"element_at({array_sql(np_arr, 'bigint')}, _node) AS n_pos",
     )
-    rg = F.round(F.col("gain"), GAIN_DECIMALS)
-    valid = scored.where((F.col("n_true") > 0) & (F.col("n_true") < F.col("n")) & (rg > 0))
-    best = valid.groupBy("_node").agg(
-        F.min(
-            F.struct(
-                (-rg).alias("neg_gain"),
-                F.col("position"),
-                F.col("value"),
-                F.col("threshold"),
-                F.col("gain"),
-                F.col("n_true"),
-                F.col("n_pos_true"),
-            )
-        ).alias("b")
+    best = (
+        with_totals.select("*", scoring.gain.alias("gain"))
+        .groupBy("_node")
+        .agg(scoring.best.alias("b"))
+        .where("b IS NOT NULL")
     )
     return {r["_node"]: r["b"].asDict() for r in best.collect()}
 
@@ -322,9 +367,14 @@ def grow_tree(
     ``tree`` continues a partly grown tree (its open nodes are expanded
     next). ``on_level(tree, depth)`` runs after each completed level.
     ``max_depth`` is an optional cost guard; by default depth is unlimited.
-    The caller should persist ``rows``: every level reads them once.
+    The caller should persist or checkpoint ``rows``: every level reads
+    them once. When
+    most rows have settled in finished leaves, growth continues from a
+    checkpoint of the rows still open, so deep levels scan few rows.
     """
     all_features = [*traits, *measurements]
+    scoring = _Scoring.build(impurity)
+    scanned = None
     if tree is None:
         tree = DecisionTree(list(traits), list(measurements), criterion=criterion)
         total = rows.agg(F.count("*").alias("n"), F.sum("label").alias("n_pos")).first()
@@ -343,7 +393,13 @@ def grow_tree(
             for i in open_numbers:
                 tree.nodes[i - 1].open = False
             break
-        winners = _level_winners(rows, tree, impurity, open_numbers)
+        in_open = sum(tree.nodes[i - 1].n for i in open_numbers)
+        if scanned is None:
+            scanned = tree.nodes[0].n
+        if in_open < REBASE_SHARE * scanned:
+            rows = _rebase(rows, tree, open_numbers)
+            scanned = in_open
+        winners = _level_winners(rows, tree, scoring, open_numbers)
         for i in open_numbers:
             node = tree.nodes[i - 1]
             node.open = False
@@ -382,12 +438,11 @@ def fit_tree(
     max_depth: int | None = None,
 ) -> DecisionTree:
     """Fit a tree on labelled rows with the given trait and measurement
-    columns; the compact rows are kept for the duration of the fit."""
-    rows = training_rows(train, traits, measurements).persist()
-    try:
-        return grow_tree(rows, traits, measurements, impurity, criterion, max_depth)
-    finally:
-        rows.unpersist()
+    columns."""
+    # A checkpoint cuts the rows' lineage: every level then plans and reads a
+    # short, reliable scan instead of re-deriving the training rows.
+    rows = training_rows(train, traits, measurements).checkpoint()
+    return grow_tree(rows, traits, measurements, impurity, criterion, max_depth)
 
 
 # -- rules and listings ------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions.literals import array_literal, map_literal
@@ -28,19 +28,14 @@ def _score_columns(z) -> list:
     return [z.alias("z"), p.alias("probability"), (p > F.lit(0.5)).cast("int").alias("prediction")]
 
 
-def weight_set_scoring(
-    specimens: DataFrame,
-    weight_sets: DataFrame,
-    model_ids: Sequence[int] | None = None,
-    traits: Sequence[str] = TRAITS,
-) -> DataFrame:
-    """``(model_id, specimen_id, z, probability, prediction)`` for every model
-    and row of ``specimens``. Values match weights exactly as stored; a null
-    or unknown value adds nothing."""
+def collect_weight_sets(
+    weight_sets: DataFrame, model_ids: Sequence[int] | None = None, traits: Sequence[str] = TRAITS
+) -> tuple[list[int], list[float], dict[str, dict[str, list[float]]]] | None:
+    """Model ids, intercepts and per-trait ``value -> weights by model``
+    maps, or None when the table is too large for plan literals."""
     ws = weight_sets if model_ids is None else weight_sets.where(F.col("model_id").isin(list(model_ids)))
-    size = ws.count()
-    if size > MAX_LITERAL_WEIGHTS:
-        return weight_set_scoring_by_join(specimens, ws, traits)
+    if ws.count() > MAX_LITERAL_WEIGHTS:
+        return None
     rows = ws.collect()
     models = sorted({r["model_id"] for r in rows})
     slot = {m: k for k, m in enumerate(models)}
@@ -52,9 +47,20 @@ def weight_set_scoring(
             intercept[k] = float(r["weight"])
         elif r["feature"] in per_trait and r["value"] is not None:
             per_trait[r["feature"]].setdefault(r["value"], [0.0] * len(models))[k] = float(r["weight"])
+    return models, intercept, per_trait
+
+
+def model_scores(
+    models: list[int],
+    intercept: list[float],
+    per_trait: dict[str, dict[str, list[float]]],
+    traits: Sequence[str] = TRAITS,
+) -> Column:
+    """``array<struct<model_id, z>>``: the row's linear score under every
+    model, in model order."""
     lookups = []
     for t in traits:
-        if per_trait[t]:
+        if per_trait.get(t):
             m = map_literal(per_trait[t].items(), "string", "array<double>")
             lookups.append(F.try_element_at(m, F.col(t)))
     scores = []
@@ -63,8 +69,28 @@ def weight_set_scoring(
         for lk in lookups:
             z = z + F.coalesce(F.element_at(lk, k + 1), F.lit(0.0))
         scores.append(F.struct(F.lit(m_id).cast("bigint").alias("model_id"), z.alias("z")))
-    scored = specimens.select("specimen_id", F.inline(F.array(*scores)))
-    return scored.select("model_id", "specimen_id", *_score_columns(F.col("z")))
+    return F.array(*scores)
+
+
+def weight_set_scoring(
+    specimens: DataFrame,
+    weight_sets: DataFrame,
+    model_ids: Sequence[int] | None = None,
+    traits: Sequence[str] = TRAITS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``(model_id, specimen_id, *keep, z, probability, prediction)`` for
+    every model and row of ``specimens``. Values match weights exactly as
+    stored; a null or unknown value adds nothing."""
+    collected = collect_weight_sets(weight_sets, model_ids, traits)
+    if collected is None:
+        ws = weight_sets if model_ids is None else weight_sets.where(F.col("model_id").isin(list(model_ids)))
+        scored = weight_set_scoring_by_join(specimens, ws, traits)
+        if keep:
+            scored = scored.join(specimens.select("specimen_id", *keep), "specimen_id")
+        return scored.select("model_id", "specimen_id", *keep, "z", "probability", "prediction")
+    scored = specimens.select("specimen_id", *keep, F.inline(model_scores(*collected, traits)))
+    return scored.select("model_id", "specimen_id", *keep, *_score_columns(F.col("z")))
 
 
 def weight_set_scoring_by_join(

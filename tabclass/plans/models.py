@@ -75,11 +75,16 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
     def build() -> TreeChoice:
         trees = {c: fitted_tree(spark, table_dir, c) for c in ("entropy", "gini")}
         val = split_rows(spark, table_dir).where(F.col("split") == "val")
+        # Both trees score the validation rows in one pass.
+        arrays = trees["entropy"].with_arrays(val, ["label"])
+        routed = arrays.select(
+            "label", *[F.expr(t.route_sql()).alias(f"_node_{c}") for c, t in trees.items()]
+        )
         hits = [
-            F.avg((trees[c].prediction(trees[c].node_number()) == F.col("label")).cast("double")).alias(c)
+            F.avg((trees[c].prediction(f"_node_{c}") == F.col("label")).cast("double")).alias(c)
             for c in trees
         ]
-        row = val.agg(*hits).first()
+        row = routed.agg(*hits).first()
         scores = []
         for c, t in trees.items():
             leaves = [n for n in t.nodes if n.is_leaf]

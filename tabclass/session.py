@@ -49,9 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     It comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``). Iterative jobs cut their lineage there and
-    resumable jobs keep their progress there, so it must outlive any one
-    executor.
+    ``setCheckpointDir``), else from a folder inside the session's warehouse
+    directory. Iterative jobs cut their lineage there and resumable jobs keep
+    their progress there, so it must outlive any one executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -65,10 +65,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         # setCheckpointDir appends a per-application folder; jobs that must
         # resume across applications need the stable parent.
         return posixpath.dirname(current.rstrip("/"))
-    raise ValueError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(for example an HDFS or object-store path) before running this job"
-    )
+    # Unset: use a folder inside the session's warehouse, the shared
+    # location the cluster already writes its tables to.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise ValueError(
+            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "(for example an HDFS or object-store path) before running this job"
+        )
+    if warehouse.startswith("file:"):
+        warehouse = warehouse[len("file:") :]
+    fallback = posixpath.join(warehouse.rstrip("/"), "_tabclass_checkpoints")
+    sc.setCheckpointDir(fallback)
+    return fallback
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
@@ -90,3 +99,29 @@ def run_folder(spark: SparkSession, job: str, table_dir: str) -> str:
     """
     run_id = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     return job_folder(spark, job, input_tag(table_dir), run_id)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a table folder was fully written (Spark's ``_SUCCESS`` marker)."""
+    return path_exists(spark, posixpath.join(folder, "_SUCCESS"))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
