@@ -150,8 +150,11 @@ class DecisionTree:
         return routed.select(*keep, self.leaf_id().alias("leaf_id"), self.prediction().alias("prediction"))
 
     # -- tables ------------------------------------------------------------
-    def node_table(self, spark: SparkSession, with_tests: bool = False) -> DataFrame:
-        """One row per node, ordered by ``node_id``."""
+    def node_table(self, spark: SparkSession, with_tests: bool = False, with_state: bool = False) -> DataFrame:
+        """One row per node. ``with_tests`` adds ``op`` and ``threshold``;
+        ``with_state`` also adds ``open`` (nodes still to be split), which is
+        what a partly grown tree needs to continue."""
+        with_tests = with_tests or with_state
         fields = [
             T.StructField("node_id", T.StringType()),
             T.StructField("depth", T.IntegerType()),
@@ -165,6 +168,8 @@ class DecisionTree:
         ]
         if with_tests:
             fields += [T.StructField("op", T.StringType()), T.StructField("threshold", T.DoubleType())]
+        if with_state:
+            fields.append(T.StructField("open", T.BooleanType()))
         rows = []
         for n in self.nodes:
             row = [
@@ -180,6 +185,8 @@ class DecisionTree:
             ]
             if with_tests:
                 row += [n.op, n.threshold]
+            if with_state:
+                row.append(n.open)
             rows.append(tuple(row))
         return spark.createDataFrame(rows, T.StructType(fields))
 
@@ -211,6 +218,7 @@ class DecisionTree:
                 threshold=r.get("threshold"),
                 gain=r.get("gain"),
                 position=positions.get(r.get("feature"), 0) if not is_leaf else 0,
+                open=bool(r.get("open") or False),
             )
             number[node.node_id] = tree.add(node)
         for node in tree.nodes:
