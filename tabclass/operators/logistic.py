@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.literals import array_literal, array_sql
 from tabclass.functions.ratios import sigmoid
+from tabclass.operators.prepare import spread
 
 
 @dataclass
@@ -65,60 +66,59 @@ class DescentRun:
 
 
 def collapse(encoded: DataFrame) -> DataFrame:
-    """Identical ``(indices, label, split)`` rows as one row with weight ``_w``."""
-    return encoded.groupBy("indices", "label", "split").agg(F.count("*").cast("double").alias("_w"))
-
-
-def _log_loss(z: Column, y: Column) -> Column:
-    # -y ln p - (1 - y) ln(1 - p), in a form that never takes log(0).
-    return F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - y * z
+    """Identical ``(indices, label, split)`` rows as one row with weight ``_w``,
+    spread over at least the cluster's default parallelism so that every
+    pass runs in parallel."""
+    collapsed = encoded.groupBy("indices", "label", "split").agg(F.count("*").cast("double").alias("_w"))
+    return spread(collapsed)
+
+
+def _aggregates(n_models: int, with_metrics: bool) -> list[Column]:
+    """The per-column sums one pass collects (built once per run)."""
+    aggs = [F.expr(f"sum(CASE WHEN _train THEN _r{k} END)").alias(f"g{k}") for k in range(n_models)]
+    first = "_train AND _idx = -1"
+    aggs.append(F.expr(f"sum(CASE WHEN {first} THEN _w END)").alias("n_train"))
+    if with_metrics:
+        for k in range(n_models):
+            # -y ln p - (1 - y) ln(1 - p), in a form that never takes log(0).
+            loss = f"(log1p(exp(-abs(_z{k}))) + greatest(_z{k}, 0D) - _y * _z{k}) * _w"
+            aggs.append(F.expr(f"sum(CASE WHEN {first} THEN {loss} END)").alias(f"loss{k}"))
+            hit = f"CASE WHEN CAST(_z{k} > 0 AS DOUBLE) = _y THEN _w ELSE 0D END"
+            aggs.append(F.expr(f"sum(CASE WHEN _val AND _idx = -1 THEN {hit} END)").alias(f"hit{k}"))
+        aggs.append(F.expr("sum(CASE WHEN _val AND _idx = -1 THEN _w END)").alias("n_val"))
+    return aggs
 
 
 def _pass(
-    base: DataFrame, models: Sequence[LinearModel], width: int, with_metrics: bool
+    base: DataFrame, models: Sequence[LinearModel], width: int, aggs: list[Column], with_metrics: bool
 ) -> tuple[list[list[float]], list[float], list[tuple[float, float]], float]:
     """One job: gradient sums of every model on the training rows and,
     optionally, their loss and validation hits."""
-    y = F.col("label").cast("double")
-    w = F.col("_w")
-    is_train = F.col("split") == "train"
-    is_val = F.col("split") == "val"
-    zs = [F.expr(m.score_sql("indices")) for m in models]
-    row = base.select(
+    n = len(models)
+    scored = base.selectExpr(
         "indices",
         "_w",
-        is_train.alias("_train"),
-        is_val.alias("_val"),
-        y.alias("_y"),
-        *[z.alias(f"_z{k}") for k, z in enumerate(zs)],
+        "split = 'train' AS _train",
+        "split = 'val' AS _val",
+        "CAST(label AS DOUBLE) AS _y",
+        *[f"{m.score_sql('indices')} AS _z{k}" for k, m in enumerate(models)],
     )
-    resid = [(sigmoid(F.col(f"_z{k}")) - F.col("_y")) for k in range(len(models))]
     # The intercept is column -1, present in every row; map-side combining
     # keeps this hot column to one partial sum per partition.
-    exploded = row.select(
+    exploded = scored.selectExpr(
         "*",
-        *[(r * w).alias(f"_r{k}") for k, r in enumerate(resid)],
-        F.explode(F.concat(F.col("indices"), F.array(F.lit(-1)))).alias("_idx"),
+        *[f"(1D / (1D + exp(-_z{k})) - _y) * _w AS _r{k}" for k in range(n)],
+        "explode(concat(indices, array(-1))) AS _idx",
     )
-    first = F.col("_idx") == -1
-    aggs = [F.sum(F.when(F.col("_train"), F.col(f"_r{k}"))).alias(f"g{k}") for k in range(len(models))]
-    aggs.append(F.sum(F.when(F.col("_train") & first, w)).alias("n_train"))
-    if with_metrics:
-        for k in range(len(models)):
-            z = F.col(f"_z{k}")
-            aggs.append(F.sum(F.when(F.col("_train") & first, _log_loss(z, F.col("_y")) * w)).alias(f"loss{k}"))
-            hit = ((z > 0).cast("double") == F.col("_y")).cast("double")
-            aggs.append(F.sum(F.when(F.col("_val") & first, hit * w)).alias(f"hit{k}"))
-        aggs.append(F.sum(F.when(F.col("_val") & first, w)).alias("n_val"))
     rows = exploded.groupBy("_idx").agg(*aggs).collect()
 
     grads = [[0.0] * width for _ in models]
-    bias_grads = [0.0] * len(models)
-    metrics = [(0.0, 0.0)] * len(models)
+    bias_grads = [0.0] * n
+    metrics = [(0.0, 0.0)] * n
     n_train = 0.0
     for r in rows:
         idx = r["_idx"]
-        for k in range(len(models)):
+        for k in range(n):
             g = r[f"g{k}"] or 0.0
             if idx == -1:
                 bias_grads[k] = g
@@ -133,7 +133,7 @@ def _pass(
                         (r[f"loss{k}"] or 0.0) / n_train if n_train else 0.0,
                         (r[f"hit{k}"] or 0.0) / n_val if n_val else 0.0,
                     )
-                    for k in range(len(models))
+                    for k in range(n)
                 ]
     return grads, bias_grads, metrics, n_train
 
@@ -162,12 +162,15 @@ def gradient_descent(
     """
     done, models = (0, [LinearModel([0.0] * width) for _ in lrs]) if start is None else start
     runs = [DescentRun(lr, m) for lr, m in zip(lrs, models)]
+    plain = _aggregates(len(runs), False)
+    measured = _aggregates(len(runs), True) if trace else plain
     while True:
         # The pass that computes step s + 1 also measures the state after s.
         measure = trace and done > 0
         if done >= steps and not measure:
             break
-        grads, bias_grads, metrics, n_train = _pass(base, [r.model for r in runs], width, measure)
+        aggs = measured if measure else plain
+        grads, bias_grads, metrics, n_train = _pass(base, [r.model for r in runs], width, aggs, measure)
         if measure:
             for run, (loss, acc) in zip(runs, metrics):
                 run.trace.append(StepMetrics(done, loss, acc))

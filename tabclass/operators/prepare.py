@@ -126,3 +126,12 @@ def long_traits(df: DataFrame, keep: Sequence[str], traits: Sequence[str] = TRAI
         ]
     )
     return df.select(*keep, F.inline(cells))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with at least ``defaultParallelism`` partitions (never fewer
+    than it already has): iterative jobs read it many times."""
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain
 from tabclass.functions.literals import array_sql
 from tabclass.functions.routing import AT_LEAST, EQUALS, FlatTree, route_sql
-from tabclass.operators.prepare import class_name, measurement_array, trait_array
+from tabclass.operators.prepare import class_name, measurement_array, spread, trait_array
 from tabclass.schema import CLASS_NAMES
 
 # When the rows still in open nodes fall below this share of the rows a
@@ -449,7 +449,7 @@ def fit_tree(
     columns."""
     # A checkpoint cuts the rows' lineage: every level then plans and reads a
     # short, reliable scan instead of re-deriving the training rows.
-    rows = training_rows(train, traits, measurements).checkpoint()
+    rows = spread(training_rows(train, traits, measurements)).checkpoint()
     return grow_tree(rows, traits, measurements, impurity, criterion, max_depth)
 
 
