@@ -1,0 +1,172 @@
+"""Finish small subtrees inside one task.
+
+Once an open node holds few rows, a level-by-level job per remaining level
+costs far more than the work itself. Such nodes are grouped by node number
+(each group is bounded by the caller's row limit) and ``applyInPandas``
+grows each one's whole subtree with NumPy, using exactly the rules of the
+distributed levels: candidates are every observed value (or threshold), the
+gain is rounded to 12 decimals half-up before comparing, ties go to the
+earlier position, then the smaller value or threshold, and a leaf predicts
+a strict majority of positives.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from decimal import ROUND_HALF_UP, Decimal
+
+import numpy as np
+import pandas as pd
+
+from tabclass.functions.impurity import GAIN_DECIMALS
+
+ArrayImpurity = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+LOG_2 = math.log(2.0)
+
+
+def _plogp(p: np.ndarray) -> np.ndarray:
+    safe = np.where(p > 0, p, 1.0)
+    return np.where(p > 0, -p * (np.log(safe) / LOG_2), 0.0)
+
+
+def entropy_np(n_pos: np.ndarray, n: np.ndarray) -> np.ndarray:
+    n = n.astype(float)
+    p = np.divide(n_pos, n, out=np.zeros_like(n), where=n > 0)
+    return np.where(n > 0, _plogp(p) + _plogp(1 - p), 0.0)
+
+
+def gini_np(n_pos: np.ndarray, n: np.ndarray) -> np.ndarray:
+    n = n.astype(float)
+    p = np.divide(n_pos, n, out=np.zeros_like(n), where=n > 0)
+    return np.where(n > 0, 2 * p * (1 - p), 0.0)
+
+
+def misclassification_np(n_pos: np.ndarray, n: np.ndarray) -> np.ndarray:
+    n = n.astype(float)
+    minority = np.minimum(n_pos, n - n_pos).astype(float)
+    return np.divide(minority, n, out=np.zeros_like(n), where=n > 0)
+
+
+_STEP = Decimal(1).scaleb(-GAIN_DECIMALS)
+
+
+def _round(g: float) -> float:
+    # Half-up on the shortest decimal form, as Spark's round() does.
+    return float(Decimal(repr(float(g))).quantize(_STEP, rounding=ROUND_HALF_UP))
+
+
+def _gains(imp: ArrayImpurity, n: int, pos: int, nt: np.ndarray, pt: np.ndarray) -> np.ndarray:
+    nn = np.full(len(nt), n, dtype=float)
+    share = nt / nn
+    base = imp(np.full(len(nt), pos, dtype=float), nn)
+    return base - share * imp(pt.astype(float), nt.astype(float)) - (1 - share) * imp(
+        (pos - pt).astype(float), (n - nt).astype(float)
+    )
+
+
+def _best(traits, meas, y, idx, imp):
+    """(gain_rounded, position, value, threshold, gain, idx_true) or None."""
+    n = len(idx)
+    pos = int(y[idx].sum())
+    best = None
+    sub_y = y[idx]
+    for p in range(traits.shape[1]):
+        values, inverse = np.unique(traits[idx, p], return_inverse=True)
+        nt = np.bincount(inverse, minlength=len(values))
+        pt = np.bincount(inverse, weights=sub_y, minlength=len(values)).astype(np.int64)
+        ok = (nt > 0) & (nt < n)
+        if not ok.any():
+            continue
+        g = _gains(imp, n, pos, nt, pt)
+        for j in np.flatnonzero(ok):
+            rg = _round(g[j])
+            if rg <= 0:
+                continue
+            if best is None or rg > best[0]:
+                best = (rg, p + 1, values[j], None, float(g[j]), ("eq", p, values[j]))
+    n_traits = traits.shape[1]
+    for m in range(meas.shape[1]):
+        x = meas[idx, m]
+        present = ~np.isnan(x)
+        if not present.any():
+            continue
+        xs = x[present]
+        order = np.argsort(xs, kind="stable")
+        xs_sorted = xs[order]
+        ys_sorted = sub_y[present][order]
+        thresholds = np.unique(xs_sorted)
+        first = np.searchsorted(xs_sorted, thresholds, side="left")
+        nt = len(xs_sorted) - first
+        cum_from_end = np.concatenate([np.cumsum(ys_sorted[::-1])[::-1], [0]])
+        pt = cum_from_end[first].astype(np.int64)
+        ok = (nt > 0) & (nt < n)
+        if not ok.any():
+            continue
+        g = _gains(imp, n, pos, nt, pt)
+        for j in np.flatnonzero(ok):
+            rg = _round(g[j])
+            if rg <= 0:
+                continue
+            if best is None or rg > best[0]:
+                best = (rg, n_traits + m + 1, None, float(thresholds[j]), float(g[j]), ("ge", m, thresholds[j]))
+    return best
+
+
+def grow_subtree(
+    traits: np.ndarray, meas: np.ndarray, y: np.ndarray, imp: ArrayImpurity, max_levels: int | None = None
+) -> list[tuple]:
+    """All nodes of the subtree over the given rows, as
+    ``(path, is_leaf, position, value, threshold, gain, n, n_pos)`` with
+    ``path`` relative to the subtree's root ('' for the root). Nodes
+    ``max_levels`` below the root are left as leaves."""
+    out = []
+    stack = [("", np.arange(len(y)))]
+    while stack:
+        path, idx = stack.pop()
+        n = len(idx)
+        pos = int(y[idx].sum())
+        deep = max_levels is not None and len(path) >= max_levels
+        best = _best(traits, meas, y, idx, imp) if 0 < pos < n and not deep else None
+        if best is None:
+            out.append((path, True, None, None, None, None, n, pos))
+            continue
+        _, position, value, threshold, g, (kind, col, v) = best
+        if kind == "eq":
+            passed = traits[idx, col] == v
+        else:
+            x = meas[idx, col]
+            passed = ~np.isnan(x) & (x >= v)
+        out.append((path, False, position, value, threshold, g, n, pos))
+        stack.append((path + "F", idx[~passed]))
+        stack.append((path + "T", idx[passed]))
+    return out
+
+
+SUBTREE_SCHEMA = (
+    "_node int, path string, is_leaf boolean, position int, value string, "
+    "threshold double, gain double, n long, n_pos long"
+)
+
+
+def subtree_function(n_traits: int, n_meas: int, imp: ArrayImpurity, levels_left: dict[int, int] | None = None):
+    """The ``applyInPandas`` function growing one node's subtree;
+    ``levels_left`` optionally bounds the depth below each node."""
+
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        node = int(pdf["_node"].iloc[0])
+        traits = pdf[[f"_t{i}" for i in range(n_traits)]].to_numpy(dtype=object)
+        if n_meas:
+            meas = pdf[[f"_m{i}" for i in range(n_meas)]].to_numpy(dtype=float)
+        else:
+            meas = np.zeros((len(pdf), 0))
+        y = pdf["label"].to_numpy(dtype=np.int64)
+        limit = None if levels_left is None else levels_left.get(node)
+        rows = grow_subtree(traits, meas, y, imp, limit)
+        return pd.DataFrame(
+            [(node, *r) for r in rows],
+            columns=["_node", "path", "is_leaf", "position", "value", "threshold", "gain", "n", "n_pos"],
+        )
+
+    return grow

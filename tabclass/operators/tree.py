@@ -30,9 +30,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain
+from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain, gini, misclassification
 from tabclass.functions.literals import array_sql
 from tabclass.functions.routing import AT_LEAST, EQUALS, FlatTree, route_sql
+from tabclass.operators import local_tree
 from tabclass.operators.prepare import class_name, measurement_array, spread, trait_array
 from tabclass.schema import CLASS_NAMES
 
@@ -40,6 +41,10 @@ from tabclass.schema import CLASS_NAMES
 # level scans, growth continues from a checkpoint of just those rows.
 REBASE_SHARE = 0.5
 
+# Open nodes with at most this many rows have their whole subtree grown in
+# one task (one group per node), instead of one job per remaining level.
+LOCAL_ROWS = 50_000
+
 
 @dataclass
 class TreeNode:
@@ -359,6 +364,65 @@ def _level_winners(
     return {r["_node"]: r["b"].asDict() for r in best.collect()}
 
 
+# NumPy twins of the built-in impurities, for subtrees grown inside a task.
+ARRAY_IMPURITIES = {
+    entropy: local_tree.entropy_np,
+    gini: local_tree.gini_np,
+    misclassification: local_tree.misclassification_np,
+}
+
+
+def _finish_locally(
+    rows: DataFrame,
+    tree: DecisionTree,
+    small: list[int],
+    imp: local_tree.ArrayImpurity,
+    max_depth: int | None,
+) -> None:
+    """Grow the whole subtree of every node in ``small`` in one job and graft
+    the results into ``tree``. Each group holds one node's rows, at most
+    ``LOCAL_ROWS`` of them (the callers check the known node sizes)."""
+    n_traits, n_meas = len(tree.traits), len(tree.measurements)
+    routed = _route_open(rows, tree, small)
+    cols = [F.col("_traits")[i].alias(f"_t{i}") for i in range(n_traits)]
+    cols += [F.col("_meas")[i].alias(f"_m{i}") for i in range(n_meas)]
+    levels = None
+    if max_depth is not None:
+        levels = {i: max_depth - tree.nodes[i - 1].depth for i in small}
+    fn = local_tree.subtree_function(n_traits, n_meas, imp, levels)
+    grown = routed.select("_node", *cols, "label").groupBy("_node").applyInPandas(fn, local_tree.SUBTREE_SCHEMA)
+    by_node: dict[int, list] = {}
+    for r in grown.collect():
+        by_node.setdefault(r["_node"], []).append(r)
+    all_features = [*tree.traits, *tree.measurements]
+    for i in small:
+        base = tree.nodes[i - 1]
+        number = {"": i}
+        for r in sorted(by_node.get(i, []), key=lambda r: (len(r["path"]), r["path"])):
+            if r["path"] == "":
+                node = base
+            else:
+                node = TreeNode(base.node_id + r["path"], base.depth + len(r["path"]), int(r["n"]), int(r["n_pos"]))
+                number[r["path"]] = tree.add(node)
+                parent = tree.nodes[number[r["path"][:-1]] - 1]
+                if r["path"][-1] == "T":
+                    parent.true_child = number[r["path"]]
+                else:
+                    parent.false_child = number[r["path"]]
+            node.open = False
+            if not r["is_leaf"]:
+                pos = int(r["position"])
+                node.is_leaf = False
+                node.position = pos
+                node.feature = all_features[pos - 1]
+                node.gain = float(r["gain"])
+                if pos > n_traits:
+                    node.op, node.threshold = ">=", float(r["threshold"])
+                else:
+                    node.op, node.value = "==", r["value"]
+        base.open = False
+
+
 def grow_tree(
     rows: DataFrame,
     traits: Sequence[str],
@@ -368,6 +432,8 @@ def grow_tree(
     max_depth: int | None = None,
     tree: DecisionTree | None = None,
     on_level: LevelCallback | None = None,
+    local_rows: int | None = LOCAL_ROWS,
+    local_impurity: local_tree.ArrayImpurity | None = None,
 ) -> DecisionTree:
     """Grow a tree on ``rows`` (the form of ``training_rows``).
 
@@ -375,6 +441,9 @@ def grow_tree(
     ``tree`` continues a partly grown tree (its open nodes are expanded
     next). ``on_level(tree, depth)`` runs after each completed level.
     ``max_depth`` is an optional cost guard; by default depth is unlimited.
+    Open nodes with at most ``local_rows`` rows finish their subtree in one
+    task when the impurity has a NumPy twin (built-in ones do, or pass
+    ``local_impurity``); ``local_rows=None`` keeps every level distributed.
     The caller should persist or checkpoint ``rows``: every level reads
     them once. When
     most rows have settled in finished leaves, growth continues from a
@@ -382,6 +451,7 @@ def grow_tree(
     """
     all_features = [*traits, *measurements]
     scoring = _Scoring.build(impurity)
+    local_imp = local_impurity or ARRAY_IMPURITIES.get(impurity)
     scanned = None
     if tree is None:
         tree = DecisionTree(list(traits), list(measurements), criterion=criterion)
@@ -401,6 +471,13 @@ def grow_tree(
             for i in open_numbers:
                 tree.nodes[i - 1].open = False
             break
+        if local_imp is not None and local_rows:
+            small = [i for i in open_numbers if tree.nodes[i - 1].n <= local_rows]
+            if small:
+                _finish_locally(rows, tree, small, local_imp, max_depth)
+                if on_level is not None:
+                    on_level(tree, depth)
+                continue
         in_open = sum(tree.nodes[i - 1].n for i in open_numbers)
         if scanned is None:
             scanned = tree.nodes[0].n
@@ -444,13 +521,14 @@ def fit_tree(
     impurity: Impurity = entropy,
     criterion: str = "entropy",
     max_depth: int | None = None,
+    local_rows: int | None = LOCAL_ROWS,
 ) -> DecisionTree:
     """Fit a tree on labelled rows with the given trait and measurement
-    columns."""
+    columns (see ``grow_tree`` for ``local_rows``)."""
     # A checkpoint cuts the rows' lineage: every level then plans and reads a
     # short, reliable scan instead of re-deriving the training rows.
     rows = spread(training_rows(train, traits, measurements)).checkpoint()
-    return grow_tree(rows, traits, measurements, impurity, criterion, max_depth)
+    return grow_tree(rows, traits, measurements, impurity, criterion, max_depth, local_rows=local_rows)
 
 
 # -- rules and listings ------------------------------------------------------

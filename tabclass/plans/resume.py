@@ -2,8 +2,9 @@
 every completed unit of work and resume from the last one.
 
 Progress lives below the shared checkpoint folder, in a place fixed by the
-job and its inputs. Each record is a new folder (``level=00007-<run>`` or
-``step=00042-<run>``) written once and never replaced; Spark's ``_SUCCESS``
+job and its inputs. Each record is a new folder (``level=00007-<run>``,
+numbered by completed units of growth, or ``step=00042-<run>``) written
+once and never replaced; Spark's ``_SUCCESS``
 marker tells complete records from ones a crash interrupted. A restarted
 run loads the highest complete record and carries on from there, so no
 level or step is repeated or skipped.
@@ -50,8 +51,12 @@ def resume_tree_growth(spark: SparkSession, table_dir: str) -> DataFrame:
         rows = [r.asDict() for r in spark.read.parquet(latest[1]).collect()]
         tree = DecisionTree.from_rows(rows, TRAITS, criterion="entropy")
 
+    done = [0 if latest is None else latest[0]]
+
     def record(t: DecisionTree, depth: int) -> None:
-        write_table(t.node_table(spark, with_state=True), posixpath.join(state, f"level={depth + 1:05d}-{run}"))
+        # Records are numbered by completed units of growth, across runs.
+        done[0] += 1
+        write_table(t.node_table(spark, with_state=True), posixpath.join(state, f"level={done[0]:05d}-{run}"))
 
     train = split_rows(spark, table_dir).where(F.col("split") == "train")
     if tree is None or tree.open_nodes():

@@ -93,24 +93,42 @@ def _compare(t: tree.DecisionTree, want: dict, n_traits: int):
             assert node.gain == pytest.approx(g, abs=1e-12), node_id
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_tree_matches_brute_force(spark, seed):
+# None grows every level as a Spark job; 40 finishes nodes of at most 40
+# rows inside a task; the default finishes these small trees at the root.
+LOCAL_LIMITS = [None, 40, tree.LOCAL_ROWS]
+
+
+@pytest.mark.parametrize("local_rows", LOCAL_LIMITS)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_tree_matches_brute_force(spark, seed, local_rows):
     rows = _random_rows(seed, 120, 4, 0)
     names = [f"t{i}" for i in range(4)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names) + ", label int")
     for fn, ref in ((imp.entropy, entropy), (imp.gini, gini), (imp.misclassification, misclassification)):
-        t = tree.fit_tree(df, names, impurity=fn)
+        t = tree.fit_tree(df, names, impurity=fn, local_rows=local_rows)
         _compare(t, brute_tree(rows, 4, ref), 4)
 
 
-def test_tree_with_measurements_matches_brute_force(spark):
+@pytest.mark.parametrize("local_rows", LOCAL_LIMITS)
+def test_tree_with_measurements_matches_brute_force(spark, local_rows):
     rows = _random_rows(7, 150, 2, 2)
     schema = "t0 string, t1 string, m0 double, m1 double, label int"
     df = spark.createDataFrame(rows, schema)
-    t = tree.fit_tree(df, ["t0", "t1"], ["m0", "m1"])
+    t = tree.fit_tree(df, ["t0", "t1"], ["m0", "m1"], local_rows=local_rows)
     _compare(t, brute_tree(rows, 2, entropy, n_meas=2), 2)
 
 
+def test_custom_impurity_without_array_twin_stays_distributed(spark):
+    rows = _random_rows(3, 100, 3, 0)
+    df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int")
+
+    def minority(n_pos, n):
+        return imp.misclassification(n_pos, n)
+
+    t = tree.fit_tree(df, ["t0", "t1", "t2"], impurity=minority)
+    _compare(t, brute_tree(rows, 3, misclassification), 3)
+
+
 def test_predict_routes_training_rows_to_their_leaves(spark):
     rows = _random_rows(11, 200, 3, 0)
     df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int").withColumn(
@@ -157,15 +175,15 @@ def test_resumed_growth_equals_uninterrupted(spark):
     rows = _random_rows(5, 150, 3, 0)
     df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int")
     names = ["t0", "t1", "t2"]
-    whole = tree.fit_tree(df, names)
+    whole = tree.fit_tree(df, names, local_rows=None)
     compact = tree.training_rows(df, names).checkpoint()
-    partial = tree.grow_tree(compact, names, max_depth=2)
+    partial = tree.grow_tree(compact, names, max_depth=2, local_rows=None)
     # Re-open the nodes the depth guard closed and continue from the record.
     saved = [r.asDict() for r in partial.node_table(spark, with_state=True).collect()]
     for r in saved:
         if r["depth"] == 2 and r["is_leaf"] and 0 < r["n_pos"] < r["n"]:
             r["open"] = True
-    resumed = tree.grow_tree(compact, names, tree=tree.DecisionTree.from_rows(saved, names))
+    resumed = tree.grow_tree(compact, names, tree=tree.DecisionTree.from_rows(saved, names), local_rows=60)
 
     def shape(t):
         return sorted((n.node_id, n.is_leaf, n.feature, n.value, n.n, n.n_pos) for n in t.nodes)
