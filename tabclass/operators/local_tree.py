@@ -8,6 +8,10 @@ distributed levels: candidates are every observed value (or threshold), the
 gain is rounded to 12 decimals half-up before comparing, ties go to the
 earlier position, then the smaller value or threshold, and a leaf predicts
 a strict majority of positives.
+
+Trait values are coded once per group as integers ordered by trait position
+and then value, so that one ``bincount`` counts every candidate of a node and
+the smallest code among equally good candidates is the tie winner.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ ArrayImpurity = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 LOG_2 = math.log(2.0)
 
+# Candidates whose gain is this close to the best are compared exactly.
+_NEAR = 1e-9
+
 
 def _plogp(p: np.ndarray) -> np.ndarray:
     safe = np.where(p > 0, p, 1.0)
@@ -66,52 +73,86 @@ def _gains(imp: ArrayImpurity, n: int, pos: int, nt: np.ndarray, pt: np.ndarray)
     )
 
 
-def _best(traits, meas, y, idx, imp):
-    """(gain_rounded, position, value, threshold, gain, idx_true) or None."""
-    n = len(idx)
-    pos = int(y[idx].sum())
+def _pick(g: np.ndarray, ok: np.ndarray) -> tuple[float, int] | None:
+    """(rounded gain, index) of the best valid candidate: highest rounded
+    gain above 0, then the lowest index. Only near-best candidates are
+    rounded exactly."""
+    if not ok.any():
+        return None
+    valid = np.flatnonzero(ok)
+    top = g[valid].max()
+    if top <= -_NEAR:
+        return None
     best = None
-    sub_y = y[idx]
-    for p in range(traits.shape[1]):
-        values, inverse = np.unique(traits[idx, p], return_inverse=True)
-        nt = np.bincount(inverse, minlength=len(values))
-        pt = np.bincount(inverse, weights=sub_y, minlength=len(values)).astype(np.int64)
-        ok = (nt > 0) & (nt < n)
-        if not ok.any():
-            continue
-        g = _gains(imp, n, pos, nt, pt)
-        for j in np.flatnonzero(ok):
-            rg = _round(g[j])
-            if rg <= 0:
-                continue
-            if best is None or rg > best[0]:
-                best = (rg, p + 1, values[j], None, float(g[j]), ("eq", p, values[j]))
-    n_traits = traits.shape[1]
-    for m in range(meas.shape[1]):
-        x = meas[idx, m]
-        present = ~np.isnan(x)
-        if not present.any():
-            continue
-        xs = x[present]
-        order = np.argsort(xs, kind="stable")
-        xs_sorted = xs[order]
-        ys_sorted = sub_y[present][order]
-        thresholds = np.unique(xs_sorted)
-        first = np.searchsorted(xs_sorted, thresholds, side="left")
-        nt = len(xs_sorted) - first
-        cum_from_end = np.concatenate([np.cumsum(ys_sorted[::-1])[::-1], [0]])
-        pt = cum_from_end[first].astype(np.int64)
-        ok = (nt > 0) & (nt < n)
-        if not ok.any():
-            continue
+    for j in valid[g[valid] >= top - _NEAR]:
+        rg = _round(g[j])
+        if rg > 0 and (best is None or rg > best[0] or (rg == best[0] and j < best[1])):
+            best = (rg, int(j))
+    return best
+
+
+class _Coded:
+    """One group's rows: trait codes ordered by (position, value)."""
+
+    def __init__(self, traits: np.ndarray, meas: np.ndarray, y: np.ndarray):
+        n_rows, n_traits = traits.shape
+        self.codes = np.zeros((n_rows, n_traits), dtype=np.int64)
+        self.values: list[object] = []
+        self.code_position = []
+        for p in range(n_traits):
+            uniq, inverse = np.unique(traits[:, p], return_inverse=True)
+            self.codes[:, p] = inverse + len(self.values)
+            self.values.extend(uniq.tolist())
+            self.code_position.extend([p] * len(uniq))
+        self.code_position = np.asarray(self.code_position, dtype=np.int64)
+        self.n_codes = len(self.values)
+        self.meas = meas
+        self.y = y
+        self.n_traits = n_traits
+
+    def best(self, idx: np.ndarray, imp: ArrayImpurity):
+        """(rounded gain, position, value, threshold, gain, test) or None."""
+        n = len(idx)
+        y = self.y[idx]
+        pos = int(y.sum())
+        flat = self.codes[idx].ravel()
+        nt = np.bincount(flat, minlength=self.n_codes)
+        pt = np.bincount(flat, weights=np.repeat(y, self.n_traits), minlength=self.n_codes).astype(np.int64)
         g = _gains(imp, n, pos, nt, pt)
-        for j in np.flatnonzero(ok):
-            rg = _round(g[j])
-            if rg <= 0:
+        chosen = _pick(g, (nt > 0) & (nt < n))
+        best = None
+        if chosen is not None:
+            rg, code = chosen
+            p = int(self.code_position[code])
+            best = (rg, p + 1, self.values[code], None, float(g[code]), ("eq", p, code))
+        for m in range(self.meas.shape[1]):
+            x = self.meas[idx, m]
+            present = ~np.isnan(x)
+            if not present.any():
                 continue
-            if best is None or rg > best[0]:
-                best = (rg, n_traits + m + 1, None, float(thresholds[j]), float(g[j]), ("ge", m, thresholds[j]))
-    return best
+            order = np.argsort(x[present], kind="stable")
+            xs = x[present][order]
+            ys = y[present][order]
+            thresholds = np.unique(xs)
+            first = np.searchsorted(xs, thresholds, side="left")
+            nt_m = len(xs) - first
+            from_end = np.concatenate([np.cumsum(ys[::-1])[::-1], [0]])
+            pt_m = from_end[first].astype(np.int64)
+            g_m = _gains(imp, n, pos, nt_m, pt_m)
+            picked = _pick(g_m, (nt_m > 0) & (nt_m < n))
+            # A later position wins only with a strictly higher rounded gain.
+            if picked is not None and (best is None or picked[0] > best[0]):
+                j = picked[1]
+                t = float(thresholds[j])
+                best = (picked[0], self.n_traits + m + 1, None, t, float(g_m[j]), ("ge", m, t))
+        return best
+
+    def passes(self, idx: np.ndarray, test) -> np.ndarray:
+        kind, col, v = test
+        if kind == "eq":
+            return self.codes[idx, col] == v
+        x = self.meas[idx, col]
+        return ~np.isnan(x) & (x >= v)
 
 
 def grow_subtree(
@@ -121,6 +162,7 @@ def grow_subtree(
     ``(path, is_leaf, position, value, threshold, gain, n, n_pos)`` with
     ``path`` relative to the subtree's root ('' for the root). Nodes
     ``max_levels`` below the root are left as leaves."""
+    coded = _Coded(traits, meas, y)
     out = []
     stack = [("", np.arange(len(y)))]
     while stack:
@@ -128,16 +170,12 @@ def grow_subtree(
         n = len(idx)
         pos = int(y[idx].sum())
         deep = max_levels is not None and len(path) >= max_levels
-        best = _best(traits, meas, y, idx, imp) if 0 < pos < n and not deep else None
+        best = coded.best(idx, imp) if 0 < pos < n and not deep else None
         if best is None:
             out.append((path, True, None, None, None, None, n, pos))
             continue
-        _, position, value, threshold, g, (kind, col, v) = best
-        if kind == "eq":
-            passed = traits[idx, col] == v
-        else:
-            x = meas[idx, col]
-            passed = ~np.isnan(x) & (x >= v)
+        _, position, value, threshold, g, test = best
+        passed = coded.passes(idx, test)
         out.append((path, False, position, value, threshold, g, n, pos))
         stack.append((path + "F", idx[~passed]))
         stack.append((path + "T", idx[passed]))

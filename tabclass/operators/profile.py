@@ -168,3 +168,27 @@ def conflicting_patterns(labelled: DataFrame, traits: Sequence[str] = TRAITS) ->
         .agg(F.count("*").alias("n"), F.sum("label").cast("long").alias("n_pos"))
         .where((F.col("n_pos") > 0) & (F.col("n_pos") < F.col("n")))
     )
+
+
+def site_poison_rates(specimens: DataFrame, judged: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per collection site: distinct specimens, judged ones, poisonous ones,
+    the poisonous share of judged specimens and the share of records loaded
+    more than ``late_days`` after collection.
+
+    ``judged`` holds ``(specimen_id, label)``, one row per judged specimen.
+    Sites are skewed (one may hold a large share of all records); every count
+    here is combined map-side, so a hot site costs one partial row per
+    partition, never a single task holding its records.
+    """
+    late = F.col("loaded_at") > F.col("collected_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+    per_specimen = specimens.select("specimen_id", "site_code", late.alias("_late")).dropDuplicates(["specimen_id"])
+    rows = per_specimen.join(judged, "specimen_id", "left")
+    return rows.groupBy("site_code").agg(
+        F.count("*").alias("n_specimens"),
+        F.count("label").alias("n_judged"),
+        F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("n_pos"),
+        F.coalesce(F.try_divide(F.sum("label").cast("double"), F.count("label").cast("double")), F.lit(0.0)).alias(
+            "poison_rate"
+        ),
+        (F.count_if(F.col("_late")) / F.count("*")).alias("late_share"),
+    )

@@ -54,8 +54,28 @@ def split_hash(row_id: Column, seed: int = SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
 
 
-def _class_counts(df: DataFrame, label: str) -> dict[int, int]:
-    return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+def _keyed(df: DataFrame, row_id: str, seed: int, hex_digits: int) -> DataFrame:
+    h = split_hash(F.col(row_id), seed)
+    bucket = F.conv(F.substring(h, 1, hex_digits), 16, 10).cast("int")
+    return df.select("*", h.alias("_h"), bucket.alias("_bucket"))
+
+
+def bucket_counts(
+    df: DataFrame,
+    row_id: str = "specimen_id",
+    label: str = "label",
+    seed: int = SEED,
+    hex_digits: int = BUCKET_HEX_DIGITS,
+) -> DataFrame:
+    """Rows per ``(label, hash bucket)``: at most ``labels * 16**hex_digits``
+    rows, kept in memory because both the quotas and the assignment read it."""
+    keyed = _keyed(df, row_id, seed, hex_digits)
+    return keyed.groupBy(label, "_bucket").agg(F.count("*").alias("_cnt")).persist()
+
+
+def class_counts(buckets: DataFrame, label: str = "label") -> dict[int, int]:
+    """Rows per label, from the bucket table (no pass over the rows)."""
+    return {r[0]: int(r[1]) for r in buckets.groupBy(label).agg(F.sum("_cnt")).collect()}
 
 
 def assign_parts(
@@ -67,14 +87,17 @@ def assign_parts(
     seed: int = SEED,
     split_col: str = "split",
     hex_digits: int = BUCKET_HEX_DIGITS,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the name of its part.
 
     ``parts`` lists ``(name, quota per label)`` in rank order; rows ranked
-    after every quota get ``rest``.
+    after every quota get ``rest``. ``buckets`` is the table of
+    ``bucket_counts`` for the same arguments, when the caller has it.
     """
-    h = split_hash(F.col(row_id), seed)
-    keyed = df.select("*", h.alias("_h"), F.conv(F.substring(h, 1, hex_digits), 16, 10).cast("int").alias("_bucket"))
+    keyed = _keyed(df, row_id, seed, hex_digits)
+    if buckets is None:
+        buckets = keyed.groupBy(label, "_bucket").agg(F.count("*").alias("_cnt"))
 
     # Cut points per label: cumulative quotas.
     labels = sorted({c for _, q in parts for c in q})
@@ -91,8 +114,7 @@ def assign_parts(
         .orderBy("_bucket")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    buckets = keyed.groupBy(label, "_bucket").agg(F.count("*").alias("_cnt"))
-    buckets = buckets.select(
+    starts = buckets.select(
         label,
         "_bucket",
         "_cnt",
@@ -120,7 +142,7 @@ def assign_parts(
         straddles = s if straddles is None else straddles | s
 
     # The bucket table is bounded by labels x 16**hex_digits rows.
-    located = keyed.join(F.broadcast(buckets), [label, "_bucket"]).select(
+    located = keyed.join(F.broadcast(starts), [label, "_bucket"]).select(
         "*", straddles.alias("_straddles")
     )
     whole = located.where(~F.col("_straddles")).select(
@@ -144,9 +166,9 @@ def stratified_holdout(
 ) -> DataFrame:
     """Two-way split: an exact ``test_pct`` % test holdout per class, the
     rest 'train'."""
-    counts = _class_counts(df, label)
-    test = quotas(counts, test_pct, 100)
-    return assign_parts(df, [("test", test)], "train", row_id, label, seed)
+    buckets = bucket_counts(df, row_id, label, seed)
+    test = quotas(class_counts(buckets, label), test_pct, 100)
+    return assign_parts(df, [("test", test)], "train", row_id, label, seed, buckets=buckets)
 
 
 def stratified_split(
@@ -162,11 +184,12 @@ def stratified_split(
 
     With the defaults this is a 70/15/15 split of exact size per class.
     """
-    counts = _class_counts(df, label)
+    buckets = bucket_counts(df, row_id, label, seed)
+    counts = class_counts(buckets, label)
     test = quotas(counts, test_pct, 100)
     remaining = {c: counts[c] - test[c] for c in counts}
     val = quotas(remaining, val_pct, 100 - test_pct)
-    return assign_parts(df, [("test", test), ("val", val)], "train", row_id, label, seed)
+    return assign_parts(df, [("test", test), ("val", val)], "train", row_id, label, seed, buckets=buckets)
 
 
 def select_split(split_df: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:

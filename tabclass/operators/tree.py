@@ -24,6 +24,7 @@ gain is above 0. A leaf predicts 1 when positives are a strict majority.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -236,6 +237,15 @@ class DecisionTree:
 LevelCallback = Callable[[DecisionTree, int], None]
 
 
+def _collect_all(frames: list[DataFrame]) -> list[list]:
+    """Collect several independent jobs, concurrently when there are more
+    than one (Spark schedules jobs from several threads side by side)."""
+    if len(frames) <= 1:
+        return [f.collect() for f in frames]
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return list(pool.map(lambda f: f.collect(), frames))
+
+
 def training_rows(df: DataFrame, traits: Sequence[str], measurements: Sequence[str] = ()) -> DataFrame:
     """The compact row form growth works on: trait array, measurement array
     (NaN as null) and label."""
@@ -305,8 +315,9 @@ def _level_winners(
     tree: DecisionTree,
     scoring: _Scoring,
     open_numbers: list[int],
-) -> dict[int, dict]:
-    """Best valid test of every open node, from one job over the rows."""
+) -> DataFrame:
+    """The job finding the best valid test of every open node: one row per
+    node that has one, ``(_node, b)``."""
     n_traits = len(tree.traits)
     routed = _route_open(rows, tree, open_numbers)
     categorical = routed.selectExpr("_node", "label", "posexplode(_traits) AS (_p0, value)").groupBy(
@@ -355,13 +366,12 @@ def _level_winners(
         f"element_at({array_sql(n_arr, 'bigint')}, _node) AS n",
         f"element_at({array_sql(np_arr, 'bigint')}, _node) AS n_pos",
     )
-    best = (
+    return (
         with_totals.select("*", scoring.gain.alias("gain"))
         .groupBy("_node")
         .agg(scoring.best.alias("b"))
         .where("b IS NOT NULL")
     )
-    return {r["_node"]: r["b"].asDict() for r in best.collect()}
 
 
 # NumPy twins of the built-in impurities, for subtrees grown inside a task.
@@ -372,16 +382,16 @@ ARRAY_IMPURITIES = {
 }
 
 
-def _finish_locally(
+def _subtree_plan(
     rows: DataFrame,
     tree: DecisionTree,
     small: list[int],
     imp: local_tree.ArrayImpurity,
     max_depth: int | None,
-) -> None:
-    """Grow the whole subtree of every node in ``small`` in one job and graft
-    the results into ``tree``. Each group holds one node's rows, at most
-    ``LOCAL_ROWS`` of them (the callers check the known node sizes)."""
+) -> DataFrame:
+    """The job growing the whole subtree of every node in ``small``. Each
+    group holds one node's rows, at most ``LOCAL_ROWS`` of them (the caller
+    checks the known node sizes)."""
     n_traits, n_meas = len(tree.traits), len(tree.measurements)
     routed = _route_open(rows, tree, small)
     cols = [F.col("_traits")[i].alias(f"_t{i}") for i in range(n_traits)]
@@ -390,9 +400,14 @@ def _finish_locally(
     if max_depth is not None:
         levels = {i: max_depth - tree.nodes[i - 1].depth for i in small}
     fn = local_tree.subtree_function(n_traits, n_meas, imp, levels)
-    grown = routed.select("_node", *cols, "label").groupBy("_node").applyInPandas(fn, local_tree.SUBTREE_SCHEMA)
+    return routed.select("_node", *cols, "label").groupBy("_node").applyInPandas(fn, local_tree.SUBTREE_SCHEMA)
+
+
+def _graft(tree: DecisionTree, small: list[int], grown: list) -> None:
+    """Attach the grown subtrees to their nodes."""
+    n_traits = len(tree.traits)
     by_node: dict[int, list] = {}
-    for r in grown.collect():
+    for r in grown:
         by_node.setdefault(r["_node"], []).append(r)
     all_features = [*tree.traits, *tree.measurements]
     for i in small:
@@ -423,6 +438,35 @@ def _finish_locally(
         base.open = False
 
 
+def _split_winners(tree: DecisionTree, big: list[int], winners: dict[int, dict]) -> None:
+    """Turn each big open node into a test with two children, or a leaf."""
+    all_features = [*tree.traits, *tree.measurements]
+    for i in big:
+        node = tree.nodes[i - 1]
+        node.open = False
+        best = winners.get(i)
+        if best is None:
+            continue
+        pos = int(best["position"])
+        node.is_leaf = False
+        node.position = pos
+        node.feature = all_features[pos - 1]
+        node.gain = float(best["gain"])
+        if pos > len(tree.traits):
+            node.op, node.threshold = ">=", float(best["threshold"])
+        else:
+            node.op, node.value = "==", best["value"]
+        n_t, np_t = int(best["n_true"]), int(best["n_pos_true"])
+        for suffix, n_c, np_c in (("T", n_t, np_t), ("F", node.n - n_t, node.n_pos - np_t)):
+            child = TreeNode(node.node_id + suffix, node.depth + 1, n_c, np_c)
+            child.open = not _is_pure(n_c, np_c)
+            number = tree.add(child)
+            if suffix == "T":
+                node.true_child = number
+            else:
+                node.false_child = number
+
+
 def grow_tree(
     rows: DataFrame,
     traits: Sequence[str],
@@ -449,7 +493,6 @@ def grow_tree(
     most rows have settled in finished leaves, growth continues from a
     checkpoint of the rows still open, so deep levels scan few rows.
     """
-    all_features = [*traits, *measurements]
     scoring = _Scoring.build(impurity)
     local_imp = local_impurity or ARRAY_IMPURITIES.get(impurity)
     scanned = None
@@ -466,49 +509,34 @@ def grow_tree(
         open_numbers = tree.open_nodes()
         if not open_numbers:
             break
-        depth = tree.nodes[open_numbers[0] - 1].depth
+        depth = min(tree.nodes[i - 1].depth for i in open_numbers)
         if max_depth is not None and depth >= max_depth:
             for i in open_numbers:
                 tree.nodes[i - 1].open = False
             break
+        small: list[int] = []
         if local_imp is not None and local_rows:
             small = [i for i in open_numbers if tree.nodes[i - 1].n <= local_rows]
-            if small:
-                _finish_locally(rows, tree, small, local_imp, max_depth)
-                if on_level is not None:
-                    on_level(tree, depth)
-                continue
-        in_open = sum(tree.nodes[i - 1].n for i in open_numbers)
-        if scanned is None:
-            scanned = tree.nodes[0].n
-        if in_open < REBASE_SHARE * scanned:
-            rows = _rebase(rows, tree, open_numbers)
-            scanned = in_open
-        winners = _level_winners(rows, tree, scoring, open_numbers)
-        for i in open_numbers:
-            node = tree.nodes[i - 1]
-            node.open = False
-            best = winners.get(i)
-            if best is None:
-                continue
-            pos = int(best["position"])
-            node.is_leaf = False
-            node.position = pos
-            node.feature = all_features[pos - 1]
-            node.gain = float(best["gain"])
-            if pos > len(traits):
-                node.op, node.threshold = ">=", float(best["threshold"])
+        big = [i for i in open_numbers if i not in set(small)]
+        if big:
+            in_open = sum(tree.nodes[i - 1].n for i in open_numbers)
+            if scanned is None:
+                scanned = tree.nodes[0].n
+            if in_open < REBASE_SHARE * scanned:
+                rows = _rebase(rows, tree, open_numbers)
+                scanned = in_open
+        # Both jobs read the same partial tree, so they run side by side.
+        plans = []
+        if small:
+            plans.append(("local", _subtree_plan(rows, tree, small, local_imp, max_depth)))
+        if big:
+            plans.append(("level", _level_winners(rows, tree, scoring, big)))
+        results = _collect_all([p for _, p in plans])
+        for (kind, _), result in zip(plans, results):
+            if kind == "local":
+                _graft(tree, small, result)
             else:
-                node.op, node.value = "==", best["value"]
-            n_t, np_t = int(best["n_true"]), int(best["n_pos_true"])
-            for suffix, n_c, np_c in (("T", n_t, np_t), ("F", node.n - n_t, node.n_pos - np_t)):
-                child = TreeNode(node.node_id + suffix, node.depth + 1, n_c, np_c)
-                child.open = not _is_pure(n_c, np_c)
-                number = tree.add(child)
-                if suffix == "T":
-                    node.true_child = number
-                else:
-                    node.false_child = number
+                _split_winners(tree, big, {r["_node"]: r["b"].asDict() for r in result})
         if on_level is not None:
             on_level(tree, depth)
     return tree

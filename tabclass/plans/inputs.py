@@ -29,4 +29,6 @@ def split_labelled(spark: SparkSession, table_dir: str) -> DataFrame:
     model job reads it several times. Lost cached blocks are rebuilt from the
     lineage, which is deterministic.
     """
-    return stratified_split(labelled(spark, table_dir)).persist()
+    # The labelled set is read three times (bucket counts, then both branches
+    # of the assignment), so it is kept for the duration too.
+    return stratified_split(labelled(spark, table_dir).persist()).persist()

@@ -8,6 +8,8 @@ tables are assumed not to change while one application runs.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ GRID_LRS = (0.01, 0.1, 0.5)
 GRID_ITS = (50, 100)
 
 _memo: dict[tuple, object] = {}
+_locks: dict[tuple, threading.Lock] = {}
+_guard = threading.Lock()
 
 
 def _key(spark: SparkSession, table_dir: str, *rest: object) -> tuple:
@@ -32,9 +36,21 @@ def _key(spark: SparkSession, table_dir: str, *rest: object) -> tuple:
 
 
 def _remember(key: tuple, build):
-    if key not in _memo:
-        _memo[key] = build()
-    return _memo[key]
+    """Build once per key, also when several threads ask at the same time."""
+    with _guard:
+        lock = _locks.setdefault(key, threading.Lock())
+    with lock:
+        if key not in _memo:
+            _memo[key] = build()
+        return _memo[key]
+
+
+def in_parallel(*tasks):
+    """Run independent model fits side by side: each submits its own Spark
+    jobs, which the scheduler interleaves."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def split_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,7 +89,9 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
     """Entropy and Gini trees scored on validation; entropy wins ties."""
 
     def build() -> TreeChoice:
-        trees = {c: fitted_tree(spark, table_dir, c) for c in ("entropy", "gini")}
+        split_rows(spark, table_dir)
+        fits = in_parallel(*[lambda c=c: fitted_tree(spark, table_dir, c) for c in ("entropy", "gini")])
+        trees = dict(zip(("entropy", "gini"), fits))
         val = split_rows(spark, table_dir).where(F.col("split") == "val")
         # Both trees score the validation rows in one pass.
         arrays = trees["entropy"].with_arrays(val, ["label"])

@@ -237,3 +237,27 @@ SELECT CAST(position AS INTEGER) AS position, feature, CAST(sum(n) AS BIGINT) AS
        count(*) AS unique, max(CASE WHEN rk = 1 THEN value END) AS top, max(n) AS freq
 FROM r GROUP BY position, feature
 """
+
+
+def site_poison_rates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per collection site: specimens, judged and poisonous ones, the
+    poisonous share and the share of late-loaded records."""
+    v = prepare.judged_verdicts(verdicts(spark, table_dir)).select(
+        "specimen_id", (F.col("poisonous") == "p").cast("int").alias("label")
+    )
+    return profile.site_poison_rates(specimens(spark, table_dir), v)
+
+
+SITE_POISON_RATES_SQL = """
+WITH s AS (
+  SELECT specimen_id, any_value(site_code) AS site_code,
+         any_value(loaded_at > collected_at + INTERVAL 30 DAY) AS late
+  FROM specimens GROUP BY specimen_id),
+v AS (SELECT specimen_id, CAST(any_value(poisonous) = 'p' AS INTEGER) AS label
+      FROM verdicts WHERE poisonous IS NOT NULL GROUP BY specimen_id)
+SELECT site_code, count(*) AS n_specimens, count(v.label) AS n_judged,
+       CAST(coalesce(sum(v.label), 0) AS BIGINT) AS n_pos,
+       coalesce(sum(v.label) / nullif(count(v.label), 0), 0.0) AS poison_rate,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM s LEFT JOIN v USING (specimen_id) GROUP BY site_code
+"""
