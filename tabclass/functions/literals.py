@@ -52,12 +52,17 @@ def array_literal(values: Sequence[object], elem_type: str) -> Column:
     return F.expr(array_sql(values, elem_type))
 
 
-def map_literal(pairs: Iterable[tuple[object, object]], key_type: str, value_type: str) -> Column:
-    """A ``map<key_type, value_type>`` literal; keys must be distinct."""
+def map_sql(pairs: Iterable[tuple[object, object]], key_type: str, value_type: str) -> str:
+    """SQL text of a ``map<key_type, value_type>`` literal; keys must be distinct."""
     pairs = list(pairs)
     keys = ", ".join(_sql_value(k, key_type) for k, _ in pairs)
     vals = ", ".join(_sql_value(v, value_type) for _, v in pairs)
-    return F.expr(
+    return (
         f"map_from_arrays(CAST(array({keys}) AS array<{key_type}>), "
         f"CAST(array({vals}) AS array<{value_type}>))"
     )
+
+
+def map_literal(pairs: Iterable[tuple[object, object]], key_type: str, value_type: str) -> Column:
+    """A ``map<key_type, value_type>`` literal; keys must be distinct."""
+    return F.expr(map_sql(pairs, key_type, value_type))

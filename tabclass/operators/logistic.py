@@ -104,11 +104,12 @@ def _pass(
         *[f"{m.score_sql('indices')} AS _z{k}" for k, m in enumerate(models)],
     )
     # The intercept is column -1, present in every row; map-side combining
-    # keeps this hot column to one partial sum per partition.
+    # keeps this hot column to one partial sum per partition. Validation
+    # rows only feed the metrics, which sit on that column.
     exploded = scored.selectExpr(
         "*",
         *[f"(1D / (1D + exp(-_z{k})) - _y) * _w AS _r{k}" for k in range(n)],
-        "explode(concat(indices, array(-1))) AS _idx",
+        "explode(CASE WHEN _train THEN concat(indices, array(-1)) ELSE array(-1) END) AS _idx",
     )
     rows = exploded.groupBy("_idx").agg(*aggs).collect()
 

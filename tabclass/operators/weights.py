@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.literals import array_literal, map_literal
+from tabclass.functions.literals import array_literal, array_sql, map_sql
+from tabclass.functions.routing import quote
 from tabclass.functions.ratios import sigmoid
 from tabclass.operators.prepare import long_traits
 from tabclass.schema import TRAITS
@@ -57,19 +58,25 @@ def model_scores(
     traits: Sequence[str] = TRAITS,
 ) -> Column:
     """``array<struct<model_id, z>>``: the row's linear score under every
-    model, in model order."""
-    lookups = []
-    for t in traits:
-        if per_trait.get(t):
-            m = map_literal(per_trait[t].items(), "string", "array<double>")
-            lookups.append(F.try_element_at(m, F.col(t)))
-    scores = []
-    for k, m_id in enumerate(models):
-        z = F.lit(intercept[k])
-        for lk in lookups:
-            z = z + F.coalesce(F.element_at(lk, k + 1), F.lit(0.0))
-        scores.append(F.struct(F.lit(m_id).cast("bigint").alias("model_id"), z.alias("z")))
-    return F.array(*scores)
+    model, in model order.
+
+    Each trait value is looked up once, in a map whose entries hold that
+    value's weight in every model; the per-trait weight arrays are then added
+    element-wise, in trait order, onto the intercepts.
+    """
+    zeros = array_sql([0.0] * len(models), "double")
+    lookups = [
+        f"coalesce(try_element_at({map_sql(per_trait[t].items(), 'string', 'array<double>')}, {quote(t)}), {zeros})"
+        for t in traits
+        if per_trait.get(t)
+    ]
+    start = array_sql(intercept, "double")
+    if lookups:
+        z = f"aggregate(array({', '.join(lookups)}), {start}, (_acc, _w) -> zip_with(_acc, _w, (_a, _b) -> _a + _b))"
+    else:
+        z = start
+    ids = array_sql(models, "bigint")
+    return F.expr(f"zip_with({ids}, {z}, (_m, _z) -> named_struct('model_id', _m, 'z', _z))")
 
 
 def weight_set_scoring(
