@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.operators.prepare import labelled_set
 from tabclass.operators.split import stratified_split
+from tabclass.plans.memo import remember, session_key
 from tabclass.sources.tables import read_table
 
 
@@ -18,8 +19,13 @@ def verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per judged specimen, traits filled."""
-    return labelled_set(specimens(spark, table_dir), verdicts(spark, table_dir))
+    """One row per judged specimen, traits filled; kept for the session,
+    since most jobs start from it."""
+
+    def build() -> DataFrame:
+        return labelled_set(specimens(spark, table_dir), verdicts(spark, table_dir)).persist()
+
+    return remember(session_key(spark, table_dir, "labelled"), build)
 
 
 def split_labelled(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -29,6 +35,4 @@ def split_labelled(spark: SparkSession, table_dir: str) -> DataFrame:
     model job reads it several times. Lost cached blocks are rebuilt from the
     lineage, which is deterministic.
     """
-    # The labelled set is read three times (bucket counts, then both branches
-    # of the assignment), so it is kept for the duration too.
-    return stratified_split(labelled(spark, table_dir).persist()).persist()
+    return stratified_split(labelled(spark, table_dir)).persist()

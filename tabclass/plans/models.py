@@ -8,8 +8,6 @@ tables are assumed not to change while one application runs.
 
 from __future__ import annotations
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,42 +18,16 @@ from tabclass.operators.encode import collect_vocabulary, indices_column, onehot
 from tabclass.operators.logistic import DescentRun, LinearModel, collapse, gradient_descent
 from tabclass.operators.tree import DecisionTree, fit_tree
 from tabclass.plans.inputs import split_labelled
+from tabclass.plans.memo import in_parallel, remember, session_key
 from tabclass.schema import MEASUREMENTS, TRAITS
 
 # The logistic grid: learning rates (outer loop) by iteration counts.
 GRID_LRS = (0.01, 0.1, 0.5)
 GRID_ITS = (50, 100)
 
-_memo: dict[tuple, object] = {}
-_locks: dict[tuple, threading.Lock] = {}
-_guard = threading.Lock()
-
-
-def _key(spark: SparkSession, table_dir: str, *rest: object) -> tuple:
-    return (spark.sparkContext.applicationId, table_dir, *rest)
-
-
-def _remember(key: tuple, build):
-    """Build once per key, also when several threads ask at the same time."""
-    with _guard:
-        lock = _locks.setdefault(key, threading.Lock())
-    with lock:
-        if key not in _memo:
-            _memo[key] = build()
-        return _memo[key]
-
-
-def in_parallel(*tasks):
-    """Run independent model fits side by side: each submits its own Spark
-    jobs, which the scheduler interleaves."""
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def split_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The persisted labelled-and-split table of ``table_dir``."""
-    return _remember(_key(spark, table_dir, "split"), lambda: split_labelled(spark, table_dir))
+    return remember(session_key(spark, table_dir, "split"), lambda: split_labelled(spark, table_dir))
 
 
 def fitted_tree(
@@ -75,7 +47,7 @@ def fitted_tree(
 
     if impurity is not None:
         return build()
-    return _remember(_key(spark, table_dir, "tree", criterion, with_measurements), build)
+    return remember(session_key(spark, table_dir, "tree", criterion, with_measurements), build)
 
 
 @dataclass
@@ -110,7 +82,7 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
         best = max(scores, key=lambda s: (s[1], s[0] == "entropy"))
         return TreeChoice(best[0], trees[best[0]], scores)
 
-    return _remember(_key(spark, table_dir, "chosen_tree"), build)
+    return remember(session_key(spark, table_dir, "chosen_tree"), build)
 
 
 @dataclass
@@ -139,7 +111,7 @@ def encoded(spark: SparkSession, table_dir: str) -> Encoded:
         base = collapse(rows.where(F.col("split").isin("train", "val"))).checkpoint()
         return Encoded(vocab, rows, base)
 
-    return _remember(_key(spark, table_dir, "encoded"), build)
+    return remember(session_key(spark, table_dir, "encoded"), build)
 
 
 def logit_grid(spark: SparkSession, table_dir: str) -> list[DescentRun]:
@@ -154,7 +126,7 @@ def logit_grid(spark: SparkSession, table_dir: str) -> list[DescentRun]:
             enc.base, enc.width, GRID_LRS, steps, snapshot_at=[i + 1 for i in GRID_ITS], trace=True
         )
 
-    return _remember(_key(spark, table_dir, "logit_grid"), build)
+    return remember(session_key(spark, table_dir, "logit_grid"), build)
 
 
 def logit_model(spark: SparkSession, table_dir: str, lr: float = 0.1, max_its: int = 100) -> LinearModel:
@@ -168,7 +140,7 @@ def logit_model(spark: SparkSession, table_dir: str, lr: float = 0.1, max_its: i
         (run,) = gradient_descent(enc.base, enc.width, [lr], max_its + 1)
         return run.model
 
-    return _remember(_key(spark, table_dir, "logit", lr, max_its), build)
+    return remember(session_key(spark, table_dir, "logit", lr, max_its), build)
 
 
 @dataclass
@@ -194,4 +166,4 @@ def chosen_logit(spark: SparkSession, table_dir: str) -> LogitChoice:
         best = max(grid, key=lambda g: (g[3], -g[0]))
         return LogitChoice(best[1], best[2], runs[best[1]].snapshots[best[2] + 1], grid)
 
-    return _remember(_key(spark, table_dir, "chosen_logit"), build)
+    return remember(session_key(spark, table_dir, "chosen_logit"), build)
