@@ -1,7 +1,7 @@
 """tabclass: profile categorical tables and train, select, evaluate and explain
 binary classifiers on them, as Spark DataFrame jobs.
 
-The domain tables are a field survey of wild mushrooms: ``specimens`` (22
+The domain tables come from field collections of wild mushrooms: ``specimens`` (22
 nominal traits and two measurements per record), ``verdicts`` (the lab's
 edible/poisonous call), ``key_nodes`` (published identification keys, i.e.
 decision trees stored one node per row) and ``weight_sets`` (published linear

@@ -36,7 +36,7 @@ from tabclass.functions.literals import array_sql
 from tabclass.functions.routing import AT_LEAST, EQUALS, FlatTree, route_sql
 from tabclass.operators import local_tree
 from tabclass.operators.prepare import class_name, measurement_array, spread, trait_array
-from tabclass.schema import CLASS_NAMES
+from tabclass.schema import CLASS_NAMES, LISTING_LEAF, LISTING_NO, LISTING_RULE, LISTING_TITLE, LISTING_YES
 
 # When the rows still in open nodes fall below this share of the rows a
 # level scans, growth continues from a checkpoint of just those rows.
@@ -641,7 +641,7 @@ def rule_listing(nodes: DataFrame, criterion: str) -> DataFrame:
         F.col("is_leaf"),
         F.concat(
             indent,
-            F.lit("--> "),
+            F.lit(LISTING_LEAF),
             F.when(F.col("prediction") == 1, F.lit(CLASS_NAMES[1])).otherwise(F.lit(CLASS_NAMES[0])),
         ),
     ).otherwise(F.concat(indent, F.col("feature"), F.lit(" == '"), F.col("value"), F.lit("' ?")))
@@ -651,19 +651,19 @@ def rule_listing(nodes: DataFrame, criterion: str) -> DataFrame:
                 F.struct(F.concat(path, F.lit("0")).alias("key"), own.alias("line"), F.lit(True).alias("keep")),
                 F.struct(
                     F.concat(path, F.lit("1")).alias("key"),
-                    F.concat(indent, F.lit(" Si:")).alias("line"),
+                    F.concat(indent, F.lit(LISTING_YES)).alias("line"),
                     (~F.col("is_leaf")).alias("keep"),
                 ),
                 F.struct(
                     F.concat(path, F.lit("3")).alias("key"),
-                    F.concat(indent, F.lit(" No:")).alias("line"),
+                    F.concat(indent, F.lit(LISTING_NO)).alias("line"),
                     (~F.col("is_leaf")).alias("keep"),
                 ),
             )
         )
     ).where("keep")
     header = nodes.sparkSession.createDataFrame(
-        [("!0", f"ARBOL DE DECISION (criterio: {criterion})"), ("!1", "=" * 60)], "key string, line string"
+        [("!0", LISTING_TITLE.format(criterion=criterion)), ("!1", LISTING_RULE)], "key string, line string"
     )
     # The listing has one line per node or so: a model-sized sort.
     order = Window.orderBy("key")

@@ -1,4 +1,4 @@
-"""Whole jobs over the survey tables.
+"""Whole jobs over the specimen tables.
 
 Each job is a function ``(spark, table_dir) -> DataFrame`` that reads the
 tables it needs from ``table_dir`` and returns its result lazily (jobs that

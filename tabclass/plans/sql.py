@@ -1,4 +1,4 @@
-"""Reference SQL shared by the jobs' own checks.
+"""Expected-result SQL shared by the jobs' own checks.
 
 Each job that SQL can state has a constant beside its code; these are the
 common building blocks (standard SQL over views named after the tables, as

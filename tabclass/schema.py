@@ -1,4 +1,4 @@
-"""Declared schemas and fixed vocabulary of the specimen survey tables."""
+"""Declared schemas and fixed vocabulary of the specimen tables."""
 
 from __future__ import annotations
 
@@ -39,6 +39,15 @@ FILL_TOKEN = "faltante"
 # Class names of the 0/1 label: 1 is poisonous, 0 is edible.
 CLASS_NAMES = {0: "Comestible", 1: "Venenoso"}
 
+# Fixed text of the readable rule listing: its title (with the criterion),
+# the rule under it, the labels of the true and false branches, and the
+# arrow before a leaf's class name.
+LISTING_TITLE = "ARBOL DE DECISION (criterio: {criterion})"
+LISTING_RULE = "=" * 60
+LISTING_YES = " Si:"
+LISTING_NO = " No:"
+LISTING_LEAF = "--> "
+
 # Verdict code of the positive (poisonous) class.
 POSITIVE_CODE = "p"
 

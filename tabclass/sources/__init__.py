@@ -1,4 +1,4 @@
-"""Readers for the survey tables and sinks for the job results."""
+"""Readers for the specimen tables and sinks for the job results."""
 
 from tabclass.sources.tables import read_table
 from tabclass.sources.sinks import write_table, write_text_lines

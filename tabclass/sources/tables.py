@@ -20,7 +20,7 @@ def table_path(table_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Scan one of the survey tables with its declared schema."""
+    """Scan one of the specimen tables with its declared schema."""
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, name: str, null_value: str = ""
 ) -> DataFrame:
-    """Scan a headed CSV export of one of the survey tables."""
+    """Scan a headed CSV export of one of the specimen tables."""
     return (
         spark.read.schema(SCHEMAS[name])
         .option("header", True)

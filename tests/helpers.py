@@ -1,4 +1,4 @@
-"""Small row builders and brute-force references for the tests."""
+"""Small row builders and brute-force versions for the tests."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def misclassification(pos: int, n: int) -> float:
 
 
 def brute_tree(rows, n_traits, impurity, n_meas=0):
-    """Reference tree grower over Python rows ``(values..., label)``.
+    """Brute-force tree grower over Python rows ``(values..., label)``.
 
     ``values`` holds ``n_traits`` strings then ``n_meas`` floats (None for
     missing). Returns ``{node_id: (is_leaf, position, value, threshold,
@@ -112,7 +112,7 @@ def verdict_row(specimen_id, poisonous, lab="LAB-A"):
 
 
 def write_tables(spark, folder, specimens=None, verdicts=None, extra=None):
-    """Write made-up rows as Parquet tables named like the survey tables."""
+    """Write made-up rows as Parquet tables named like the specimen tables."""
     import os
 
     if specimens is not None:
