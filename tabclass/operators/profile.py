@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.operators.prepare import class_name, long_traits
@@ -170,6 +170,64 @@ def conflicting_patterns(labelled: DataFrame, traits: Sequence[str] = TRAITS) ->
     )
 
 
+def late_flag(late_days: int = 30) -> Column:
+    """True when the record was loaded more than ``late_days`` after its
+    collection; null when either time is missing."""
+    return F.col("loaded_at") > F.col("collected_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+
+
+def late_class_balance(specimens: DataFrame, judged: DataFrame, late_days: int = 30) -> DataFrame:
+    """Distinct, judged and poisonous specimens and the poisonous share,
+    for on-time and late-loaded records (``late`` null: a time is missing).
+
+    ``judged`` holds ``(specimen_id, label)``, one row per judged specimen.
+    Copies of a specimen are combined first; the counts are combined map-side.
+    """
+    per_specimen = specimens.select("specimen_id", late_flag(late_days).alias("late")).dropDuplicates(["specimen_id"])
+    rows = per_specimen.join(judged, "specimen_id", "left")
+    return rows.groupBy("late").agg(
+        F.count("*").alias("n_specimens"),
+        F.count("label").alias("n_judged"),
+        F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("n_pos"),
+        F.coalesce(F.try_divide(F.sum("label").cast("double"), F.count("label").cast("double")), F.lit(0.0)).alias(
+            "poison_rate"
+        ),
+    )
+
+
+def late_trait_drift(specimens: DataFrame, late_days: int = 30, traits: Sequence[str] = TRAITS) -> DataFrame:
+    """Per ``(feature, value)``: specimens on time and late, the value's share
+    within each group and the gap (late share minus on-time share).
+
+    A missing value counts as a value of its own (null), so drift in missing
+    traits shows too. Specimens whose lateness is unknown are in neither group.
+    The shares are windows over the per-value counts (a few hundred rows).
+    """
+    per_specimen = specimens.select("specimen_id", late_flag(late_days).alias("_late"), *traits).dropDuplicates(
+        ["specimen_id"]
+    )
+    counts = (
+        long_traits(per_specimen, ["_late"], traits)
+        .groupBy("position", "feature", "value")
+        .agg(
+            F.count_if(~F.col("_late")).alias("n_on_time"),
+            F.count_if(F.col("_late")).alias("n_late"),
+        )
+    )
+    trait = Window.partitionBy("position")
+    on_time_share = F.try_divide(F.col("n_on_time").cast("double"), F.sum("n_on_time").over(trait))
+    late_share = F.try_divide(F.col("n_late").cast("double"), F.sum("n_late").over(trait))
+    return counts.select(
+        "feature",
+        "value",
+        F.col("position").cast("int").alias("position"),
+        F.col("n_on_time").cast("long").alias("n_on_time"),
+        F.col("n_late").cast("long").alias("n_late"),
+        F.coalesce(on_time_share, F.lit(0.0)).alias("on_time_share"),
+        F.coalesce(late_share, F.lit(0.0)).alias("late_share"),
+    ).withColumn("share_gap", F.col("late_share") - F.col("on_time_share"))
+
+
 def site_poison_rates(specimens: DataFrame, judged: DataFrame, late_days: int = 30) -> DataFrame:
     """Per collection site: distinct specimens, judged ones, poisonous ones,
     the poisonous share of judged specimens and the share of records loaded
@@ -180,8 +238,9 @@ def site_poison_rates(specimens: DataFrame, judged: DataFrame, late_days: int =
     here is combined map-side, so a hot site costs one partial row per
     partition, never a single task holding its records.
     """
-    late = F.col("loaded_at") > F.col("collected_at") + F.expr(f"INTERVAL {int(late_days)} DAYS")
-    per_specimen = specimens.select("specimen_id", "site_code", late.alias("_late")).dropDuplicates(["specimen_id"])
+    per_specimen = specimens.select("specimen_id", "site_code", late_flag(late_days).alias("_late")).dropDuplicates(
+        ["specimen_id"]
+    )
     rows = per_specimen.join(judged, "specimen_id", "left")
     return rows.groupBy("site_code").agg(
         F.count("*").alias("n_specimens"),

@@ -242,10 +242,7 @@ FROM r GROUP BY position, feature
 def site_poison_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per collection site: specimens, judged and poisonous ones, the
     poisonous share and the share of late-loaded records."""
-    v = prepare.judged_verdicts(verdicts(spark, table_dir)).select(
-        "specimen_id", (F.col("poisonous") == "p").cast("int").alias("label")
-    )
-    return profile.site_poison_rates(specimens(spark, table_dir), v)
+    return profile.site_poison_rates(specimens(spark, table_dir), _judged_labels(spark, table_dir))
 
 
 SITE_POISON_RATES_SQL = """
@@ -261,3 +258,52 @@ SELECT site_code, count(*) AS n_specimens, count(v.label) AS n_judged,
        count(*) FILTER (WHERE late) / count(*) AS late_share
 FROM s LEFT JOIN v USING (specimen_id) GROUP BY site_code
 """
+
+
+def _judged_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    return prepare.judged_verdicts(verdicts(spark, table_dir)).select(
+        "specimen_id", (F.col("poisonous") == "p").cast("int").alias("label")
+    )
+
+
+def late_class_balance(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Class balance of late-loaded records (loaded more than 30 days after
+    collection) against on-time ones: late loads are common, and a model
+    trained on one group is used on both."""
+    return profile.late_class_balance(specimens(spark, table_dir), _judged_labels(spark, table_dir))
+
+
+LATE_CLASS_BALANCE_SQL = """
+WITH s AS (
+  SELECT specimen_id, any_value(loaded_at > collected_at + INTERVAL 30 DAY) AS late
+  FROM specimens GROUP BY specimen_id),
+v AS (SELECT specimen_id, CAST(any_value(poisonous) = 'p' AS INTEGER) AS label
+      FROM verdicts WHERE poisonous IS NOT NULL GROUP BY specimen_id)
+SELECT late, count(*) AS n_specimens, count(v.label) AS n_judged,
+       CAST(coalesce(sum(v.label), 0) AS BIGINT) AS n_pos,
+       coalesce(sum(v.label) / nullif(count(v.label), 0), 0.0) AS poison_rate
+FROM s LEFT JOIN v USING (specimen_id) GROUP BY late
+"""
+
+
+def late_trait_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How each trait value's share differs between late-loaded and on-time
+    specimens, to see whether late records come from a different mix."""
+    return profile.late_trait_drift(specimens(spark, table_dir))
+
+
+LATE_TRAIT_DRIFT_SQL = f"""
+WITH s AS (
+  SELECT specimen_id, any_value(loaded_at > collected_at + INTERVAL 30 DAY) AS late,
+         {', '.join(f'any_value({t}) AS {t}' for t in TRAITS)}
+  FROM specimens GROUP BY specimen_id),
+l AS ({long_traits_sql('s', 'late')}),
+c AS (SELECT position, feature, value,
+             count(*) FILTER (WHERE NOT late) AS n_on_time, count(*) FILTER (WHERE late) AS n_late
+      FROM l GROUP BY position, feature, value),
+r AS (SELECT feature, value, CAST(position AS INTEGER) AS position, n_on_time, n_late,
+             coalesce(n_on_time / nullif(sum(n_on_time) OVER (PARTITION BY position), 0), 0.0) AS on_time_share,
+             coalesce(n_late / nullif(sum(n_late) OVER (PARTITION BY position), 0), 0.0) AS late_share
+      FROM c)
+SELECT *, late_share - on_time_share AS share_gap FROM r
+"""

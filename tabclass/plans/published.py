@@ -102,6 +102,41 @@ def key_leaderboard(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def site_key_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per collection site and published key: judged specimens, correct
+    calls and accuracy at the site, the key's accuracy over all sites and the
+    gap. A site where every key falls well below its overall accuracy holds
+    records (or lab calls) that disagree with the rest.
+
+    Counts are combined map-side per (site, key), so a hot site costs one
+    partial row per partition; the all-site figures are windows over that
+    small table (one row per site and key), not a second pass over the rows.
+    """
+    nodes = _key_nodes(spark, table_dir)
+    v = judged_verdicts(verdicts(spark, table_dir)).select(
+        "specimen_id", (F.col("poisonous") == "p").cast("int").alias("label")
+    )
+    rows = distinct_specimens(specimens(spark, table_dir), ["site_code", *TRAITS, *MEASUREMENTS]).join(
+        v, "specimen_id"
+    )
+    pred = key_ops.key_predict(rows, nodes, keep=["site_code", "label"])
+    per_site = pred.groupBy("site_code", "key_id").agg(
+        F.count("*").alias("n_judged"),
+        F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
+    )
+    key = Window.partitionBy("key_id")
+    overall = F.sum("n_correct").over(key) / F.sum("n_judged").over(key)
+    accuracy = F.col("n_correct") / F.col("n_judged")
+    return per_site.select(
+        "site_code",
+        "key_id",
+        F.col("n_judged").cast("long").alias("n_judged"),
+        F.col("n_correct").cast("long").alias("n_correct"),
+        accuracy.alias("accuracy"),
+        overall.alias("overall_accuracy"),
+    ).withColumn("accuracy_gap", F.col("accuracy") - F.col("overall_accuracy"))
+
+
 def weight_set_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score, probability and class of every specimen under every weight set."""
     return weight_ops.weight_set_scoring(raw_specimens(spark, table_dir), _weight_sets(spark, table_dir))

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tabclass.operators import prepare, profile
-from tabclass.schema import TRAITS
+from tabclass.schema import SPECIMENS_SCHEMA, TRAITS
 
 from helpers import specimen_row, verdict_row, write_tables
 
@@ -98,3 +100,35 @@ def test_hyphenated_columns_work(spark):
     df = spark.createDataFrame([("x", 1), ("y", 0), ("x", 1)], "`cap-shape` string, label int")
     got = {r["value"]: r["n"] for r in profile.value_counts(df, ["cap-shape"]).collect()}
     assert got == {"x": 2, "y": 1}
+
+
+def test_late_records_profile(spark):
+    import datetime
+
+    def row(sid, odor, late, site="CST-0001"):
+        r = list(specimen_row(sid, site, {"odor": odor}))
+        if late is None:
+            r[3] = None
+        elif late:
+            r[3] = r[2] + datetime.timedelta(days=60)
+        return tuple(r)
+
+    # Made-up records: two late ones, a copy of a late one, a missing odor
+    # and one with no load time.
+    rows = [row(1, "a", False), row(2, "a", False), row(3, None, False), row(4, "f", True), row(5, "a", True)]
+    rows += [row(5, "a", True), row(6, "f", None)]
+    specimens = spark.createDataFrame(rows, SPECIMENS_SCHEMA)
+    drift = {r["value"]: r for r in profile.late_trait_drift(specimens).where("feature = 'odor'").collect()}
+    assert set(drift) == {"a", "f", None}
+    assert (drift["a"]["n_on_time"], drift["a"]["n_late"]) == (2, 1)
+    assert (drift["f"]["n_on_time"], drift["f"]["n_late"]) == (0, 1)
+    assert (drift[None]["n_on_time"], drift[None]["n_late"]) == (1, 0)
+    assert drift["a"]["on_time_share"] == pytest.approx(2 / 3)
+    assert drift["a"]["late_share"] == pytest.approx(1 / 2)
+    assert drift["a"]["share_gap"] == pytest.approx(1 / 2 - 2 / 3)
+    judged = spark.createDataFrame([(1, 0), (2, 1), (4, 1), (6, 0)], "specimen_id long, label int")
+    balance = {r["late"]: r for r in profile.late_class_balance(specimens, judged).collect()}
+    assert (balance[False]["n_specimens"], balance[False]["n_judged"], balance[False]["n_pos"]) == (3, 2, 1)
+    assert (balance[True]["n_specimens"], balance[True]["n_judged"], balance[True]["n_pos"]) == (2, 1, 1)
+    assert balance[True]["poison_rate"] == 1.0
+    assert balance[None]["n_specimens"] == 1

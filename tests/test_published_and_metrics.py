@@ -107,3 +107,36 @@ def test_keys_route_like_a_walk(spark, small_dir):
             assert got[(key_id, row["specimen_id"])] == _walk(nodes, row)
     joined = keys.key_predict_by_join(df, key_nodes, None, TRAITS, MEASUREMENTS)
     assert {(r["key_id"], r["specimen_id"]): (r["leaf_id"], r["prediction"]) for r in joined.collect()} == got
+
+
+def test_site_key_accuracy_matches_walks(spark, small_dir):
+    from tabclass.plans.published import site_key_accuracy
+
+    key_nodes = spark.read.parquet(os.path.join(small_dir, "key_nodes.parquet")).collect()
+    by_key: dict = {}
+    for r in key_nodes:
+        by_key.setdefault(r["key_id"], {})[r["node_id"]] = r.asDict()
+    specimens = {
+        r["specimen_id"]: r.asDict()
+        for r in spark.read.parquet(os.path.join(small_dir, "specimens.parquet")).collect()
+    }
+    labels = {
+        r["specimen_id"]: int(r["poisonous"] == "p")
+        for r in spark.read.parquet(os.path.join(small_dir, "verdicts.parquet")).collect()
+        if r["poisonous"] is not None and r["specimen_id"] in specimens
+    }
+    want: dict = {}
+    for sid, label in labels.items():
+        row = specimens[sid]
+        for key_id, nodes in by_key.items():
+            n, ok = want.get((row["site_code"], key_id), (0, 0))
+            want[(row["site_code"], key_id)] = (n + 1, ok + int(_walk(nodes, row)[1] == label))
+    got = site_key_accuracy(spark, small_dir).collect()
+    assert {(r["site_code"], r["key_id"]): (r["n_judged"], r["n_correct"]) for r in got} == want
+    for key_id in by_key:
+        total = sum(n for (s, k), (n, _) in want.items() if k == key_id)
+        right = sum(ok for (s, k), (_, ok) in want.items() if k == key_id)
+        for r in got:
+            if r["key_id"] == key_id:
+                assert r["overall_accuracy"] == pytest.approx(right / total)
+                assert r["accuracy_gap"] == pytest.approx(r["n_correct"] / r["n_judged"] - right / total)
