@@ -123,9 +123,10 @@ def weight_set_scoring_by_join(
 
 
 def named_weights(weight_sets: DataFrame) -> DataFrame:
-    """Weight rows without the intercept, named ``feature_value``."""
+    """Weight rows without the intercept, named ``feature_value``; the name
+    is null when the row lacks its trait or code."""
     return weight_sets.where(F.col("idx") != -1).select(
-        "model_id", "idx", F.concat_ws("_", "feature", "value").alias("name"), "weight"
+        "model_id", "idx", F.concat("feature", F.lit("_"), "value").alias("name"), "weight"
     )
 
 
