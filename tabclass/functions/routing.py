@@ -25,6 +25,7 @@ from tabclass.functions.literals import array_sql
 STOP = 0  # leaf (or a node not yet split)
 EQUALS = 1  # trait == value
 AT_LEAST = 2  # measurement >= threshold
+FAILS = 3  # a test missing its feature, operator or compared value: always false
 
 # Above this many nodes the literal arrays get too large to ship in every
 # task; callers then route by joins against the node table instead.
@@ -70,7 +71,8 @@ def route_sql(tree: FlatTree, traits: str, measurements: str | None, start: str)
     ``traits`` is SQL for the row's ``array<string>`` of trait values and
     ``measurements`` for its ``array<double>`` (NaN already turned into
     null); ``pos`` indexes the first for ``EQUALS`` tests and the second for
-    ``AT_LEAST`` tests. A null value fails its test.
+    ``AT_LEAST`` tests. A null value fails its test; a ``FAILS`` node sends
+    every row to its false child.
     """
     if len(tree) > MAX_LITERAL_NODES:
         raise ValueError(f"tree has {len(tree)} nodes; route it by joins instead")
@@ -90,9 +92,9 @@ def route_sql(tree: FlatTree, traits: str, measurements: str | None, start: str)
             f"WHEN 2 THEN coalesce(element_at({measurements}, element_at({pos}, _at)) "
             f">= element_at({threshold}, _at), false)"
         )
-    if not tests:
+    if all(k == STOP for k in tree.kind):
         return f"({start})"
-    passed = f"CASE element_at({kind}, _at) {' '.join(tests)} ELSE false END"
+    passed = f"CASE element_at({kind}, _at) {' '.join(tests)} ELSE false END" if tests else "false"
     t_child = array_sql(tree.t_child, "int")
     f_child = array_sql(tree.f_child, "int")
     step = f"element_at(CASE WHEN {passed} THEN {t_child} ELSE {f_child} END, _at)"

@@ -19,6 +19,7 @@ from tabclass.functions.ratios import confusion_counts, metric_columns
 from tabclass.functions.routing import (
     AT_LEAST,
     EQUALS,
+    FAILS,
     MAX_LITERAL_NODES,
     FlatTree,
     nan_to_null,
@@ -37,6 +38,18 @@ class Forest:
     predictions: list[int | None]
 
 
+def _complete_test(node: dict) -> bool:
+    """Whether an internal node names its feature, operator and compared
+    value; an incomplete test cannot hold, so rows take its false branch."""
+    if node["feature"] is None:
+        return False
+    if node["op"] == "==":
+        return node["value"] is not None
+    if node["op"] == ">=":
+        return node["threshold"] is not None
+    return False
+
+
 def collect_forest(
     key_nodes: DataFrame,
     traits: Sequence[str] = TRAITS,
@@ -61,6 +74,8 @@ def collect_forest(
     for r in rows:
         if r["is_leaf"]:
             k = flat.add()
+        elif not _complete_test(r):
+            k = flat.add(FAILS)
         elif r["op"] == ">=":
             if r["feature"] not in meas_pos:
                 raise ValueError(f"key {r['key_id']} tests unknown measurement {r['feature']!r}")
@@ -152,7 +167,7 @@ def key_predict_by_join(
     nodes = key_nodes if key_ids is None else key_nodes.where(F.col("key_id").isin(list(key_ids)))
     max_depth = nodes.agg(F.max("depth")).first()[0] or 0
     tests = nodes.where(~F.col("is_leaf")).select(
-        "key_id", F.col("node_id").alias("_at"), "feature", "op", "value", "threshold"
+        "key_id", F.col("node_id").alias("_at"), "feature", "op", "value", "threshold", F.lit(True).alias("_test")
     )
     values = F.create_map(
         *[x for t in traits for x in (F.lit(t), F.col(t))]
@@ -170,10 +185,15 @@ def key_predict_by_join(
     )
     for level in range(max_depth):
         j = rows.join(tests, ["key_id", "_at"], "left")
-        passed = F.when(
-            F.col("op") == ">=", F.coalesce(F.element_at("_m", F.col("feature")) >= F.col("threshold"), F.lit(False))
-        ).otherwise(F.coalesce(F.element_at("_v", F.col("feature")) == F.col("value"), F.lit(False)))
-        nxt = F.when(F.col("feature").isNull(), F.col("_at")).otherwise(
+        passed = (
+            F.when(
+                F.col("op") == ">=",
+                F.coalesce(F.element_at("_m", F.col("feature")) >= F.col("threshold"), F.lit(False)),
+            )
+            .when(F.col("op") == "==", F.coalesce(F.element_at("_v", F.col("feature")) == F.col("value"), F.lit(False)))
+            .otherwise(F.lit(False))
+        )
+        nxt = F.when(F.col("_test").isNull(), F.col("_at")).otherwise(
             F.concat(F.col("_at"), F.when(passed, F.lit("T")).otherwise(F.lit("F")))
         )
         rows = j.select("key_id", "specimen_id", "_v", "_m", nxt.alias("_at"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.operators import keys, metrics, weights
-from tabclass.schema import MEASUREMENTS, TRAITS
+from tabclass.schema import MEASUREMENTS, SPECIMENS_SCHEMA, TRAITS
 
 
 def test_metrics_with_zero_denominators(spark):
@@ -140,3 +140,34 @@ def test_site_key_accuracy_matches_walks(spark, small_dir):
             if r["key_id"] == key_id:
                 assert r["overall_accuracy"] == pytest.approx(right / total)
                 assert r["accuracy_gap"] == pytest.approx(r["n_correct"] / r["n_judged"] - right / total)
+
+
+def test_incomplete_key_tests_take_the_false_branch(spark):
+    # Made-up key: the root lacks its compared value, its false child lacks
+    # an operator and its true child lacks the feature.
+    schema = (
+        "key_id long, node_id string, depth int, is_leaf boolean, feature string, op string, "
+        "value string, threshold double, prediction int, guide_name string"
+    )
+    nodes = spark.createDataFrame(
+        [
+            (1, "r", 0, False, "odor", "==", None, None, None, "k"),
+            (1, "rT", 1, False, None, "==", "a", None, None, "k"),
+            (1, "rF", 1, False, "odor", None, "a", None, None, "k"),
+            (1, "rTT", 2, True, None, None, None, None, 1, "k"),
+            (1, "rTF", 2, True, None, None, None, None, 0, "k"),
+            (1, "rFT", 2, True, None, None, None, None, 1, "k"),
+            (1, "rFF", 2, True, None, None, None, None, None, "k"),
+        ],
+        schema,
+    )
+    from helpers import specimen_row
+
+    specimens = spark.createDataFrame(
+        [specimen_row(1, traits={"odor": "a"}), specimen_row(2, traits={"odor": None})], SPECIMENS_SCHEMA
+    )
+    want = {(1, 1): ("rFF", None), (1, 2): ("rFF", None)}
+    got = {(r["key_id"], r["specimen_id"]): (r["leaf_id"], r["prediction"]) for r in keys.key_predict(specimens, nodes).collect()}
+    assert got == want
+    joined = keys.key_predict_by_join(specimens, nodes, None, TRAITS, MEASUREMENTS)
+    assert {(r["key_id"], r["specimen_id"]): (r["leaf_id"], r["prediction"]) for r in joined.collect()} == want
