@@ -73,8 +73,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an HDFS or object-store path) before running this job"
         )
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:") :]
     fallback = posixpath.join(warehouse.rstrip("/"), "_tabclass_checkpoints")
     sc.setCheckpointDir(fallback)
     return fallback
