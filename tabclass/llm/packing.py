@@ -7,6 +7,7 @@ always so that the sum of squared fills grows, until sequences run empty.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,37 +26,33 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = PIECES + ", sequence_id long, offset long"
 
 
-class CachedTokenizer:
-    """Token ids as little-endian 32-bit integers, remembered for each word.
+#: How byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level BPE never merges across a blank between two words, so a text is the
-    sum of its words, each with the blank before it. Where blanks meet other white
-    space that isn't so; such texts are encoded in one piece.
-    """
 
-    def __init__(self, path: str, remembered: int = 300_000) -> None:
-        from tokenizers import Tokenizer
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable bytes of Latin-1 stand for themselves; the others, in order, are the
+    characters from 256 on.
+    """
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """A byte-level BPE file of the ``tokenizers`` library, with the same ids.
 
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        words = [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
-        new = list({w for w in words if w not in self.known})
-        if any(w[-1].isspace() for w in new):
-            return self._encode([text])[0]
-        if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = list(set(words))
-        if new:
-            self.known.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+    ``tiktoken`` gives them about five times faster. It needs ids in merge order,
+    which such vocabularies have.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    characters = byte_characters()
+    ranks = {bytes(characters[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(ids: bytes, limit: int) -> Iterator[tuple[int, int, int, int]]:
@@ -78,15 +76,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = CachedTokenizer(tokenizer_path)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        tokenizer = load_tokenizer(tokenizer_path)
+
+        def encode(text: str | None) -> bytes:
+            ids = tokenizer.encode_to_numpy(text or "", allowed_special="all")
+            return np.append(ids, END_OF_DOCUMENT).astype("<u4").tobytes()
+
         for rows in batches:
             yield pd.DataFrame(
                 [
                     (doc_id, *piece)
                     for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True)
-                    for piece in cut((tokenizer.encode(text) if text else b"") + end, limit)
+                    for piece in cut(encode(text), limit)
                 ],
                 columns=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
@@ -123,12 +124,16 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
     What a bin gives to a fuller one makes the squared fills grow; a bin that can
     give everything disappears. It ends when a bin can give nothing more.
     """
-    fill = np.array([lengths[b].sum() for b in bins])
-    least = math.ceil(fill.sum() / limit)
-    where = np.empty(len(lengths), "i8")
-    for b, own in enumerate(bins):
-        where[own] = b
-    alive = len(bins)
+    least = math.ceil(lengths.sum() / limit)
+    full = [own for own in bins if lengths[own].sum() == limit]
+    bins = [own for own in bins if lengths[own].sum() < limit]
+    if len(full) + len(bins) <= least:
+        return full + bins
+    pieces = np.array([k for own in bins for k in own])
+    where = np.repeat(np.arange(len(bins)), [len(own) for own in bins])
+    lengths = lengths[pieces]
+    fill = np.bincount(where, lengths).astype("i8")
+    alive, least = len(bins), least - len(full)
     for source in np.argsort(fill, kind="stable").tolist():
         if alive <= least:
             break
@@ -162,9 +167,9 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
             break
         alive -= 1
     packed: list[list[int]] = [[] for _ in bins]
-    for k, b in enumerate(where.tolist()):
+    for k, b in zip(pieces.tolist(), where.tolist(), strict=True):
         packed[b].append(k)
-    return [own for own in packed if own]
+    return full + [own for own in packed if own]
 
 
 def pack_documents(
