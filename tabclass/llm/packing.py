@@ -192,10 +192,10 @@ def pack_documents(
         rows = rows.sort_values(["doc_id", "piece", "start"], ignore_index=True)
         lengths = rows["length"].to_numpy()
         bins = empty_bins(best_fit(lengths, limit), lengths, limit)
-        for number, own in enumerate(bins):
-            ends = np.cumsum(lengths[own])
-            rows.loc[own, "sequence_id"] = (int(key[0]) << 32) + number
-            rows.loc[own, "offset"] = ends - lengths[own]
-        return rows.drop(columns="pack_group").astype({"sequence_id": "i8", "offset": "i8"})
+        number, offset = np.empty(len(rows), "i8"), np.empty(len(rows), "i8")
+        for k, own in enumerate(bins):
+            number[own] = k
+            offset[own] = np.cumsum(lengths[own]) - lengths[own]
+        return rows.drop(columns="pack_group").assign(sequence_id=(int(key[0]) << 32) + number, offset=offset)
 
     return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInPandas(pack, PLACES)

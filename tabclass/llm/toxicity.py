@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.storage import stored
@@ -99,14 +99,12 @@ def labelled_clauses(docs: DataFrame, labels: DataFrame, toxic: int = 2000, clea
     ``labels`` has ``doc_id, toxic``. Taking each clause once keeps copies and common
     passages from looking like evidence.
     """
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("labelled_id"), "labelled_id"))
-    chosen = (
-        labels.where("toxic in (0, 1) and doc_id is not null")
-        .select(F.col("doc_id").alias("labelled_id"), "toxic")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= F.when(F.col("toxic") == 1, toxic).otherwise(clean))
-        .where(F.col("rank") <= max(toxic, clean))
-    )
+    known = labels.where("doc_id is not null").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic"))
+
+    def some(label: int, most: int) -> DataFrame:
+        return known.where(F.col("toxic") == label).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
+
+    chosen = some(1, toxic).union(some(0, clean))
     # At most toxic + clean rows of two numbers.
     return (
         docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"])
