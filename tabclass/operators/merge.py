@@ -5,16 +5,14 @@ The store is a folder of append-only Parquet tables:
 * ``specimen_log`` - every specimen record received (one row per specimen
   and batch);
 * ``verdict_log``  - every non-null verdict received;
-* ``labelled``     - the labelled table, one row per specimen, added once;
-* ``batches``      - a marker table per merged batch.
-
-Merging a batch appends its rows to the logs, pairs the batch's new records
-with every verdict received so far (and its new verdicts with every record
-so far), and appends the pairs whose ``specimen_id`` the labelled table does
-not hold yet. A specimen whose verdict has not arrived simply stays in the
-log until it does. Nothing is ever deleted or rewritten, so a batch
-interrupted half-way can be merged again: the logs are de-duplicated when
-read and the labelled table is protected by the anti-join on its keys.
+* ``labelled``     - the labelled table, one row per specimen, added once.
+
+Merging a batch appends what the logs lack, pairs the batch's specimens with
+everything received so far, and appends the pairs whose ``specimen_id`` the
+labelled table does not hold yet. A specimen whose verdict has not arrived
+simply stays in the log until it does. Nothing is ever deleted or rewritten, and
+no batch is skipped: merging one again, also after it was interrupted half-way
+or has grown since, adds exactly the rows that are missing.
 """
 
 from __future__ import annotations
@@ -27,8 +25,15 @@ from pyspark.sql import functions as F
 
 from tabclass.operators.prepare import distinct_specimens, fill_missing, judged_verdicts
 from tabclass.schema import LABELLED_COLUMNS, MEASUREMENTS, POSITIVE_CODE, TRAITS
-from tabclass.session import is_complete, path_exists
-from tabclass.sources.sinks import write_table
+from tabclass.session import path_exists
+
+
+_RECORD = ", ".join(["specimen_id bigint", *[f"{t} string" for t in TRAITS], *[f"{m} double" for m in MEASUREMENTS]])
+SCHEMAS = {
+    "specimen_log": _RECORD,
+    "verdict_log": "specimen_id bigint, poisonous string",
+    "labelled": _RECORD + ", poisonous string, label int",
+}
 
 
 class LabelledStore:
@@ -41,62 +46,38 @@ class LabelledStore:
     def _path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
-    def _read(self, name: str) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame:
+        """A table of the store; empty before its first batch."""
         path = self._path(name)
         if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def merged(self, batch_id: str) -> bool:
-        """Whether batch ``batch_id`` was merged completely."""
-        return is_complete(self.spark, posixpath.join(self._path("batches"), f"batch={batch_id}"))
+    def _add_missing(self, name: str, rows: DataFrame) -> None:
+        known = self._read(name).select("specimen_id")
+        rows.join(known, "specimen_id", "left_anti").write.mode("append").parquet(self._path(name))
 
     def table(self) -> DataFrame:
         """The labelled table as it stands."""
-        df = self._read("labelled")
-        if df is None:
-            return self.spark.createDataFrame([], _labelled_schema())
-        return df.select(*LABELLED_COLUMNS)
+        return self._read("labelled").select(*LABELLED_COLUMNS)
 
-    def merge(self, specimens: DataFrame, verdicts: DataFrame, batch_id: str) -> None:
+    def merge(self, specimens: DataFrame, verdicts: DataFrame) -> None:
         """Merge one batch of specimen records and verdict rows."""
-        if self.merged(batch_id):
-            return
-        new_s = distinct_specimens(specimens, [*TRAITS, *MEASUREMENTS])
-        new_v = judged_verdicts(verdicts)
-        new_s.write.mode("append").parquet(self._path("specimen_log"))
-        new_v.write.mode("append").parquet(self._path("verdict_log"))
-
-        all_s = distinct_specimens(self._read("specimen_log"))
-        all_v = judged_verdicts(self._read("verdict_log"))
-        batch_s = new_s.select("specimen_id")
-        batch_v = new_v.select("specimen_id")
-        # Keys touched by this batch that now have both a record and a verdict.
-        touched = batch_s.unionByName(batch_v).distinct()
-        pairs = all_s.join(touched, "specimen_id").join(all_v, "specimen_id")
-        existing = self._read("labelled")
-        if existing is not None:
-            pairs = pairs.join(existing.select("specimen_id"), "specimen_id", "left_anti")
-        fresh = fill_missing(pairs).select(
-            "specimen_id",
-            *TRAITS,
-            *MEASUREMENTS,
-            "poisonous",
-            (F.col("poisonous") == POSITIVE_CODE).cast("int").alias("label"),
+        batch_s = distinct_specimens(specimens, [*TRAITS, *MEASUREMENTS])
+        batch_v = judged_verdicts(verdicts)
+        self._add_missing("specimen_log", batch_s)
+        self._add_missing("verdict_log", batch_v)
+        # Specimens of this batch that now have both a record and a verdict.
+        touched = batch_s.select("specimen_id").unionByName(batch_v.select("specimen_id")).distinct()
+        pairs = (
+            distinct_specimens(self._read("specimen_log"))
+            .join(touched, "specimen_id")
+            .join(judged_verdicts(self._read("verdict_log")), "specimen_id")
+        )
+        label = (F.col("poisonous") == POSITIVE_CODE).cast("int").alias("label")
+        self._add_missing(
+            "labelled", fill_missing(pairs).select("specimen_id", *TRAITS, *MEASUREMENTS, "poisonous", label)
         )
-        fresh.write.mode("append").parquet(self._path("labelled"))
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id string")
-        write_table(marker, posixpath.join(self._path("batches"), f"batch={batch_id}"))
-
-
-def _labelled_schema() -> str:
-    return (
-        "specimen_id bigint, "
-        + ", ".join(f"{t} string" for t in TRAITS)
-        + ", "
-        + ", ".join(f"{m} double" for m in MEASUREMENTS)
-        + ", poisonous string, label int"
-    )
 
 
 def _period(time_col: str, unit: str):
@@ -112,16 +93,13 @@ def arrival_periods(df: DataFrame, time_col: str, unit: str = "year") -> list[st
 
 
 def in_period(time_col: str, period: str, unit: str = "year"):
-    """Rows whose ``time_col`` falls in ``period``."""
-    return _period(time_col, unit) == F.lit(period)
-
-
-def merge_in_order(
-    store: LabelledStore,
-    batches: Sequence[tuple[str, DataFrame, DataFrame]],
-) -> DataFrame:
-    """Merge ``(batch_id, specimens, verdicts)`` batches in order and return
-    the labelled table."""
-    for batch_id, specimens, verdicts in batches:
-        store.merge(specimens, verdicts, batch_id)
+    """Rows whose ``time_col`` falls in ``period``, as a range that scans can push down."""
+    start = F.to_timestamp(F.lit(period), "yyyyMMdd")
+    return (F.col(time_col) >= start) & (F.col(time_col) < start + F.expr(f"INTERVAL 1 {unit}"))
+
+
+def merge_in_order(store: LabelledStore, batches: Sequence[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Merge ``(specimens, verdicts)`` batches in order and return the labelled table."""
+    for specimens, verdicts in batches:
+        store.merge(specimens, verdicts)
     return store.table()

@@ -176,16 +176,19 @@ def top_abs_weights(weight_sets: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def top_weight_names(weights: DataFrame, k: int = 3) -> DataFrame:
-    """Names of the ``k`` highest weights of a fitted weight table
-    ``(idx, name, weight)`` joined by ', ', highest first."""
-    top = weights.where(F.col("idx") >= 0).orderBy(F.col("weight").desc(), "idx").limit(k)
-    return top.agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct((-F.col("weight")).alias("w"), "idx", "name"))),
-                lambda s: s["name"],
-            ),
-            ", ",
-        ).alias("top_weights")
+def rank_fitted_weights(weights: DataFrame) -> DataFrame:
+    """Rank a fitted weight table ``(idx, name, weight)``, its intercept left out.
+
+    ``rank`` counts from the lowest weight, ``high_rank`` from the highest and
+    ``abs_rank`` from the largest magnitude. Weights are compared to 9 decimals;
+    ties go to the smaller ``idx``. The table is as small as the model.
+    """
+    weight = F.round("weight", 9)
+    places = {"rank": weight.asc(), "high_rank": weight.desc(), "abs_rank": F.abs(weight).desc()}
+    return weights.where(F.col("idx") >= 0).select(
+        "idx",
+        "name",
+        "weight",
+        *[F.row_number().over(Window.orderBy(order, "idx")).cast("int").alias(name) for name, order in places.items()],
+        F.when(F.col("weight") > 0, F.lit("poisonous")).otherwise(F.lit("edible")).alias("push"),
     )

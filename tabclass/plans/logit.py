@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabclass.operators import logistic
+from tabclass.operators.weights import rank_fitted_weights
 from tabclass.plans.models import GRID_ITS, chosen_logit, encoded, logit_grid, logit_model
 from tabclass.plans.splitting import SPLIT_SQL, _VOCABULARY_SQL
 from tabclass.plans.sql import long_traits_sql
+from tabclass.session import run_folder
+from tabclass.sources.sinks import write_table
 
 
 def logit_gradient_step(spark: SparkSession, table_dir: str, lr: float = 0.5) -> DataFrame:
@@ -81,3 +87,22 @@ def logit_training_trace(spark: SparkSession, table_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame(rows, "lr double, step int, train_log_loss double, val_accuracy double")
 
+
+
+def fitted_weight_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The chosen logistic model's own weights, ranked, to explain what it learned.
+
+    Also writes the five highest and five lowest weights and the 15 largest by
+    magnitude as tables of a fresh run folder.
+    """
+    model = chosen_logit(spark, table_dir).model
+    ranked = rank_fitted_weights(logistic.weight_table(spark, model, encoded(spark, table_dir).names))
+    root = run_folder(spark, "fitted_weight_ranking", table_dir)
+    signed = [
+        ranked.where(F.col(rank) <= 5).select(F.lit(name).alias("direction"), F.col(rank).alias("rank"), "idx", "name", "weight")
+        for name, rank in (("highest", "high_rank"), ("lowest", "rank"))
+    ]
+    write_table(signed[0].unionByName(signed[1]), posixpath.join(root, "top_signed_weights"))
+    largest = ranked.where("abs_rank <= 15").select(F.col("abs_rank").alias("rank"), "idx", "name", "weight", "push")
+    write_table(largest, posixpath.join(root, "top_abs_weights"))
+    return ranked.select("idx", "name", "weight", "rank", "abs_rank", "push")

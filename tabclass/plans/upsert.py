@@ -16,19 +16,14 @@ def upsert_labelled_specimens(spark: SparkSession, table_dir: str, unit: str = "
     Specimen records arrive by their load time and verdicts by their
     examination time; period ``k`` delivers both sides' rows of that period.
     The store lives in a fixed place for the inputs, so running the job
-    again replays no batch and leaves the table as it is.
+    again adds only what has arrived since, whatever its period.
     """
     s = specimens(spark, table_dir)
     v = verdicts(spark, table_dir)
     periods = sorted(set(arrival_periods(s, "loaded_at", unit)) | set(arrival_periods(v, "examined_at", unit)))
     store = LabelledStore(spark, job_folder(spark, "upsert", input_tag(table_dir)))
     batches = [
-        (
-            p,
-            s.where(in_period("loaded_at", p, unit)),
-            v.where(in_period("examined_at", p, unit)),
-        )
-        for p in periods
+        (s.where(in_period("loaded_at", p, unit)), v.where(in_period("examined_at", p, unit))) for p in periods
     ]
     return merge_in_order(store, batches)
 

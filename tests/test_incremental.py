@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators.merge import LabelledStore
 from tabclass.operators.prepare import labelled_set
+from tabclass.plans.upsert import upsert_labelled_specimens
 from tabclass.schema import LABELLED_COLUMNS
 from tabclass.streaming import jobs as streams
 
@@ -73,11 +74,22 @@ def test_upsert_is_order_free_and_replay_safe(spark, small_dir, scratch):
     v_parts = [v.where(F.abs(F.xxhash64("specimen_id", F.lit(7))) % 3 == k) for k in range(3)]
     first = LabelledStore(spark, os.path.join(scratch, "a"))
     for k in range(3):
-        first.merge(s_parts[k], v_parts[2 - k], f"b{k}")
-    first.merge(s_parts[1], v_parts[1], "b1")  # replayed id: skipped
-    first.merge(s_parts[0], v_parts[0], "again")  # replayed rows under a new id
+        first.merge(s_parts[k], v_parts[2 - k])
+    first.merge(s_parts[1], v_parts[1])  # rows that arrived before
     assert _rows(first.table(), LABELLED_COLUMNS[:6] + ["label"]) == want
     second = LabelledStore(spark, os.path.join(scratch, "b"))
-    second.merge(s, spark.createDataFrame([], v.schema), "records first")
-    second.merge(spark.createDataFrame([], s.schema), v, "verdicts later")
+    second.merge(s, spark.createDataFrame([], v.schema))
+    second.merge(spark.createDataFrame([], s.schema), v)
     assert _rows(second.table(), LABELLED_COLUMNS[:6] + ["label"]) == want
+
+
+def test_upsert_adds_what_arrives_later_in_a_merged_year(spark, small_dir, scratch):
+    tables = {t: spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("specimens", "verdicts")}
+    compared = [*LABELLED_COLUMNS[:23], "label"]  # measurements hold NaN, which equals nothing
+    for half in (0, 1):
+        for name, rows in tables.items():
+            own = rows.where(F.pmod(F.xxhash64("specimen_id", F.lit(name)), F.lit(2)) == half)
+            own.write.mode("append").parquet(os.path.join(scratch, f"{name}.parquet"))
+        got = upsert_labelled_specimens(spark, scratch)
+        s, v = (spark.read.parquet(os.path.join(scratch, f"{t}.parquet")) for t in ("specimens", "verdicts"))
+        assert _rows(got, compared) == _rows(labelled_set(s, v), compared)

@@ -171,3 +171,13 @@ def test_incomplete_key_tests_take_the_false_branch(spark):
     assert got == want
     joined = keys.key_predict_by_join(specimens, nodes, None, TRAITS, MEASUREMENTS)
     assert {(r["key_id"], r["specimen_id"]): (r["leaf_id"], r["prediction"]) for r in joined.collect()} == want
+
+
+def test_fitted_weights_are_ranked_without_gaps(spark):
+    from tabclass.operators.weights import rank_fitted_weights
+
+    weights = [(-1, "(intercept)", 9.0), (0, "a", -2.0), (1, "b", 1.0), (2, "c", 1.0 + 1e-12), (3, "d", 0.0)]
+    rows = rank_fitted_weights(spark.createDataFrame(weights, "idx int, name string, weight double")).orderBy("idx").collect()
+    assert [(r["name"], r["rank"], r["high_rank"], r["abs_rank"], r["push"]) for r in rows] == [
+        ("a", 1, 4, 1, "edible"), ("b", 3, 1, 2, "poisonous"), ("c", 4, 2, 3, "poisonous"), ("d", 2, 3, 4, "edible"),
+    ]
