@@ -99,7 +99,8 @@ def _record_id() -> Column:
 
 
 def _iso(captured: str) -> Column:
-    return F.date_format(F.to_timestamp(captured, "yyyyMMddHHmmss"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Both formats count in UTC, so only the punctuation differs."""
+    return F.regexp_replace(captured, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,6 @@ def convert_archives(spark: SparkSession, arc_folder: str, warc_folder: str) ->
     One task reads an ARC file whole; archives are small for that purpose (about
     100 MB by custom). A record whose declared length is wrong stops the job.
     Captures equal in address, time and payload are one record, logged twice.
-    ``spark.sql.session.timeZone`` should be UTC, in which both formats count.
     """
     files = _files(spark, arc_folder)
     latest = (
