@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions.impurity import CRITERIA, GAIN_DECIMALS, Impurity, entropy, gain, gini
-from tabclass.functions.routing import nan_to_null
-from tabclass.operators.prepare import long_traits
+from tabclass.operators.prepare import long_traits, measurement_array
 from tabclass.schema import MEASUREMENTS, TRAITS
 
 
@@ -104,6 +103,52 @@ def split_gains(
     )
 
 
+def range_bounds(df: DataFrame, values: str, width: int, ranges: int = 64) -> list[list[float]]:
+    """For each of the ``width`` places of the array column ``values``, the
+    cut points of ranges holding about equally many rows."""
+    names = [f"v{i}" for i in range(width)]
+    columns = df.select(*[F.get(values, F.lit(i)).alias(name) for i, name in enumerate(names)])
+    found = columns.approxQuantile(names, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    return [sorted(set(cuts)) for cuts in found]
+
+
+def nested_array(bounds: list[list[float]]) -> Column:
+    """The cut points of ``range_bounds`` as an ``array<array<double>>``."""
+    return F.array(*[F.array(*[F.lit(b) for b in cuts]).cast("array<double>") for cuts in bounds])
+
+
+def running_from_top(counts: DataFrame, keys: Sequence[str], value: str, bounds: Column) -> DataFrame:
+    """Add ``n_true`` and ``n_pos_true``: the sums of ``n_at`` and ``n_pos_at``
+    over the rows of the same ``keys`` whose ``value`` is at least the row's own.
+
+    ``bounds`` (an array of cut points) divides the values into ranges. Sums run
+    within each range and start from the totals of the ranges above, so the
+    values of one key are spread over as many tasks as there are ranges.
+    """
+    ranged = counts.withColumn("_range", F.size(F.filter(bounds, lambda b: b <= F.col(value))))
+    above = (
+        Window.partitionBy(*keys).orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum("n_at").alias("_n_at"), F.sum("n_pos_at").alias("_pos_at"))
+    offsets = totals.select(
+        *keys,
+        "_range",
+        F.coalesce(F.sum("_n_at").over(above), F.lit(0)).alias("_n_above"),
+        F.coalesce(F.sum("_pos_at").over(above), F.lit(0)).alias("_pos_above"),
+    )
+    down = (
+        Window.partitionBy(*keys, "_range")
+        .orderBy(F.col(value).desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        ranged.join(offsets, [*keys, "_range"])
+        .withColumn("n_true", F.sum("n_at").over(down) + F.col("_n_above"))
+        .withColumn("n_pos_true", F.sum("n_pos_at").over(down) + F.col("_pos_above"))
+        .drop("_range", "_n_above", "_pos_above", "n_at", "n_pos_at")
+    )
+
+
 def threshold_counts(
     df: DataFrame, measurements: Sequence[str] = MEASUREMENTS, keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -111,31 +156,19 @@ def threshold_counts(
     with measurement at least ``t`` (null and NaN never pass).
 
     Counts per distinct value are aggregated first; the running sums then run
-    over that small table, from the largest value down.
+    over that small table, from the largest value down, range by range.
     """
-    cells = F.array(
-        *[
-            F.struct(F.lit(m).alias("feature"), nan_to_null(F.col(m).cast("double")).alias("t"))
-            for m in measurements
-        ]
-    )
     per_value = (
-        df.select(*keys, "label", F.inline(cells))
-        .where(F.col("t").isNotNull())
-        .groupBy(*keys, "feature", "t")
+        df.select(*keys, "label", measurement_array(measurements).alias("_meas"))
+        .select(*keys, "label", F.posexplode("_meas").alias("_at", "threshold"))
+        .where(F.col("threshold").isNotNull())
+        .groupBy(*keys, "_at", "threshold")
         .agg(F.count("*").alias("n_at"), F.sum("label").cast("long").alias("n_pos_at"))
     )
-    down = (
-        Window.partitionBy(*keys, "feature")
-        .orderBy(F.col("t").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return per_value.select(
-        *keys,
-        "feature",
-        F.col("t").alias("threshold"),
-        F.sum("n_at").over(down).alias("n_true"),
-        F.sum("n_pos_at").over(down).alias("n_pos_true"),
+    bounds = range_bounds(df.select(measurement_array(measurements).alias("_meas")), "_meas", len(measurements))
+    names = F.array(*[F.lit(m) for m in measurements])
+    return running_from_top(per_value, [*keys, "_at"], "threshold", F.get(nested_array(bounds), F.col("_at"))).select(
+        *keys, F.get(names, F.col("_at")).alias("feature"), "threshold", "n_true", "n_pos_true"
     )
 
 

@@ -1,19 +1,23 @@
 """Unpruned binary decision trees, grown one level at a time.
 
-Growth follows the level-wise scheme of Panda et al., *PLANET* (VLDB 2009):
-the tree under construction is model-sized and lives on the driver, while
-the rows stay where they are. Each level is one Spark job:
-
-1. every row is routed through the partial tree by one expression
-   (``functions.routing``); rows that reached a finished leaf drop out;
-2. rows are unpivoted into ``(node, position, value)`` and counted, with
-   map-side combining, so the shuffle carries partial counts only;
-3. candidate gains are computed from the counts and each open node keeps
-   its best valid test, chosen by an aggregate (no sort of the candidates);
-4. the winners (one row per open node) come back to the driver, which adds
-   the children. A child's row counts are the winner's counts, so the next
-   level needs no extra pass to learn them. Pure children become leaves at
-   once: no test can have a positive gain on them.
+Growth follows the level-wise scheme of Panda et al., *PLANET* (VLDB 2009).
+Tree and rows are both tables, so neither has to fit on one machine:
+
+1. every training row still in an open node is unpivoted into
+   ``(node, position, value)`` and counted, with map-side combining, so the
+   shuffle carries partial counts only;
+2. gains are computed from the counts, and an aggregate keeps the best valid
+   test of each node: the level's *tests* table;
+3. rows carry the node they have reached. Joining them with the level's tests
+   moves them one step down. The tests of a level are few and are broadcast
+   when Spark finds them small enough, else joined by a shuffle.
+
+A child's row counts come with its parent's test, so pure children close at
+once. Rows that carry ``counted = false`` (validation and test rows) move along
+without being counted: growing a tree also classifies them.
+
+Every table is a record in the job's folder (``sources.records``): a stopped
+run continues from its last complete level when given the same folder.
 
 A node splits on the valid test with the highest gain rounded to 12
 decimals, then the earlier feature position, then the smaller value (or
@@ -23,540 +27,212 @@ gain is above 0. A leaf predicts 1 when positives are a strict majority.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain, gini, misclassification
-from tabclass.functions.literals import array_sql
-from tabclass.functions.routing import AT_LEAST, EQUALS, FlatTree, route_sql
-from tabclass.operators import local_tree
-from tabclass.operators.prepare import class_name, measurement_array, spread, trait_array
+from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain
+from tabclass.functions.routing import quote
+from tabclass.operators.gains import nested_array, range_bounds, running_from_top
+from tabclass.operators.prepare import class_name, measurement_array, trait_array
 from tabclass.schema import CLASS_NAMES, LISTING_LEAF, LISTING_NO, LISTING_RULE, LISTING_TITLE, LISTING_YES
+from tabclass.sources.records import Records
 
-# When the rows still in open nodes fall below this share of the rows a
-# level scans, growth continues from a checkpoint of just those rows.
-REBASE_SHARE = 0.5
-
-# Open nodes with at most this many rows have their whole subtree grown in
-# one task (one group per node), instead of one job per remaining level.
-LOCAL_ROWS = 50_000
+NODE_COLUMNS = ["node_id", "depth", "is_leaf", "feature", "value", "gain", "n", "n_pos", "prediction"]
 
 
 @dataclass
-class TreeNode:
-    node_id: str
-    depth: int
-    n: int
-    n_pos: int
-    is_leaf: bool = True
-    open: bool = False
-    feature: str | None = None
-    op: str | None = None
-    value: str | None = None
-    threshold: float | None = None
-    gain: float | None = None
-    position: int = 0
-    true_child: int = 0
-    false_child: int = 0
-
-    @property
-    def prediction(self) -> int | None:
-        if not self.is_leaf:
-            return None
-        return 1 if self.n_pos > self.n - self.n_pos else 0
-
-
-@dataclass
-class DecisionTree:
-    """A binary tree over trait (``==``) and measurement (``>=``) tests.
-
-    ``traits`` are the columns at positions 1..len(traits) and
-    ``measurements`` the ones after them.
-    """
-
-    traits: list[str]
-    measurements: list[str] = field(default_factory=list)
-    nodes: list[TreeNode] = field(default_factory=list)
-    criterion: str = "entropy"
-
-    # -- structure ---------------------------------------------------------
-    def add(self, node: TreeNode) -> int:
-        self.nodes.append(node)
-        return len(self.nodes)
-
-    @property
-    def depth(self) -> int:
-        return max((n.depth for n in self.nodes), default=0)
-
-    def open_nodes(self) -> list[int]:
-        return [i for i, n in enumerate(self.nodes, start=1) if n.open]
-
-    def root(self) -> TreeNode | None:
-        return self.nodes[0] if self.nodes else None
-
-    def flat(self) -> FlatTree:
-        flat = FlatTree(depth=self.depth)
-        n_traits = len(self.traits)
-        for node in self.nodes:
-            if node.is_leaf or node.open:
-                flat.add()
-            elif node.op == ">=":
-                flat.add(AT_LEAST, node.position - n_traits, None, node.threshold)
-            else:
-                flat.add(EQUALS, node.position, node.value, None)
-        for i, node in enumerate(self.nodes):
-            if not node.is_leaf and not node.open:
-                flat.t_child[i] = node.true_child
-                flat.f_child[i] = node.false_child
-        return flat
-
-    # -- scoring -----------------------------------------------------------
-    def route_sql(self, start: str = "1") -> str:
-        """SQL for the node number (1-based) a row reaches from ``start``.
-
-        The row must carry ``_traits`` (and ``_meas`` when the tree tests
-        measurements), as made by ``with_arrays``.
-        """
-        meas = "_meas" if self.measurements else None
-        return route_sql(self.flat(), "_traits", meas, start)
-
-    def with_arrays(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` columns plus the row arrays routing reads."""
-        cols = [trait_array(self.traits).alias("_traits")]
-        if self.measurements:
-            cols.append(measurement_array(self.measurements).alias("_meas"))
-        return df.select(*keep, *cols)
-
-    def with_node(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` columns plus ``_node``, the number of the node reached."""
-        if not self.nodes:
-            raise ValueError("the tree is not fitted")
-        arrays = self.with_arrays(df, keep)
-        return arrays.select(*keep, F.expr(self.route_sql()).alias("_node"))
-
-    def leaf_id(self, number: str = "_node") -> Column:
-        ids = array_sql([n.node_id for n in self.nodes], "string")
-        return F.expr(f"element_at({ids}, {number})")
-
-    def prediction(self, number: str = "_node") -> Column:
-        preds = array_sql([n.prediction for n in self.nodes], "int")
-        return F.expr(f"element_at({preds}, {number})")
-
-    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` columns plus ``leaf_id`` and ``prediction`` for every row.
-
-        A projection: no shuffle, whatever the size of ``df``.
-        """
-        routed = self.with_node(df, keep)
-        return routed.select(*keep, self.leaf_id().alias("leaf_id"), self.prediction().alias("prediction"))
-
-    # -- tables ------------------------------------------------------------
-    def node_table(self, spark: SparkSession, with_tests: bool = False, with_state: bool = False) -> DataFrame:
-        """One row per node. ``with_tests`` adds ``op`` and ``threshold``;
-        ``with_state`` also adds ``open`` (nodes still to be split), which is
-        what a partly grown tree needs to continue."""
-        with_tests = with_tests or with_state
-        fields = [
-            T.StructField("node_id", T.StringType()),
-            T.StructField("depth", T.IntegerType()),
-            T.StructField("is_leaf", T.BooleanType()),
-            T.StructField("feature", T.StringType()),
-            T.StructField("value", T.StringType()),
-            T.StructField("gain", T.DoubleType()),
-            T.StructField("n", T.LongType()),
-            T.StructField("n_pos", T.LongType()),
-            T.StructField("prediction", T.IntegerType()),
-        ]
-        if with_tests:
-            fields += [T.StructField("op", T.StringType()), T.StructField("threshold", T.DoubleType())]
-        if with_state:
-            fields.append(T.StructField("open", T.BooleanType()))
-        rows = []
-        for n in self.nodes:
-            row = [
-                n.node_id,
-                n.depth,
-                n.is_leaf,
-                n.feature,
-                n.value,
-                n.gain,
-                n.n,
-                n.n_pos,
-                n.prediction,
-            ]
-            if with_tests:
-                row += [n.op, n.threshold]
-            if with_state:
-                row.append(n.open)
-            rows.append(tuple(row))
-        return spark.createDataFrame(rows, T.StructType(fields))
-
-    @classmethod
-    def from_rows(
-        cls,
-        rows: Sequence[dict],
-        traits: Sequence[str],
-        measurements: Sequence[str] = (),
-        criterion: str = "entropy",
-    ) -> DecisionTree:
-        """Rebuild a tree from node-table rows (``node_id`` paths)."""
-        tree = cls(list(traits), list(measurements), criterion=criterion)
-        positions = {name: i for i, name in enumerate([*traits, *measurements], start=1)}
-        ordered = sorted(rows, key=lambda r: (len(r["node_id"]), r["node_id"]))
-        number: dict[str, int] = {}
-        for r in ordered:
-            is_leaf = bool(r["is_leaf"])
-            op = r.get("op") or (None if is_leaf else "==")
-            node = TreeNode(
-                node_id=r["node_id"],
-                depth=int(r["depth"]),
-                n=int(r.get("n") or 0),
-                n_pos=int(r.get("n_pos") or 0),
-                is_leaf=is_leaf,
-                feature=r.get("feature"),
-                op=op,
-                value=r.get("value"),
-                threshold=r.get("threshold"),
-                gain=r.get("gain"),
-                position=positions.get(r.get("feature"), 0) if not is_leaf else 0,
-                open=bool(r.get("open") or False),
-            )
-            number[node.node_id] = tree.add(node)
-        for node in tree.nodes:
-            if not node.is_leaf:
-                node.true_child = number[node.node_id + "T"]
-                node.false_child = number[node.node_id + "F"]
-        return tree
-
-
-LevelCallback = Callable[[DecisionTree, int], None]
+class FittedTree:
+    """``nodes``: one row per node, ``NODE_COLUMNS`` plus ``op`` and
+    ``threshold``. ``predictions``: the given rows' kept columns, ``leaf_id``
+    and ``prediction``."""
 
+    nodes: DataFrame
+    predictions: DataFrame
 
-def _collect_all(frames: list[DataFrame]) -> list[list]:
-    """Collect several independent jobs, concurrently when there are more
-    than one (Spark schedules jobs from several threads side by side)."""
-    if len(frames) <= 1:
-        return [f.collect() for f in frames]
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        return list(pool.map(lambda f: f.collect(), frames))
 
-
-def training_rows(df: DataFrame, traits: Sequence[str], measurements: Sequence[str] = ()) -> DataFrame:
-    """The compact row form growth works on: trait array, measurement array
-    (NaN as null) and label."""
-    cols = [trait_array(traits).alias("_traits")]
-    if measurements:
-        cols.append(measurement_array(measurements).alias("_meas"))
-    return df.select(*cols, F.col("label").cast("int").alias("label"))
-
-
-def _is_pure(n: int, n_pos: int) -> bool:
-    return n_pos == 0 or n_pos == n
-
-
-def _route_open(rows: DataFrame, tree: DecisionTree, open_numbers: list[int]) -> DataFrame:
-    """Rows that reach an open node, with that node's number in ``_node``.
-
-    Rows carrying ``_start`` (a node they are known to have reached) walk on
-    from there instead of from the root.
-    """
-    flags = [0] * len(tree.nodes)
-    for i in open_numbers:
-        flags[i - 1] = 1
-    start = "_start" if "_start" in rows.columns else "1"
-    kept = [c for c in rows.columns if c != "_start"]
-    node = F.expr(tree.route_sql(start)).alias("_node")
-    return rows.select(node, *kept).where(f"element_at({array_sql(flags, 'int')}, _node) = 1")
-
-
-def _rebase(rows: DataFrame, tree: DecisionTree, open_numbers: list[int]) -> DataFrame:
-    """Checkpoint just the rows still in open nodes, with their node number,
-    so later levels scan only them."""
-    routed = _route_open(rows, tree, open_numbers)
-    return routed.withColumnRenamed("_node", "_start").checkpoint()
+def majority(n: Column, n_pos: Column) -> Column:
+    """The class of a leaf: 1 for a strict majority of positives."""
+    return (n_pos > n - n_pos).cast("int")
 
 
 @dataclass
-class _Scoring:
-    """Column expressions of a level job that do not change between levels."""
+class _Features:
+    """What a level's job needs to know of the features, built once per tree."""
 
+    traits: Sequence[str]
+    measurements: Sequence[str]
     gain: Column
-    best: Column
+    bounds: Column | None  # cut points of each measurement's ranges
 
     @classmethod
-    def build(cls, impurity: Impurity) -> _Scoring:
-        g = gain(impurity, F.col("n"), F.col("n_pos"), F.col("n_true"), F.col("n_pos_true"))
-        rg = F.round(F.col("gain"), GAIN_DECIMALS)
-        valid = (F.col("n_true") > 0) & (F.col("n_true") < F.col("n")) & (rg > 0)
-        best = F.min(
-            F.when(
-                valid,
-                F.struct(
-                    (-rg).alias("neg_gain"),
-                    F.col("position"),
-                    F.col("value"),
-                    F.col("threshold"),
-                    F.col("gain"),
-                    F.col("n_true"),
-                    F.col("n_pos_true"),
-                ),
-            )
-        )
-        return cls(g, best)
-
-
-def _level_winners(
-    rows: DataFrame,
-    tree: DecisionTree,
-    scoring: _Scoring,
-    open_numbers: list[int],
-) -> DataFrame:
-    """The job finding the best valid test of every open node: one row per
-    node that has one, ``(_node, b)``."""
-    n_traits = len(tree.traits)
-    routed = _route_open(rows, tree, open_numbers)
-    categorical = routed.selectExpr("_node", "label", "posexplode(_traits) AS (_p0, value)").groupBy(
-        "_node", "_p0", "value"
-    ).agg(F.count("*").alias("n_true"), F.sum("label").alias("n_pos_true"))
-    categorical = categorical.selectExpr(
-        "_node",
-        "_p0 + 1 AS position",
-        "value",
-        "CAST(NULL AS DOUBLE) AS threshold",
-        "n_true",
-        "CAST(n_pos_true AS BIGINT) AS n_pos_true",
+    def of(cls, traits: Sequence[str], measurements: Sequence[str], impurity: Impurity, bounds: list) -> _Features:
+        g = gain(impurity, F.col("n"), F.col("n_pos"), F.col("n_true"), F.col("n_pos_true")).alias("gain")
+        return cls(traits, measurements, g, F.get(nested_array(bounds), F.col("_at")) if measurements else None)
+
+
+def _best_tests(rows: DataFrame, features: _Features) -> DataFrame:
+    """The best valid test of every node that has one."""
+    n_traits = len(features.traits)
+    counted = rows.where("_open = 1 AND _counted")
+    node = ["_node", "_n", "_n_pos", "_label"]
+    sizes = [F.expr("max(_n) AS n"), F.expr("max(_n_pos) AS n_pos")]
+    tests = (
+        counted.selectExpr(*node, "posexplode(_traits) AS (_at, value)")
+        .where("value IS NOT NULL")
+        .groupBy("_node", "_at", "value")
+        .agg(F.expr("count(*) AS n_true"), F.expr("sum(_label) AS n_pos_true"), *sizes)
     )
-    candidates = categorical
-    if tree.measurements:
+    columns = ["_node", "n", "n_pos", "n_true", "n_pos_true"]
+    tests = tests.selectExpr(*columns, "_at + 1 AS position", "value", "CAST(NULL AS DOUBLE) AS threshold")
+    if features.measurements:
         per_value = (
-            routed.selectExpr("_node", "label", "posexplode(_meas) AS (_p0, t)")
-            .where("t IS NOT NULL")
-            .groupBy("_node", "_p0", "t")
-            .agg(F.count("*").alias("n_at"), F.sum("label").alias("n_pos_at"))
-        )
-        down = (
-            Window.partitionBy("_node", "_p0")
-            .orderBy(F.col("t").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            counted.selectExpr(*node, "posexplode(_meas) AS (_at, threshold)")
+            .where("threshold IS NOT NULL")
+            .groupBy("_node", "_at", "threshold")
+            .agg(F.expr("count(*) AS n_at"), F.expr("sum(_label) AS n_pos_at"), *sizes)
         )
-        numeric = per_value.select(
-            "_node",
-            (F.col("_p0") + 1 + n_traits).alias("position"),
-            F.lit(None).cast("string").alias("value"),
-            F.col("t").alias("threshold"),
-            F.sum("n_at").over(down).alias("n_true"),
-            F.sum("n_pos_at").over(down).cast("long").alias("n_pos_true"),
+        numeric = running_from_top(per_value, ["_node", "_at"], "threshold", features.bounds)
+        tests = tests.unionByName(
+            numeric.selectExpr(
+                *columns, f"_at + {n_traits + 1} AS position", "CAST(NULL AS STRING) AS value", "threshold"
+            )
         )
-        candidates = categorical.unionByName(numeric)
-
-    # Totals of the open nodes are model-sized: they enter the plan as
-    # literal arrays indexed by node number, so scoring needs no join.
-    n_arr = [0] * len(tree.nodes)
-    np_arr = [0] * len(tree.nodes)
-    for i in open_numbers:
-        n_arr[i - 1] = tree.nodes[i - 1].n
-        np_arr[i - 1] = tree.nodes[i - 1].n_pos
-    with_totals = candidates.selectExpr(
-        "*",
-        f"element_at({array_sql(n_arr, 'bigint')}, _node) AS n",
-        f"element_at({array_sql(np_arr, 'bigint')}, _node) AS n_pos",
-    )
+    rounded = f"round(gain, {GAIN_DECIMALS})"
     return (
-        with_totals.select("*", scoring.gain.alias("gain"))
+        tests.where("n_true < n")
+        .select("*", features.gain)
+        .where(f"{rounded} > 0")
         .groupBy("_node")
-        .agg(scoring.best.alias("b"))
-        .where("b IS NOT NULL")
+        .agg(
+            F.expr(
+                f"min(struct(-{rounded} AS _rank, position, value, threshold, gain, n, n_pos, n_true, n_pos_true)) AS b"
+            )
+        )
+        .selectExpr("_node AS node_id", "b.*")
+        .drop("_rank")
     )
 
 
-# NumPy twins of the built-in impurities, for subtrees grown inside a task.
-ARRAY_IMPURITIES = {
-    entropy: local_tree.entropy_np,
-    gini: local_tree.gini_np,
-    misclassification: local_tree.misclassification_np,
-}
+def _move(rows: DataFrame, tests: DataFrame, n_traits: int) -> DataFrame:
+    """Rows one level further down; those in nodes without a test stay, closed."""
+    passes = (
+        "coalesce(get(_traits, position - 1) = value, "
+        f"get(_meas, position - 1 - {n_traits}) >= threshold, false)"
+    )
+    kept = [quote(c) for c in rows.columns if c not in ("_node", "_n", "_n_pos", "_open")]
+    return (
+        rows.join(tests.withColumnRenamed("node_id", "_tested"), F.expr("_node = _tested AND _open = 1"), "left")
+        .selectExpr("*", f"CASE WHEN _tested IS NOT NULL THEN {passes} END AS _passes")
+        .selectExpr(
+            *kept,
+            "CASE WHEN _passes THEN _node || 'T' WHEN NOT _passes THEN _node || 'F' ELSE _node END AS _node",
+            "CASE WHEN _passes THEN n_true WHEN NOT _passes THEN n - n_true ELSE _n END AS _n",
+            "CASE WHEN _passes THEN n_pos_true WHEN NOT _passes THEN n_pos - n_pos_true ELSE _n_pos END AS _n_pos",
+            "_passes IS NOT NULL AS _moved",
+        )
+        .selectExpr(*kept, "_node", "_n", "_n_pos", "int(_moved AND _n_pos > 0 AND _n_pos < _n) AS _open")
+    )
 
 
-def _subtree_plan(
-    rows: DataFrame,
-    tree: DecisionTree,
-    small: list[int],
-    imp: local_tree.ArrayImpurity,
-    max_depth: int | None,
-) -> DataFrame:
-    """The job growing the whole subtree of every node in ``small``. Each
-    group holds one node's rows, at most ``LOCAL_ROWS`` of them (the caller
-    checks the known node sizes)."""
-    n_traits, n_meas = len(tree.traits), len(tree.measurements)
-    routed = _route_open(rows, tree, small)
-    cols = [F.col("_traits")[i].alias(f"_t{i}") for i in range(n_traits)]
-    cols += [F.col("_meas")[i].alias(f"_m{i}") for i in range(n_meas)]
-    levels = None
-    if max_depth is not None:
-        levels = {i: max_depth - tree.nodes[i - 1].depth for i in small}
-    fn = local_tree.subtree_function(n_traits, n_meas, imp, levels)
-    return routed.select("_node", *cols, "label").groupBy("_node").applyInPandas(fn, local_tree.SUBTREE_SCHEMA)
-
-
-def _graft(tree: DecisionTree, small: list[int], grown: list) -> None:
-    """Attach the grown subtrees to their nodes."""
-    n_traits = len(tree.traits)
-    by_node: dict[int, list] = {}
-    for r in grown:
-        by_node.setdefault(r["_node"], []).append(r)
-    all_features = [*tree.traits, *tree.measurements]
-    for i in small:
-        base = tree.nodes[i - 1]
-        number = {"": i}
-        for r in sorted(by_node.get(i, []), key=lambda r: (len(r["path"]), r["path"])):
-            if r["path"] == "":
-                node = base
-            else:
-                node = TreeNode(base.node_id + r["path"], base.depth + len(r["path"]), int(r["n"]), int(r["n_pos"]))
-                number[r["path"]] = tree.add(node)
-                parent = tree.nodes[number[r["path"][:-1]] - 1]
-                if r["path"][-1] == "T":
-                    parent.true_child = number[r["path"]]
-                else:
-                    parent.false_child = number[r["path"]]
-            node.open = False
-            if not r["is_leaf"]:
-                pos = int(r["position"])
-                node.is_leaf = False
-                node.position = pos
-                node.feature = all_features[pos - 1]
-                node.gain = float(r["gain"])
-                if pos > n_traits:
-                    node.op, node.threshold = ">=", float(r["threshold"])
-                else:
-                    node.op, node.value = "==", r["value"]
-        base.open = False
-
-
-def _split_winners(tree: DecisionTree, big: list[int], winners: dict[int, dict]) -> None:
-    """Turn each big open node into a test with two children, or a leaf."""
-    all_features = [*tree.traits, *tree.measurements]
-    for i in big:
-        node = tree.nodes[i - 1]
-        node.open = False
-        best = winners.get(i)
-        if best is None:
-            continue
-        pos = int(best["position"])
-        node.is_leaf = False
-        node.position = pos
-        node.feature = all_features[pos - 1]
-        node.gain = float(best["gain"])
-        if pos > len(tree.traits):
-            node.op, node.threshold = ">=", float(best["threshold"])
-        else:
-            node.op, node.value = "==", best["value"]
-        n_t, np_t = int(best["n_true"]), int(best["n_pos_true"])
-        for suffix, n_c, np_c in (("T", n_t, np_t), ("F", node.n - n_t, node.n_pos - np_t)):
-            child = TreeNode(node.node_id + suffix, node.depth + 1, n_c, np_c)
-            child.open = not _is_pure(n_c, np_c)
-            number = tree.add(child)
-            if suffix == "T":
-                node.true_child = number
-            else:
-                node.false_child = number
+def _node_table(root: DataFrame, tests: DataFrame, features: Sequence[str], n_traits: int) -> DataFrame:
+    """All nodes: the root and both children of every test."""
+    names = F.array(*[F.lit(c) for c in features])
+    tests = tests.select(
+        "*",
+        F.get(names, F.col("position") - 1).alias("feature"),
+        F.when(F.col("position") > n_traits, ">=").otherwise("==").alias("op"),
+    )
+    children = tests.selectExpr(
+        "inline(array("
+        "struct(node_id || 'T' AS node_id, n_true AS n, n_pos_true AS n_pos), "
+        "struct(node_id || 'F' AS node_id, n - n_true AS n, n_pos - n_pos_true AS n_pos)))"
+    )
+    split = tests.select("node_id", "feature", "op", "value", "threshold", "gain")
+    is_leaf = F.col("feature").isNull()
+    found = {
+        "depth": F.length("node_id") - 1,
+        "is_leaf": is_leaf,
+        "prediction": F.when(is_leaf, majority(F.col("n"), F.col("n_pos"))),
+    }
+    return (
+        root.unionByName(children)
+        .join(split, "node_id", "left")
+        .select(*[found[c].alias(c) if c in found else c for c in [*NODE_COLUMNS, "op", "threshold"]])
+    )
 
 
 def grow_tree(
     rows: DataFrame,
+    folder: str,
     traits: Sequence[str],
     measurements: Sequence[str] = (),
     impurity: Impurity = entropy,
-    criterion: str = "entropy",
+    keep: Sequence[str] = (),
+    counted: str = "true",
     max_depth: int | None = None,
-    tree: DecisionTree | None = None,
-    on_level: LevelCallback | None = None,
-    local_rows: int | None = LOCAL_ROWS,
-    local_impurity: local_tree.ArrayImpurity | None = None,
-) -> DecisionTree:
-    """Grow a tree on ``rows`` (the form of ``training_rows``).
-
-    ``impurity`` is any ``(n_pos, n) -> Column`` that is 0 on a pure set.
-    ``tree`` continues a partly grown tree (its open nodes are expanded
-    next). ``on_level(tree, depth)`` runs after each completed level.
-    ``max_depth`` is an optional cost guard; by default depth is unlimited.
-    Open nodes with at most ``local_rows`` rows finish their subtree in one
-    task when the impurity has a NumPy twin (built-in ones do, or pass
-    ``local_impurity``); ``local_rows=None`` keeps every level distributed.
-    The caller should persist or checkpoint ``rows``: every level reads
-    them once. When
-    most rows have settled in finished leaves, growth continues from a
-    checkpoint of the rows still open, so deep levels scan few rows.
+) -> FittedTree:
+    """Grow a tree on the rows meeting ``counted`` (SQL) and classify all rows.
+
+    ``rows`` hold ``label``, the trait and the measurement columns, and
+    ``keep``, which goes to the predictions. ``impurity`` is any
+    ``(n_pos, n) -> Column`` that is 0 on a pure set. ``folder`` must be
+    reachable by every executor; levels it already holds are not grown again.
+    Without rows to count the tree is a single leaf of class 0. A null trait or
+    measurement fails its tests.
     """
-    scoring = _Scoring.build(impurity)
-    local_imp = local_impurity or ARRAY_IMPURITIES.get(impurity)
-    scanned = None
-    if tree is None:
-        tree = DecisionTree(list(traits), list(measurements), criterion=criterion)
-        total = rows.agg(F.count("*").alias("n"), F.sum("label").alias("n_pos")).first()
-        n, n_pos = int(total["n"]), int(total["n_pos"] or 0)
-        root = TreeNode("r", 0, n, n_pos, open=n > 0 and not _is_pure(n, n_pos))
-        tree.add(root)
-        if on_level is not None:
-            on_level(tree, -1)
-
-    while True:
-        open_numbers = tree.open_nodes()
-        if not open_numbers:
-            break
-        depth = min(tree.nodes[i - 1].depth for i in open_numbers)
-        if max_depth is not None and depth >= max_depth:
-            for i in open_numbers:
-                tree.nodes[i - 1].open = False
-            break
-        small: list[int] = []
-        if local_imp is not None and local_rows:
-            small = [i for i in open_numbers if tree.nodes[i - 1].n <= local_rows]
-        big = [i for i in open_numbers if i not in set(small)]
-        if big:
-            in_open = sum(tree.nodes[i - 1].n for i in open_numbers)
-            if scanned is None:
-                scanned = tree.nodes[0].n
-            if in_open < REBASE_SHARE * scanned:
-                rows = _rebase(rows, tree, open_numbers)
-                scanned = in_open
-        # Both jobs read the same partial tree, so they run side by side.
-        plans = []
-        if small:
-            plans.append(("local", _subtree_plan(rows, tree, small, local_imp, max_depth)))
-        if big:
-            plans.append(("level", _level_winners(rows, tree, scoring, big)))
-        results = _collect_all([p for _, p in plans])
-        for (kind, _), result in zip(plans, results):
-            if kind == "local":
-                _graft(tree, small, result)
-            else:
-                _split_winners(tree, big, {r["_node"]: r["b"].asDict() for r in result})
-        if on_level is not None:
-            on_level(tree, depth)
-    return tree
-
-
-def fit_tree(
-    train: DataFrame,
-    traits: Sequence[str],
-    measurements: Sequence[str] = (),
-    impurity: Impurity = entropy,
-    criterion: str = "entropy",
-    max_depth: int | None = None,
-    local_rows: int | None = LOCAL_ROWS,
-) -> DecisionTree:
-    """Fit a tree on labelled rows with the given trait and measurement
-    columns (see ``grow_tree`` for ``local_rows``)."""
-    # A checkpoint cuts the rows' lineage: every level then plans and reads a
-    # short, reliable scan instead of re-deriving the training rows.
-    rows = spread(training_rows(train, traits, measurements)).checkpoint()
-    return grow_tree(rows, traits, measurements, impurity, criterion, max_depth, local_rows=local_rows)
+    spark = rows.sparkSession
+    records = Records(spark, folder)
+    arrays = rows.select(
+        *keep,
+        trait_array(traits).alias("_traits"),
+        (measurement_array(measurements) if measurements else F.array().cast("array<double>")).alias("_meas"),
+        F.col("label").cast("int").alias("_label"),
+        F.expr(f"coalesce({counted}, false)").alias("_counted"),
+    )
+    start = records.table("start", lambda: arrays)
+    root = records.table(
+        "root",
+        lambda: start.where("_counted").agg(
+            F.lit("r").alias("node_id"),
+            F.count("*").alias("n"),
+            F.coalesce(F.sum("_label"), F.lit(0).cast("long")).alias("n_pos"),
+        ),
+    )
+    total = root.first()
+    bounds = range_bounds(start.where("_counted"), "_meas", len(measurements)) if measurements else []
+    features = _Features.of(traits, measurements, impurity, bounds)
+    moving = start.select(
+        "*",
+        F.lit("r").alias("_node"),
+        F.lit(total["n"]).cast("long").alias("_n"),
+        F.lit(total["n_pos"]).cast("long").alias("_n_pos"),
+        F.lit(int(0 < total["n_pos"] < total["n"])).alias("_open"),
+    )
+    level, moved = 0, None
+    tests = records.table("tests=00000", lambda: _best_tests(moving, features))
+    while not tests.isEmpty() and (max_depth is None or level < max_depth):
+        level += 1
+        moved = records.table(f"rows={level:05d}", lambda: _move(moving, tests, len(traits)), ["_open"])
+        moving = moved.where("_open = 1")
+        tests = records.table(f"tests={level:05d}", lambda: _best_tests(moving, features))
+
+    # The last tests table is empty, or lies below the depth limit.
+    used = records.together([f"tests={i:05d}" for i in range(max(level, 1))], tests)
+    if level == 0:
+        used = used.limit(0)
+    nodes = records.table("nodes", lambda: _node_table(root, used, [*traits, *measurements], len(traits)))
+    reached = moving
+    if moved is not None:
+        settled = records.together([f"rows={i:05d}" for i in range(1, level + 1)], moved).where("_open = 0")
+        reached = settled.unionByName(moving)
+    prediction = majority(F.col("_n"), F.col("_n_pos")).alias("prediction")
+    predictions = records.table(
+        "predictions", lambda: reached.select(*keep, F.col("_node").alias("leaf_id"), prediction)
+    )
+    return FittedTree(nodes, predictions)
 
 
 # -- rules and listings ------------------------------------------------------

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.operators.prepare import labelled_set
 from tabclass.operators.split import stratified_split
-from tabclass.plans.memo import remember, session_key
-from tabclass.sources.tables import read_table
+from tabclass.session import file_versions
+from tabclass.sources.tables import read_table, table_path
 
 
 def specimens(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -18,21 +18,17 @@ def verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "verdicts")
 
 
-def labelled(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per judged specimen, traits filled; kept for the session,
-    since most jobs start from it."""
+def input_files(spark: SparkSession, table_dir: str) -> list[str]:
+    """The files that the labelled table is made from, with their sizes and times."""
+    return [v for name in ("specimens", "verdicts") for v in file_versions(spark, table_path(table_dir, name))]
 
-    def build() -> DataFrame:
-        return labelled_set(specimens(spark, table_dir), verdicts(spark, table_dir)).persist()
 
-    return remember(session_key(spark, table_dir, "labelled"), build)
+def labelled(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per judged specimen, traits filled. Not kept: each job then
+    reads only the columns it selects."""
+    return labelled_set(specimens(spark, table_dir), verdicts(spark, table_dir))
 
 
 def split_labelled(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The labelled table with its ``split`` column (train / val / test).
-
-    The split is computed once and kept (memory, spilling to disk): every
-    model job reads it several times. Lost cached blocks are rebuilt from the
-    lineage, which is deterministic.
-    """
-    return stratified_split(labelled(spark, table_dir)).persist()
+    """The labelled table with its ``split`` column (train / val / test)."""
+    return stratified_split(labelled(spark, table_dir))

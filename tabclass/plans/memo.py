@@ -1,9 +1,7 @@
 """Per-session reuse of derived inputs and fitted models.
 
-A session remembers what it has derived from an input folder (the persisted
-labelled table, its split, fitted models), so jobs run one after another in
-the same application do not recompute them. The input tables are assumed
-not to change while one application runs.
+A session remembers the models it has fitted and the rows encoded for them,
+so jobs run one after another in the same application do not refit them.
 """
 
 from __future__ import annotations
@@ -13,13 +11,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+from tabclass.plans.inputs import input_files
+
 _memo: dict[tuple, object] = {}
 _locks: dict[tuple, threading.Lock] = {}
 _guard = threading.Lock()
 
 
 def session_key(spark: SparkSession, table_dir: str, *rest: object) -> tuple:
-    return (spark.sparkContext.applicationId, table_dir, *rest)
+    """Changes when the input files do, so a grown table is fitted anew."""
+    return (spark.sparkContext.applicationId, table_dir, *input_files(spark, table_dir), *rest)
 
 
 def remember(key: tuple, build):

@@ -2,8 +2,7 @@
 
 Models are small driver-side objects (node lists, weight vectors), so a
 session remembers the ones it has fitted for a given input folder: the jobs
-that compare or explain the chosen models then do not refit them. The input
-tables are assumed not to change while one application runs.
+that compare or explain the chosen models then do not refit them.
 """
 
 from __future__ import annotations
@@ -16,44 +15,51 @@ from pyspark.sql import functions as F
 from tabclass.functions.impurity import CRITERIA, Impurity
 from tabclass.operators.encode import collect_vocabulary, indices_column, onehot_vocabulary
 from tabclass.operators.logistic import DescentRun, LinearModel, collapse, gradient_descent
-from tabclass.operators.tree import DecisionTree, fit_tree
+from tabclass.operators.tree import FittedTree, grow_tree
 from tabclass.plans.inputs import split_labelled
 from tabclass.plans.memo import in_parallel, remember, session_key
 from tabclass.schema import MEASUREMENTS, TRAITS
+from tabclass.session import run_folder
 
 # The logistic grid: learning rates (outer loop) by iteration counts.
 GRID_LRS = (0.01, 0.1, 0.5)
 GRID_ITS = (50, 100)
 
+
 def split_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The persisted labelled-and-split table of ``table_dir``."""
-    return remember(session_key(spark, table_dir, "split"), lambda: split_labelled(spark, table_dir))
+    """The labelled-and-split table of ``table_dir``."""
+    return split_labelled(spark, table_dir)
+
+
+def grow_on(spark: SparkSession, table_dir: str, folder: str, impurity: Impurity, measurements=()) -> FittedTree:
+    """The unpruned tree of the training rows, with every labelled row classified."""
+    return grow_tree(
+        split_rows(spark, table_dir),
+        folder,
+        TRAITS,
+        measurements,
+        impurity,
+        keep=["specimen_id", "split", "label"],
+        counted="split = 'train'",
+    )
 
 
 def fitted_tree(
-    spark: SparkSession,
-    table_dir: str,
-    criterion: str = "entropy",
-    with_measurements: bool = False,
-    impurity: Impurity | None = None,
-) -> DecisionTree:
-    """The unpruned tree fitted on the training rows."""
-    measurements = MEASUREMENTS if with_measurements else []
-
-    def build() -> DecisionTree:
-        train = split_rows(spark, table_dir).where(F.col("split") == "train")
-        fn = impurity if impurity is not None else CRITERIA[criterion]
-        return fit_tree(train, TRAITS, measurements, fn, criterion)
-
-    if impurity is not None:
-        return build()
+    spark: SparkSession, table_dir: str, criterion: str = "entropy", with_measurements: bool = False
+) -> FittedTree:
+    """The tree of ``grow_on`` for a named criterion, fitted once per session."""
+
+    def build() -> FittedTree:
+        folder = run_folder(spark, "tree", table_dir)
+        return grow_on(spark, table_dir, folder, CRITERIA[criterion], MEASUREMENTS if with_measurements else ())
+
     return remember(session_key(spark, table_dir, "tree", criterion, with_measurements), build)
 
 
 @dataclass
 class TreeChoice:
     criterion: str
-    tree: DecisionTree
+    tree: FittedTree
     scores: list[tuple[str, float, int, int]]  # criterion, val accuracy, leaves, max depth
 
 
@@ -61,24 +67,14 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
     """Entropy and Gini trees scored on validation; entropy wins ties."""
 
     def build() -> TreeChoice:
-        split_rows(spark, table_dir)
-        fits = in_parallel(*[lambda c=c: fitted_tree(spark, table_dir, c) for c in ("entropy", "gini")])
-        trees = dict(zip(("entropy", "gini"), fits))
-        val = split_rows(spark, table_dir).where(F.col("split") == "val")
-        # Both trees score the validation rows in one pass.
-        arrays = trees["entropy"].with_arrays(val, ["label"])
-        routed = arrays.select(
-            "label", *[F.expr(t.route_sql()).alias(f"_node_{c}") for c, t in trees.items()]
-        )
-        hits = [
-            F.avg((trees[c].prediction(f"_node_{c}") == F.col("label")).cast("double")).alias(c)
-            for c in trees
-        ]
-        row = routed.agg(*hits).first()
+        names = list(CRITERIA)
+        trees = dict(zip(names, in_parallel(*[lambda c=c: fitted_tree(spark, table_dir, c) for c in names])))
         scores = []
-        for c, t in trees.items():
-            leaves = [n for n in t.nodes if n.is_leaf]
-            scores.append((c, float(row[c] or 0.0), len(leaves), max(n.depth for n in leaves)))
+        for name, tree in trees.items():
+            hit = (F.col("prediction") == F.col("label")).cast("double")
+            accuracy = tree.predictions.where("split = 'val'").agg(F.avg(hit)).first()[0]
+            leaves, depth = tree.nodes.where("is_leaf").agg(F.count("*"), F.max("depth")).first()
+            scores.append((name, float(accuracy or 0.0), leaves, depth))
         best = max(scores, key=lambda s: (s[1], s[0] == "entropy"))
         return TreeChoice(best[0], trees[best[0]], scores)
 

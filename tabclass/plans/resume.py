@@ -2,9 +2,8 @@
 every completed unit of work and resume from the last one.
 
 Progress lives below the shared checkpoint folder, in a place fixed by the
-job and its inputs. Each record is a new folder (``level=00007-<run>``,
-numbered by completed units of growth, or ``step=00042-<run>``) written
-once and never replaced; Spark's ``_SUCCESS``
+job and its input files. Each record is a new folder (``tests=00007-<run>``
+for a tree's level or ``step=00042-<run>``) written once and never replaced; Spark's ``_SUCCESS``
 marker tells complete records from ones a crash interrupted. A restarted
 run loads the highest complete record and carries on from there, so no
 level or step is repeated or skipped.
@@ -20,49 +19,31 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.impurity import entropy
 from tabclass.operators.logistic import LinearModel, gradient_descent, weight_table
-from tabclass.operators.tree import DecisionTree, grow_tree, training_rows
-from tabclass.plans.models import encoded, split_rows
-from tabclass.schema import TRAITS
+from tabclass.operators.tree import NODE_COLUMNS
+from tabclass.plans.inputs import input_files
+from tabclass.plans.models import encoded, grow_on
 from tabclass.session import input_tag, is_complete, job_folder, list_folders
 from tabclass.sources.sinks import write_table
 
 
-def _latest(spark: SparkSession, state: str, prefix: str) -> tuple[int, str] | None:
-    """The highest complete record ``<prefix>=<n>-...`` below ``state``."""
+def _latest(spark: SparkSession, state: str, prefix: str, limit: int) -> tuple[int, str] | None:
+    """The highest complete record ``<prefix>=<n>-...`` below ``state`` with ``n`` up to ``limit``."""
     best: tuple[int, str] | None = None
     for name in list_folders(spark, state):
         if not name.startswith(prefix + "="):
             continue
         number = int(name[len(prefix) + 1 :].split("-", 1)[0])
         folder = posixpath.join(state, name)
-        if (best is None or number > best[0]) and is_complete(spark, folder):
+        if number <= limit and (best is None or number > best[0]) and is_complete(spark, folder):
             best = (number, folder)
     return best
 
 
 def resume_tree_growth(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The entropy tree of ``tree_fit``, grown level by level with the node
-    table recorded after every completed level."""
-    state = job_folder(spark, "resume", "tree", input_tag(table_dir))
-    run = uuid.uuid4().hex[:8]
-    latest = _latest(spark, state, "level")
-    tree = None
-    if latest is not None:
-        rows = [r.asDict() for r in spark.read.parquet(latest[1]).collect()]
-        tree = DecisionTree.from_rows(rows, TRAITS, criterion="entropy")
-
-    done = [0 if latest is None else latest[0]]
-
-    def record(t: DecisionTree, depth: int) -> None:
-        # Records are numbered by completed units of growth, across runs.
-        done[0] += 1
-        write_table(t.node_table(spark, with_state=True), posixpath.join(state, f"level={done[0]:05d}-{run}"))
-
-    train = split_rows(spark, table_dir).where(F.col("split") == "train")
-    if tree is None or tree.open_nodes():
-        rows_df = training_rows(train, TRAITS).checkpoint()
-        tree = grow_tree(rows_df, TRAITS, impurity=entropy, tree=tree, on_level=record)
-    return tree.node_table(spark)
+    """The entropy tree of ``tree_fit``, grown in a folder fixed by the input
+    files: each level's nodes are recorded there and never grown again."""
+    folder = job_folder(spark, "resume", "tree", input_tag(*input_files(spark, table_dir)))
+    return grow_on(spark, table_dir, folder, entropy).nodes.select(*NODE_COLUMNS)
 
 
 def resume_gradient_training(
@@ -72,9 +53,9 @@ def resume_gradient_training(
     recorded after every completed step."""
     steps = max_its + 1
     enc = encoded(spark, table_dir)
-    state = job_folder(spark, "resume", "logit", input_tag(table_dir), f"lr={lr!r}")
+    state = job_folder(spark, "resume", "logit", input_tag(*input_files(spark, table_dir)), f"lr={lr!r}")
     run = uuid.uuid4().hex[:8]
-    latest = _latest(spark, state, "step")
+    latest = _latest(spark, state, "step", steps)
     start = None
     if latest is not None:
         saved = {r["idx"]: r["weight"] for r in spark.read.parquet(latest[1]).collect()}

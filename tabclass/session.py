@@ -123,3 +123,9 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of the file ``path`` or of the files in it."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(f"{st.getPath()} {st.getLen()} {st.getModificationTime()}" for st in fs.listStatus(hpath))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from tabclass.plans import published, rules
+from tabclass.functions.impurity import entropy
 from tabclass.operators import tree
-from tabclass.schema import TRAITS
+from tabclass.plans import profiling, published, rules, splitting
 
 
 def _plan(df) -> str:
@@ -30,11 +30,14 @@ def test_scoring_plans_route_without_joins(spark, small_dir):
         assert "Join" not in plan
 
 
-def test_tree_level_plan_has_no_python(spark, small_dir):
-    from tabclass.plans.inputs import labelled
+def test_tree_level_has_no_python(spark):
+    schema = "_traits array<string>, _meas array<double>, _label int, _counted boolean, _node string, _n long, _n_pos long, _open int"
+    rows = spark.createDataFrame([], schema)
+    tests = tree._best_tests(rows, tree._Features.of(["odor"], ["size"], entropy, [[1.0]]))
+    assert _no_python(_plan(tests)) and _no_python(_plan(tree._move(rows, tests, 1)))
 
-    rows = tree.training_rows(labelled(spark, small_dir), TRAITS).checkpoint()
-    t = tree.grow_tree(rows, TRAITS, max_depth=1)
-    t.nodes[1].open = True
-    plan = _plan(tree._route_open(rows, t, [2]))
-    assert _no_python(plan)
+
+def test_label_only_jobs_scan_no_trait(spark, small_dir):
+    for job in (profiling.class_distribution, splitting.stratified_split):
+        scans = [line for line in _plan(job(spark, small_dir)).splitlines() if "ReadSchema" in line]
+        assert scans and all("odor" not in line and "cap_diameter" not in line for line in scans)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import os
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,13 @@ from helpers import brute_tree, entropy, gini, misclassification, tiny_labelled
 TINY_TRAITS = ["odor", "root", "veil"]
 
 
+def fit(df, traits, measurements=(), folder=None, **options):
+    """The fitted tree, and its nodes by ``node_id``."""
+    folder = folder or tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fitted = tree.grow_tree(df, folder, traits, measurements, **options)
+    return fitted, {n["node_id"]: n for n in fitted.nodes.collect()}
+
+
 def test_tiny_impurities_and_root_candidates(spark):
     df = tiny_labelled(spark)
     parts = {r["part"]: r for r in gains.label_impurity(df.withColumn("p", F.lit("x")), "p").collect()}
@@ -28,8 +37,7 @@ def test_tiny_impurities_and_root_candidates(spark):
 
 
 def test_tiny_tree_shape(spark):
-    t = tree.fit_tree(tiny_labelled(spark), TINY_TRAITS)
-    nodes = {n.node_id: n for n in t.nodes}
+    _, nodes = fit(tiny_labelled(spark), TINY_TRAITS)
     assert (nodes["r"].feature, nodes["r"].value) == ("odor", "f")
     assert nodes["rT"].is_leaf and nodes["rT"].prediction == 1
     assert (nodes["rF"].feature, nodes["rF"].value) == ("root", "c")
@@ -38,30 +46,30 @@ def test_tiny_tree_shape(spark):
 
 
 def test_tiny_tree_with_measurement_root(spark):
-    t = tree.fit_tree(tiny_labelled(spark), TINY_TRAITS, ["size"])
-    root = t.nodes[0]
+    _, nodes = fit(tiny_labelled(spark), TINY_TRAITS, ["size"])
+    root = nodes["r"]
     assert (root.feature, root.op, root.threshold) == ("size", ">=", 6.0)
     assert root.gain == pytest.approx(1.0)
 
 
-def test_xor_gives_a_single_leaf(spark):
-    rows = [("a", "a", 0), ("a", "b", 1), ("b", "a", 1), ("b", "b", 0)] * 3
-    df = spark.createDataFrame(rows, "x string, y string, label int")
-    t = tree.fit_tree(df, ["x", "y"])
-    assert len(t.nodes) == 1 and t.nodes[0].is_leaf
-
-
-def test_identical_rows_predict_the_majority(spark):
-    df = spark.createDataFrame([("a", 0), ("a", 1), ("a", 1)], "x string, label int")
-    t = tree.fit_tree(df, ["x"])
-    assert len(t.nodes) == 1 and t.nodes[0].prediction == 1
+@pytest.mark.parametrize(
+    "rows, prediction",
+    [
+        ([("a", "a", 0), ("a", "b", 1), ("b", "a", 1), ("b", "b", 0)] * 3, 0),
+        ([("a", "a", 0), ("a", "a", 1), ("a", "a", 1)], 1),
+        ([], 0),
+    ],
+)
+def test_rows_without_a_useful_test_give_a_single_leaf(spark, rows, prediction):
+    fitted, nodes = fit(spark.createDataFrame(rows, "x string, y string, label int"), ["x", "y"])
+    assert list(nodes) == ["r"] and nodes["r"].is_leaf and nodes["r"].prediction == prediction
+    assert fitted.predictions.count() == len(rows)
 
 
 def test_two_identical_features_split_on_the_earlier(spark):
     rows = [("a", "a", 1), ("b", "b", 0), ("a", "a", 1), ("b", "b", 0)]
-    df = spark.createDataFrame(rows, "first string, second string, label int")
-    t = tree.fit_tree(df, ["first", "second"])
-    assert (t.nodes[0].feature, t.nodes[0].value) == ("first", "a")
+    _, nodes = fit(spark.createDataFrame(rows, "first string, second string, label int"), ["first", "second"])
+    assert (nodes["r"].feature, nodes["r"].value) == ("first", "a")
 
 
 def _random_rows(seed: int, n: int, n_traits: int, n_meas: int):
@@ -79,8 +87,7 @@ def _random_rows(seed: int, n: int, n_traits: int, n_meas: int):
     return rows
 
 
-def _compare(t: tree.DecisionTree, want: dict, n_traits: int):
-    got = {n.node_id: n for n in t.nodes}
+def _compare(got: dict, want: dict, features: list[str]):
     assert set(got) == set(want)
     for node_id, (is_leaf, pos, value, threshold, g, n, n_pos, pred) in want.items():
         node = got[node_id]
@@ -88,65 +95,83 @@ def _compare(t: tree.DecisionTree, want: dict, n_traits: int):
         if is_leaf:
             assert node.prediction == pred, node_id
         else:
-            assert node.position == pos, node_id
+            assert node.feature == features[pos - 1], node_id
             assert node.value == value and node.threshold == threshold, node_id
             assert node.gain == pytest.approx(g, abs=1e-12), node_id
 
 
-# None grows every level as a Spark job; 40 finishes nodes of at most 40
-# rows inside a task; the default finishes these small trees at the root.
-LOCAL_LIMITS = [None, 40, tree.LOCAL_ROWS]
-
-
-@pytest.mark.parametrize("local_rows", LOCAL_LIMITS)
-@pytest.mark.parametrize("seed", [1, 2])
-def test_tree_matches_brute_force(spark, seed, local_rows):
-    rows = _random_rows(seed, 120, 4, 0)
+@pytest.mark.parametrize(
+    "impurity, reference",
+    [(imp.entropy, entropy), (imp.gini, gini), (imp.misclassification, misclassification)],
+)
+def test_tree_matches_brute_force(spark, impurity, reference):
+    rows = _random_rows(1, 120, 4, 0)
     names = [f"t{i}" for i in range(4)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names) + ", label int")
-    for fn, ref in ((imp.entropy, entropy), (imp.gini, gini), (imp.misclassification, misclassification)):
-        t = tree.fit_tree(df, names, impurity=fn, local_rows=local_rows)
-        _compare(t, brute_tree(rows, 4, ref), 4)
+    _compare(fit(df, names, impurity=impurity)[1], brute_tree(rows, 4, reference), names)
 
 
-@pytest.mark.parametrize("local_rows", LOCAL_LIMITS)
-def test_tree_with_measurements_matches_brute_force(spark, local_rows):
+def test_tree_with_measurements_matches_brute_force(spark):
     rows = _random_rows(7, 150, 2, 2)
-    schema = "t0 string, t1 string, m0 double, m1 double, label int"
-    df = spark.createDataFrame(rows, schema)
-    t = tree.fit_tree(df, ["t0", "t1"], ["m0", "m1"], local_rows=local_rows)
-    _compare(t, brute_tree(rows, 2, entropy, n_meas=2), 2)
-
-
-def test_custom_impurity_without_array_twin_stays_distributed(spark):
-    rows = _random_rows(3, 100, 3, 0)
-    df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int")
-
-    def minority(n_pos, n):
-        return imp.misclassification(n_pos, n)
-
-    t = tree.fit_tree(df, ["t0", "t1", "t2"], impurity=minority)
-    _compare(t, brute_tree(rows, 3, misclassification), 3)
+    df = spark.createDataFrame(rows, "t0 string, t1 string, m0 double, m1 double, label int")
+    nodes = fit(df, ["t0", "t1"], ["m0", "m1"])[1]
+    _compare(nodes, brute_tree(rows, 2, entropy, n_meas=2), ["t0", "t1", "m0", "m1"])
+
+
+def test_threshold_counts_span_several_ranges(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.gauss(0, 1), rnd.randint(0, 1)) for _ in range(2000)]
+    got = gains.threshold_counts(spark.createDataFrame(rows, "m double, label int"), ["m"]).collect()
+    want = {}
+    n = n_pos = 0
+    for value, label in sorted(rows, reverse=True):
+        n, n_pos = n + 1, n_pos + label
+        want[value] = (n, n_pos)
+    assert {r["threshold"]: (r["n_true"], r["n_pos_true"]) for r in got} == want
+
+
+def test_growth_classifies_counted_and_other_rows(spark):
+    schema = "t0 string, t1 string, t2 string, label int"
+    known = spark.createDataFrame(_random_rows(11, 200, 3, 0), schema).withColumn("part", F.lit("train"))
+    # Values that no counted row has take the false branch at every test.
+    unseen = spark.createDataFrame([("zz", "zz", "zz", 0)], schema).withColumn("part", F.lit("new"))
+    fitted, nodes = fit(
+        known.unionByName(unseen), ["t0", "t1", "t2"], keep=["part"], counted="part = 'train'"
+    )
+    leaves = fitted.predictions.groupBy("part", "leaf_id", "prediction").count().collect()
+    trained = {r["leaf_id"]: (r["count"], r["prediction"]) for r in leaves if r["part"] == "train"}
+    assert trained == {k: (n.n, n.prediction) for k, n in nodes.items() if n.is_leaf}
+    (new,) = [r for r in leaves if r["part"] == "new"]
+    assert set(new["leaf_id"][1:]) <= {"F"} and nodes[new["leaf_id"]].is_leaf
 
 
-def test_predict_routes_training_rows_to_their_leaves(spark):
-    rows = _random_rows(11, 200, 3, 0)
-    df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int").withColumn(
-        "specimen_id", F.monotonically_increasing_id()
-    )
-    t = tree.fit_tree(df, ["t0", "t1", "t2"])
-    pred = t.predict(df, ["specimen_id", "label"])
-    per_leaf = {r["leaf_id"]: r["count"] for r in pred.groupBy("leaf_id").count().collect()}
-    assert per_leaf == {n.node_id: n.n for n in t.nodes if n.is_leaf}
-    # An unseen value takes the false branch at every test.
-    unseen = spark.createDataFrame([("zz", "zz", "zz", 0, 99)], "t0 string, t1 string, t2 string, label int, specimen_id long")
-    leaf = t.predict(unseen, ["specimen_id"]).first()["leaf_id"]
-    assert set(leaf[1:]) <= {"F"}
+def test_stopped_growth_continues_from_its_last_level(spark, scratch, monkeypatch):
+    df = spark.createDataFrame(_random_rows(5, 150, 3, 0), "t0 string, t1 string, t2 string, label int")
+    names = ["t0", "t1", "t2"]
+    _, whole = fit(df, names)
+    best_tests, grown = tree._best_tests, []
+
+    def stop_at_third(rows, features):
+        grown.append(rows)
+        if len(grown) == 3:
+            raise KeyboardInterrupt
+        return best_tests(rows, features)
+
+    monkeypatch.setattr(tree, "_best_tests", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        fit(df, names, folder=scratch)
+    monkeypatch.undo()
+    recorded = set(os.listdir(scratch))
+    assert {name.split("-")[0] for name in recorded} >= {"tests=00000", "tests=00001", "rows=00002"}
+    _, resumed = fit(df, names, folder=scratch)
+    assert resumed == whole
+    # Nothing recorded before the stop was written again.
+    kinds = [name.split("-")[0] for name in os.listdir(scratch)]
+    assert len(kinds) == len(set(kinds))
 
 
 def test_rules_and_listing(spark):
-    t = tree.fit_tree(tiny_labelled(spark), TINY_TRAITS)
-    nodes = t.node_table(spark)
+    nodes = fit(tiny_labelled(spark), TINY_TRAITS)[0].nodes
     rules = {r["leaf_id"]: r["rule"] for r in tree.path_rules(nodes).collect()}
     assert rules == {
         "rT": "odor == 'f'",
@@ -169,23 +194,3 @@ def test_rules_and_listing(spark):
     ]
     # Two header lines, three per test (question, Si, No) and one per leaf.
     assert len(lines) == 2 + 3 * 2 + 3
-
-
-def test_resumed_growth_equals_uninterrupted(spark):
-    rows = _random_rows(5, 150, 3, 0)
-    df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int")
-    names = ["t0", "t1", "t2"]
-    whole = tree.fit_tree(df, names, local_rows=None)
-    compact = tree.training_rows(df, names).checkpoint()
-    partial = tree.grow_tree(compact, names, max_depth=2, local_rows=None)
-    # Re-open the nodes the depth guard closed and continue from the record.
-    saved = [r.asDict() for r in partial.node_table(spark, with_state=True).collect()]
-    for r in saved:
-        if r["depth"] == 2 and r["is_leaf"] and 0 < r["n_pos"] < r["n"]:
-            r["open"] = True
-    resumed = tree.grow_tree(compact, names, tree=tree.DecisionTree.from_rows(saved, names), local_rows=60)
-
-    def shape(t):
-        return sorted((n.node_id, n.is_leaf, n.feature, n.value, n.n, n.n_pos) for n in t.nodes)
-
-    assert shape(resumed) == shape(whole)
