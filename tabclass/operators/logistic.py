@@ -194,25 +194,27 @@ def gradient_descent(
     return runs
 
 
+def with_features(rows: DataFrame, width: int) -> DataFrame:
+    """Add ``features``: the row's indices as a sparse 0/1 vector."""
+    from pyspark.ml.feature import CountVectorizerModel
+
+    columns = [str(i) for i in range(max(width, 1))]
+    to_vector = CountVectorizerModel.from_vocabulary(columns, inputCol="_names", outputCol="features")
+    return to_vector.transform(rows.withColumn("_names", F.expr("CAST(indices AS array<string>)"))).drop("_names")
+
+
 def fit_lbfgs(
     encoded: DataFrame, width: int, max_iter: int = 50
 ) -> LinearModel:
     """MLlib L-BFGS fit with no regularisation and no standardisation.
 
-    The rows are collapsed first (``weightCol``), then turned into dense
-    0/1 vectors of the vocabulary's width.
+    The rows are collapsed first (``weightCol``), then turned into sparse
+    0/1 vectors.
     """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
 
     train = collapse(encoded.where(F.col("split") == "train"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda j: F.when(F.array_contains(F.col("indices"), j), F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
-    data = train.select(
-        array_to_vector(dense).alias("features"), F.col("label").cast("double").alias("label"), "_w"
-    )
+    data = with_features(train, width).select("features", F.col("label").cast("double").alias("label"), "_w")
     lr = LogisticRegression(
         maxIter=max_iter,
         regParam=0.0,
