@@ -44,6 +44,22 @@ def misclassification(n_pos: Column, n: Column) -> Column:
     )
 
 
+def entropy_over(n: Column) -> Column:
+    """Aggregate: base-2 entropy of any number of classes, from one row count
+    ``n`` per class."""
+    total = F.sum(n).cast("double")
+    # A single class leaves rounding noise in this form, so it is named apart.
+    spread = F.log2(total) - F.sum(n * F.log2(n)) / total
+    return F.when(F.count(n) > 1, spread).otherwise(F.lit(0.0))
+
+
+def gini_over(n: Column) -> Column:
+    """Aggregate: Gini impurity of any number of classes, from one row count
+    ``n`` per class."""
+    total = F.sum(n).cast("double")
+    return 1 - F.sum(n.cast("double") * n) / (total * total)
+
+
 CRITERIA: dict[str, Impurity] = {"entropy": entropy, "gini": gini}
 
 

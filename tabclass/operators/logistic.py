@@ -235,6 +235,14 @@ def weight_table(spark, model: LinearModel, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "idx int, name string, weight double")
 
 
+def load_weights(saved: DataFrame) -> tuple[list[tuple[int, str, str, str]], LinearModel]:
+    """Vocabulary and model of a saved weight table with ``feature`` and ``value``."""
+    rows = saved.orderBy("idx").collect()
+    bias, columns = rows[0]["weight"], rows[1:]
+    vocab = [(r["idx"], r["feature"], r["value"], r["name"]) for r in columns]
+    return vocab, LinearModel([r["weight"] for r in columns], bias)
+
+
 def predict_proba(encoded: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus the linear score ``z`` and ``probability``."""
     z = model.score(F.col("indices"))

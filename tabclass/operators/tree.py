@@ -235,6 +235,41 @@ def grow_tree(
     return FittedTree(nodes, predictions)
 
 
+def classify(
+    nodes: DataFrame,
+    rows: DataFrame,
+    folder: str,
+    traits: Sequence[str],
+    keep: Sequence[str],
+    levels_at_once: int = 8,
+) -> DataFrame:
+    """``keep`` columns, ``leaf_id`` and ``prediction`` of rows under a saved
+    tree of trait tests, whatever its size.
+
+    Every level is a join with that level's tests. After ``levels_at_once``
+    levels the rows are written to ``folder``, so plans stay short and a lost
+    executor repeats few levels.
+    """
+    records = Records(rows.sparkSession, folder)
+    names = F.array(*[F.lit(t) for t in traits])
+    tests = nodes.where("NOT is_leaf").select(
+        F.col("node_id").alias("_tested"), "depth", F.array_position(names, F.col("feature")).alias("_at"), "value"
+    )
+    moving = rows.select(*keep, trait_array(traits).alias("_traits"), F.lit("r").alias("_node"))
+    deepest = nodes.agg(F.max("depth")).first()[0]
+    passes = "coalesce(get(_traits, int(_at) - 1) = value, false)"
+    step = f"CASE WHEN _tested IS NULL THEN _node WHEN {passes} THEN _node || 'T' ELSE _node || 'F' END AS _node"
+    for first in range(0, deepest, levels_at_once):
+        for depth in range(first, min(first + levels_at_once, deepest)):
+            level = tests.where(F.col("depth") == depth).drop("depth")
+            moving = moving.join(level, F.expr("_node = _tested"), "left").selectExpr(
+                *[quote(c) for c in keep], "_traits", step
+            )
+        moving = records.table(f"routed={first:05d}", lambda: moving)
+    leaves = nodes.where("is_leaf").select(F.col("node_id").alias("_node"), "prediction")
+    return moving.join(leaves, "_node").select(*keep, F.col("_node").alias("leaf_id"), "prediction")
+
+
 # -- rules and listings ------------------------------------------------------
 
 

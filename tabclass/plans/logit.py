@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators import logistic
+from tabclass.operators.metrics import calibration
 from tabclass.operators.weights import rank_fitted_weights
 from tabclass.plans.models import GRID_ITS, chosen_logit, encoded, logit_grid, logit_model
 from tabclass.plans.splitting import SPLIT_SQL, _VOCABULARY_SQL
@@ -88,6 +89,13 @@ def logit_training_trace(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "lr double, step int, train_log_loss double, val_accuracy double")
 
 
+def probability_calibration(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether the chosen logistic model's probabilities can serve as risks:
+    predicted and observed poisonous shares of the test rows per tenth."""
+    model = chosen_logit(spark, table_dir).model
+    test = encoded(spark, table_dir).rows.where("split = 'test'")
+    return calibration(logistic.predict_proba(test, model, ["label"]))
+
 
 def fitted_weight_ranking(spark: SparkSession, table_dir: str) -> DataFrame:
     """The chosen logistic model's own weights, ranked, to explain what it learned.

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.operators import prepare, profile
+from tabclass.operators import dependence, prepare, profile
 from tabclass.plans.inputs import labelled, specimens, verdicts
 from tabclass.plans.sql import (
     DISTINCT_SPECIMENS_SQL,
@@ -307,3 +307,25 @@ r AS (SELECT feature, value, CAST(position AS INTEGER) AS position, n_on_time, n
       FROM c)
 SELECT *, late_share - on_time_share AS share_gap FROM r
 """
+
+
+def trait_dependence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much each trait tells about every other, to spot redundant traits
+    before fitting."""
+    return dependence.trait_dependence(_filled_distinct(spark, table_dir), TRAITS)
+
+
+TRAIT_DEPENDENCE_SQL = f"""
+WITH s AS ({FILLED_SPECIMENS_SQL}), l AS ({long_traits_sql('s', 'specimen_id')}),
+c AS (SELECT t.feature AS target, g.feature AS given, t.value AS tv, g.value AS gv, count(*) AS n
+      FROM l t JOIN l g USING (specimen_id) GROUP BY ALL),
+size AS (SELECT count(*) AS total FROM s),
+own AS (SELECT target, count(*) AS n_values, -sum(n / total * log2(n / total)) AS entropy,
+               sum(n / total * (1 - n / total)) AS gini
+        FROM c, size WHERE target = given GROUP BY target),
+w AS (SELECT *, sum(n) OVER (PARTITION BY target, given, gv) AS n_given FROM c WHERE target <> given),
+rest AS (SELECT target, given, -sum(n / total * log2(n / n_given)) AS e, sum(n / total * (1 - n / n_given)) AS g
+         FROM w, size GROUP BY target, given)
+SELECT target, given, n_values, entropy, gini, round(entropy - e, 12) AS entropy_gain, round(gini - g, 12) AS gini_gain
+FROM rest JOIN own USING (target)
+"""
