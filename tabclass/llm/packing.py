@@ -122,7 +122,8 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
     """Local search over the underfull bins, from the emptiest on.
 
     What a bin gives to a fuller one makes the squared fills grow; a bin that can
-    give everything disappears. It ends when a bin can give nothing more.
+    give everything disappears. All are tried, again after any has disappeared,
+    until none does or no packing could have fewer.
     """
     least = math.ceil(lengths.sum() / limit)
     full = [own for own in bins if lengths[own].sum() == limit]
@@ -134,38 +135,39 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
     lengths = lengths[pieces]
     fill = np.bincount(where, lengths).astype("i8")
     alive, least = len(bins), least - len(full)
-    for source in np.argsort(fill, kind="stable").tolist():
-        if alive <= least:
-            break
-        while fill[source]:
-            room = np.where(np.arange(len(bins)) == source, -1, limit - fill)
-            room[fill < fill[source]] = -1
-            own = np.flatnonzero(where == source)
-            own = own[np.argsort(-lengths[own], kind="stable")]
-            # Each step: pieces that leave, the bin that takes them, and what it gives back.
-            best = (0, None, None, None)
-            for leaving in [own[i : i + n] for n in (1, 2) for i in range(len(own) - n + 1)]:
-                total = lengths[leaving].sum()
-                fits = np.where(room >= total, room, limit + 1)
-                target = int(fits.argmin())
-                if fits[target] <= limit and total > best[0]:
-                    best = (total, leaving, target, None)
-                gain = total - lengths
-                gain[(gain > room[where]) | (room[where] < 0)] = 0
-                k = int(gain.argmax())
-                if gain[k] > best[0]:
-                    best = (gain[k], leaving, where[k], k)
-            gain, leaving, target, back = best
-            if not gain:
+    before = alive + 1
+    while least < alive < before:
+        before, order = alive, np.argsort(fill, kind="stable")
+        for source in order[fill[order] > 0].tolist():
+            if alive <= least:
                 break
-            where[leaving] = target
-            if back is not None:
-                where[back] = source
-            fill[target] += gain
-            fill[source] -= gain
-        if fill[source]:
-            break
-        alive -= 1
+            while fill[source]:
+                room = np.where(np.arange(len(bins)) == source, -1, limit - fill)
+                room[fill < fill[source]] = -1
+                own = np.flatnonzero(where == source)
+                own = own[np.argsort(-lengths[own], kind="stable")]
+                # Each step: pieces that leave, the bin that takes them, and what it gives back.
+                best = (0, None, None, None)
+                for leaving in [own[i : i + n] for n in (1, 2) for i in range(len(own) - n + 1)]:
+                    total = lengths[leaving].sum()
+                    fits = np.where(room >= total, room, limit + 1)
+                    target = int(fits.argmin())
+                    if fits[target] <= limit and total > best[0]:
+                        best = (total, leaving, target, None)
+                    gain = total - lengths
+                    gain[(gain > room[where]) | (room[where] < 0)] = 0
+                    k = int(gain.argmax())
+                    if gain[k] > best[0]:
+                        best = (gain[k], leaving, where[k], k)
+                gain, leaving, target, back = best
+                if not gain:
+                    break
+                where[leaving] = target
+                if back is not None:
+                    where[back] = source
+                fill[target] += gain
+                fill[source] -= gain
+            alive -= not fill[source]
     packed: list[list[int]] = [[] for _ in bins]
     for k, b in zip(pieces.tolist(), where.tolist(), strict=True):
         packed[b].append(k)

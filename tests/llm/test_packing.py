@@ -45,6 +45,14 @@ def test_local_search_empties_bins():
     assert len(best_fit(lengths, 100)) <= 1.05 * lengths.sum() / 100 + 1
 
 
+def test_local_search_goes_on_after_a_bin_that_stays():
+    lengths = np.random.default_rng(0).integers(500, 901, 1000)
+    first = best_fit(lengths, 2048)
+    better = empty_bins(first, lengths, 2048)
+    assert len(better) <= 0.97 * len(first) and max(lengths[b].sum() for b in better) <= 2048
+    assert sorted(k for b in better for k in b) == list(range(1000))
+
+
 def test_sequences_are_gapless_and_hold_everything(spark, documents, odd_documents, path):
     docs = documents.select("doc_id", "text").union(odd_documents.selectExpr("doc_id + 1000000", "text"))
     rows = pack_documents(docs, path, limit=512, group_pieces=100).collect()
