@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +75,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     text counts as empty and yields the end token alone.
     """
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+
+    # Arrow keeps ids whole beside nulls, where pandas would make them floats.
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
 
         def encode(text: str | None) -> bytes:
@@ -83,16 +87,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
             return np.append(ids, END_OF_DOCUMENT).astype("<u4").tobytes()
 
         for rows in batches:
-            yield pd.DataFrame(
-                [
-                    (doc_id, *piece)
-                    for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True)
-                    for piece in cut(encode(text), limit)
-                ],
-                columns=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            found = [
+                (doc_id.as_py(), *piece)
+                for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True)
+                for piece in cut(encode(text.as_py()), limit)
+            ]
+            columns = zip(*found, strict=True) if found else [[] for _ in names]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 
 
 def best_fit(lengths: np.ndarray, limit: int) -> list[list[int]]:
@@ -183,21 +186,23 @@ def pack_documents(
     of the document's ids, a checksum of them, and their place. Pieces are dealt by
     a hash to groups of about ``group_pieces``, each packed by one task; a group
     leaves at most about one sequence partly empty. Repeated rows are packed each
-    for itself; an empty table gives an empty result.
+    for itself, also without ``doc_id``; an empty table gives an empty result.
     """
     pieces = stored(token_pieces(docs, tokenizer_path, limit), "token-pieces")
     n_groups = max(1, math.ceil(pieces.count() / group_pieces))
     # The span and checksum make equal ids of odd tables fall apart.
     group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(n_groups))
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "start"], ignore_index=True)
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "piece", "start")])
         lengths = rows["length"].to_numpy()
         bins = empty_bins(best_fit(lengths, limit), lengths, limit)
         number, offset = np.empty(len(rows), "i8"), np.empty(len(rows), "i8")
         for k, own in enumerate(bins):
             number[own] = k
             offset[own] = np.cumsum(lengths[own]) - lengths[own]
-        return rows.drop(columns="pack_group").assign(sequence_id=(int(key[0]) << 32) + number, offset=offset)
+        number += key[0].as_py() << 32
+        rows = rows.drop_columns("pack_group")
+        return rows.append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
 
-    return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInPandas(pack, PLACES)
+    return pieces.withColumn("pack_group", group).groupBy("pack_group").applyInArrow(pack, PLACES)

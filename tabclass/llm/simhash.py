@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import connected
-from tabclass.llm.storage import stored
+from tabclass.llm.storage import numbered, stored
 
 BITS = 64
 SEED = 42
@@ -118,6 +118,19 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def rooted_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``fp, least_id, root`` for every distinct fingerprint of ``prints`` (``doc_id, fp``).
+
+    Fingerprints that links connect have the same ``root``, one of them.
+    """
+    least = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    links = connected(close_fingerprints(least.select("fp"), max_distance))
+    rooted = least.join(links, least["fp"] == links["node"], "left").select(
+        "fp", "least_id", F.coalesce("root", "fp").alias("root")
+    )
+    return stored(rooted, "rooted-fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, *, words: int = 4, max_distance: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -128,12 +141,7 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 4, max_distance: int
     one shingle. Rows without ``doc_id`` get no component unless others reach them.
     """
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fp")), "fingerprints")
-    least = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    links = connected(close_fingerprints(least.select("fp"), max_distance))
-    rooted = least.join(links, least["fp"] == links["node"], "left").select(
-        "fp", "least_id", F.coalesce("root", "fp").alias("root")
-    )
-    rooted = stored(rooted, "rooted-fingerprints")
+    rooted = rooted_fingerprints(prints, max_distance)
     roots = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     # Stored, so that the join below can split a fingerprint that very many rows share.
     component = stored(rooted.join(roots, "root").select("fp", "component_id"), "components")
@@ -142,8 +150,16 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = 4, max_distance: int
     )
 
 
-def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one row of every group of near duplicates: the smallest ``doc_id``."""
-    groups = near_duplicate_groups(docs, **options)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+def one_of_each_group(docs: DataFrame, *, words: int = 4, max_distance: int = 4) -> DataFrame:
+    """``docs`` with one row of every group of near duplicates: the smallest ``doc_id``.
+
+    Of rows that share this ``doc_id`` one stays. A row without ``doc_id`` stays when
+    its group has no row with one.
+    """
+    rows = numbered(docs, "fingerprinted-rows", fingerprints(F.col("text"), words).alias("fp"))
+    prints = rows.select(F.col("whole.doc_id").alias("doc_id"), "fp", "row")
+    order = F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row")
+    first = prints.groupBy("fp").agg(F.min(order).alias("first"))
+    rooted = rooted_fingerprints(prints, max_distance)
+    kept = rooted.join(first, "fp").groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("whole.*")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabclass.session import job_folder
 
@@ -24,3 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def numbered(df: DataFrame, name: str, *more: Column) -> DataFrame:
+    """``row, whole`` and ``more`` for every row of ``df``, stored.
+
+    ``row`` is a number that no other row has, also among copies and rows without
+    an id, and ``whole`` holds the row's columns.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole"), *more), name)

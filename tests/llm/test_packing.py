@@ -72,3 +72,9 @@ def test_sequences_are_gapless_and_hold_everything(spark, documents, odd_documen
             at += length
         assert at <= 512
     assert pack_documents(docs.limit(0), path).collect() == []
+
+
+def test_ids_stay_whole_beside_rows_without_id(spark, path):
+    ids = [2**53 + 1, None, 2**62 + 1, None]
+    docs = spark.createDataFrame([(i, "some text") for i in ids], "doc_id long, text string").coalesce(1)
+    assert sorted((r["doc_id"] for r in pack_documents(docs, path).collect()), key=str) == sorted(ids, key=str)

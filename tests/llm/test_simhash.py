@@ -45,3 +45,11 @@ def test_odd_rows(spark, odd_documents):
     assert groups == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7}
     assert {r["doc_id"] for r in one_of_each_group(odd_documents).collect()} == {0, 3, 4, 5, 7}
     assert near_duplicate_groups(odd_documents.limit(0)).collect() == []
+
+
+def test_one_row_stays_of_copies_and_of_rows_without_id(spark):
+    rows = [(1, "a b c d e")] * 3 + [(None, "a b c d e"), (None, "only here, without an id")]
+    rows += [(None, "twice without an id")] * 2 + [(2, "one id"), (2, "and two texts")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows) - {(None, "a b c d e")}, key=str)
