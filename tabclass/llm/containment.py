@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.storage import fresh_folder
+from tabclass.llm.storage import fresh_folder, numbered
 
 #: ASCII characters that are no letters or digits separate words.
 SEPARATORS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -129,6 +129,11 @@ def contained_items(
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that hold an item; other rows stay as they are."""
-    held = contained_items(docs, items, **options).select(F.col("doc_id").alias("held_id")).distinct()
-    return docs.join(held, docs["doc_id"] == held["held_id"], "left_anti")
+    """``docs`` without the rows that hold an item; other rows stay as they are.
+
+    Each row is judged by its own text, whether or not its ``doc_id`` is null or repeated.
+    """
+    rows = numbered(docs, "searched-rows")
+    found = contained_items(rows.select(F.col("row").alias("doc_id"), "whole.text"), items, **options)
+    held = found.select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(held, "row", "left_anti").select("whole.*")

@@ -32,3 +32,11 @@ def test_odd_rows(spark, odd_documents):
     assert sorted((r["doc_id"], r["item_id"]) for r in contained_items(odd_documents, items).collect()) == [(5, 1), (6, 1)]
     assert without_contaminated(odd_documents, items.limit(0)).count() == 8
     assert without_contaminated(odd_documents, items).columns == odd_documents.columns
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    items = spark.createDataFrame([(1, "what is the largest lake")], "item_id long, text string")
+    clean = [(None, "nothing of it"), (1, "nothing here either")]
+    held = [(None, "so what is the largest lake then"), (1, "What is the largest lake?")]
+    docs = spark.createDataFrame(clean + held, "doc_id long, text string")
+    assert sorted(map(tuple, without_contaminated(docs, items).collect()), key=str) == sorted(clean, key=str)
