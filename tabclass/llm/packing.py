@@ -138,6 +138,9 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
     lengths = lengths[pieces]
     fill = np.bincount(where, lengths).astype("i8")
     alive, least = len(bins), least - len(full)
+    # What a bin can give back: each of its pieces or, in the places after them, nothing.
+    where = np.append(where, np.arange(len(bins)))
+    given = np.append(lengths, np.zeros(len(bins), "i8"))
     before = alive + 1
     while least < alive < before:
         before, order = alive, np.argsort(fill, kind="stable")
@@ -145,34 +148,35 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, limit: int) -> list[l
             if alive <= least:
                 break
             while fill[source]:
-                room = np.where(np.arange(len(bins)) == source, -1, limit - fill)
-                room[fill < fill[source]] = -1
-                own = np.flatnonzero(where == source)
+                room = np.where(fill < fill[source], -1 - limit, limit - fill)
+                room[source] = -1 - limit
+                takes = np.maximum(room[where] + given, -1)
+                # For each total that may leave, the least that its taker gives back; the last place is for no taker.
+                least_back = np.full(limit + 2, limit + 1)
+                np.minimum.at(least_back, takes, given)
+                least_back = np.minimum.accumulate(least_back[limit::-1])[::-1]
+                own = np.flatnonzero(where[: len(pieces)] == source)
                 own = own[np.argsort(-lengths[own], kind="stable")]
-                # Each step: pieces that leave, the bin that takes them, and what it gives back.
-                best = (0, None, None, None)
-                for leaving in [own[i : i + n] for n in (1, 2) for i in range(len(own) - n + 1)]:
-                    total = lengths[leaving].sum()
-                    fits = np.where(room >= total, room, limit + 1)
-                    target = int(fits.argmin())
-                    if fits[target] <= limit and total > best[0]:
-                        best = (total, leaving, target, None)
-                    gain = total - lengths
-                    gain[(gain > room[where]) | (room[where] < 0)] = 0
-                    k = int(gain.argmax())
-                    if gain[k] > best[0]:
-                        best = (gain[k], leaving, where[k], k)
-                gain, leaving, target, back = best
-                if not gain:
+                # A third piece of the same length makes no new total.
+                own = np.append(own[:2], own[2:][lengths[own[2:]] != lengths[own[:-2]]])
+                # Every single piece (twice the same place) and every pair.
+                one, other = np.triu_indices(len(own))
+                totals = lengths[own[one]] + np.where(one == other, 0, lengths[own[other]])
+                gains = totals - least_back[totals]
+                best = int(gains.argmax())
+                gain, total = gains[best], totals[best]
+                if gain <= 0:
                     break
-                where[leaving] = target
-                if back is not None:
+                back = int(np.where((takes >= total) & (given == total - gain), takes, limit + 1).argmin())
+                target = where[back]
+                where[own[[one[best], other[best]]]] = target
+                if back < len(pieces):
                     where[back] = source
                 fill[target] += gain
                 fill[source] -= gain
             alive -= not fill[source]
     packed: list[list[int]] = [[] for _ in bins]
-    for k, b in zip(pieces.tolist(), where.tolist(), strict=True):
+    for k, b in zip(pieces.tolist(), where[: len(pieces)].tolist(), strict=True):
         packed[b].append(k)
     return full + [own for own in packed if own]
 

@@ -53,6 +53,12 @@ def test_local_search_goes_on_after_a_bin_that_stays():
     assert sorted(k for b in better for k in b) == list(range(1000))
 
 
+def test_any_two_pieces_of_a_bin_are_exchanged():
+    # Pairs of neighbours in size alone leave 51 bins here.
+    lengths = np.random.default_rng(833).integers(300, 1001, 150)
+    assert len(empty_bins(best_fit(lengths, 2048), lengths, 2048)) < 51
+
+
 def test_sequences_are_gapless_and_hold_everything(spark, documents, odd_documents, path):
     docs = documents.select("doc_id", "text").union(odd_documents.selectExpr("doc_id + 1000000", "text"))
     rows = pack_documents(docs, path, limit=512, group_pieces=100).collect()
