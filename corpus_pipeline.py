@@ -16,7 +16,11 @@ from tabclass.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents in a language that the model knows; texts without letters go."""
+    """Documents with a letter in their text; only texts without any go.
+
+    Every other text counts as the likeliest of the learned languages, so one in a
+    language that was not learned stays. Without a learned language nothing stays.
+    """
     found = language.language_of(queries.language_model(docs), F.col("text"))
     return docs.where(found["lang"] != language.UNKNOWN)
 
