@@ -11,8 +11,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import containment, conversations, language, licences, packing, quality, sharding, simhash, toxicity
+from tabclass.llm import alignment, containment, conversations, language, licences, packing, quality, sharding, simhash, toxicity
 from tabclass.llm.expressions import share_of_hash
+from tabclass.llm.storage import stored
 
 
 def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -99,3 +100,15 @@ def sharded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return sharding.shard_rows(rows, "doc_id", 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def aligned_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document.
+
+    The groups of a document are returned as the SHA-256 of their written form.
+    """
+    paths = tokenizer_path(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    groups = F.when(F.col("n_a") > 0, F.sha2("alignment", 256)).otherwise("")
+    aligned = alignment.align_tokens(table(spark, table_dir, "documents"), *paths)
+    digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", groups.alias("groups_sha256"), "links")
+    return alignment.count_links(stored(digests, "aligned-tokens"), *paths)
