@@ -11,7 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import alignment, containment, conversations, language, licences, packing, quality, sharding, simhash, toxicity
+from tabclass.llm import alignment, containment, conversations, jaccard, language, licences, packing, quality, sharding, simhash, toxicity
 from tabclass.llm.expressions import share_of_hash
 from tabclass.llm.storage import stored
 
@@ -112,3 +112,8 @@ def aligned_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
     aligned = alignment.align_tokens(table(spark, table_dir, "documents"), *paths)
     digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", groups.alias("groups_sha256"), "links")
     return alignment.count_links(stored(digests, "aligned-tokens"), *paths)
+
+
+def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word shingles in common."""
+    return jaccard.similar_groups(table(spark, table_dir, "documents"), words=3, percent=90)
