@@ -29,7 +29,7 @@ from tabclass.llm.storage import stored
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], "u8")
 PARTS = 3
 #: A signature of fewer shingles is too common alone and is joined with a further shingle.
-FEW_SHINGLES = 5
+FEW_SHINGLES = 2
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
