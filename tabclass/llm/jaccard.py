@@ -9,7 +9,8 @@ Set-Similarity Joins*, VLDB 2006).
 
 Of the sets that share a signature, each is first compared with one of them. Only
 sets that are then in different components are compared among each other, so a
-large group of near copies never meets pairwise.
+large group of near copies never meets pairwise. Before sets are compared, short
+sketches tell pairs that certainly differ too much.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import connected
@@ -30,6 +31,8 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB],
 PARTS = 3
 #: A signature of fewer shingles is too common alone and is joined with a further shingle.
 FEW_SHINGLES = 2
+#: Bits of a sketch, each the parity of the shingles that fall on it.
+SKETCH_BITS = 512
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -102,28 +105,46 @@ def signatures(own: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(found)
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """Parities of a set's shingles; two sets differ in at least as many shingles as bits."""
+    odd = np.bincount((own & np.uint64(SKETCH_BITS - 1)).astype("i8"), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype("u1")).view("i8")
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and sketches of the sets ``a`` and ``b`` leave room for enough similarity."""
+    differing = sum(F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    most = (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return ((100 + percent) * F.abs(F.col("n_a") - F.col("n_b")) <= most) & ((100 + percent) * differing <= most)
+
+
 def _described(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, signatures`` of every row.
+    """``doc_id, n_shingles, node, signatures, sketch`` of every row.
 
-    ``node`` numbers a distinct set. A task gives the signatures of a set once.
+    ``node`` numbers a distinct set. A task gives the signatures and the sketch of a set once.
     """
-    names = ["doc_id", "n_shingles", "node", "signatures"]
+    names = ["doc_id", "n_shingles", "node", "signatures", "sketch"]
+    longs = pa.list_(pa.int64())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
         for rows in batches:
-            sizes, nodes, signed = [], [], []
+            sizes, nodes, signed, sketches = [], [], [], []
             for text in rows["text"]:
                 own = shingle_set(text.as_py(), words)
                 node = int.from_bytes(xxhash.xxh3_64_digest(own.tobytes()), "big", signed=True) if len(own) else None
                 sizes.append(len(own))
                 nodes.append(node)
-                signed.append(None if node is None or node in seen else signatures(own, bands).view("i8"))
+                new = node is not None and node not in seen
+                signed.append(signatures(own, bands).view("i8") if new else None)
+                sketches.append(sketch(own) if new else None)
                 seen.add(node)
-            columns = [rows["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signed, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signed, longs), pa.array(sketches, longs)]
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], *columns], names)
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, signatures array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, "doc_id long, n_shingles long, node long, signatures array<long>, sketch array<long>"
+    )
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -136,7 +157,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, pe
         for texts in batches:
             yield pa.array([shingle_set(t.as_py(), words).view("i8") for t in texts], pa.list_(pa.int64()))
 
-    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    pairs = stored(pairs.select("a", "b"), "candidate-pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     texts = docs.select("doc_id", "text").join(met, "doc_id")
     sets = stored(texts.select("node", F.arrow_udf(make, "array<long>")("text").alias("own")), "shingle-sets")
     first, second = (sets.select(F.col("node").alias(c), F.col("own").alias(f"own_{c}")) for c in "ab")
@@ -156,29 +178,36 @@ def similar_groups(docs: DataFrame, *, words: int = 3, percent: int = 90) -> Dat
     have the same set. Other columns are not read.
     """
     described = stored(_described(docs, words, percent), "set-signatures")
-    nodes = stored(described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "sets")
+    nodes = stored(
+        described.where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch", ignorenulls=True).alias("sketch")),
+        "sets",
+    )
+    as_a, as_b = (nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    near = _may_be_similar(percent)
     signed = described.select("node", F.explode("signatures").alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
     members = stored(signed.join(shared.drop("last"), "signature").distinct(), "shared-signatures")
 
-    tried = stored(members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "first-pairs")
-    links = stored(_similar(tried, docs, nodes, words, percent), "first-links")
+    first = members.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    links = stored(_similar(first.join(as_a, "a").join(as_b, "b").where(near), docs, nodes, words, percent), "first-links")
 
     # What is left: sets with a common signature in different components.
     placed = members.select("signature", "node").join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     by_root = placed.groupBy("signature", "root").agg(F.count(F.lit(1)).alias("n"))
     main = by_root.groupBy("signature").agg(F.max_by("root", "n").alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
-    rest = stored(placed.join(main, "signature").select("signature", "node", "root", "main"), "parted-signatures")
-    outside = rest.where("root != main").select("signature", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    rest = stored(placed.join(main, "signature").select("signature", F.col("node").alias("b"), "root", "main").join(as_b, "b"), "parted-signatures")
+    outside = rest.where("root != main").select(
+        "signature", F.col("b").alias("a"), F.col("root").alias("root_a"), F.col("n_b").alias("n_a"), F.col("sketch_b").alias("sketch_a")
+    )
     apart = (
         outside.join(rest, "signature")
-        .where("root_a != root AND (root = main OR a < node)")
-        .select("a", F.col("node").alias("b"))
+        .where(F.expr("root_a != root AND (root = main OR a < b)") & near)
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
-        .join(tried, ["a", "b"], "left_anti")
     )
-    more = _similar(stored(apart, "further-pairs"), docs, nodes, words, percent)
+    more = _similar(apart, docs, nodes, words, percent)
 
     rooted = nodes.join(connected(links.union(more)), "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
