@@ -15,10 +15,6 @@ from tabclass.functions.literals import map_literal
 from tabclass.operators.prepare import long_traits
 from tabclass.schema import TRAITS
 
-# Up to this many columns the vocabulary travels inside the plan as map
-# literals (about 100 bytes per entry); wider vocabularies are joined.
-MAX_LITERAL_VOCABULARY = 500_000
-
 
 def onehot_vocabulary(train: DataFrame, traits: Sequence[str] = TRAITS) -> DataFrame:
     """``(idx, feature, value, name)`` for every trait value seen in
@@ -38,14 +34,9 @@ def onehot_vocabulary(train: DataFrame, traits: Sequence[str] = TRAITS) -> DataF
 def collect_vocabulary(vocabulary: DataFrame) -> list[tuple[int, str, str, str]]:
     """The vocabulary on the driver, for literal lookups and weight names.
 
-    Raises if it is wider than ``MAX_LITERAL_VOCABULARY``; callers then use
-    the join-based encoder.
+    It is as wide as the model, whose weights are there too.
     """
-    width = vocabulary.count()
-    if width > MAX_LITERAL_VOCABULARY:
-        raise ValueError(f"vocabulary has {width} columns; encode by join")
-    rows = vocabulary.orderBy("idx").collect()
-    return [(r["idx"], r["feature"], r["value"], r["name"]) for r in rows]
+    return sorted((r["idx"], r["feature"], r["value"], r["name"]) for r in vocabulary.collect())
 
 
 def indices_column(vocab: list[tuple[int, str, str, str]], traits: Sequence[str] = TRAITS) -> F.Column:
@@ -73,40 +64,8 @@ def onehot_encode(
     keep: Sequence[str],
     traits: Sequence[str] = TRAITS,
 ) -> DataFrame:
-    """``keep`` columns plus ``indices`` for every row of ``df``.
-
-    Small vocabularies are looked up in map literals (a projection, no
-    shuffle); wide ones fall back to a join on ``(feature, value)``.
-    """
-    try:
-        vocab = collect_vocabulary(vocabulary)
-    except ValueError:
-        return onehot_encode_by_join(df, vocabulary, keep, traits)
-    return df.select(*keep, indices_column(vocab, traits).alias("indices"))
-
-
-def onehot_encode_by_join(
-    df: DataFrame,
-    vocabulary: DataFrame,
-    keep: Sequence[str],
-    traits: Sequence[str] = TRAITS,
-    row_id: str = "specimen_id",
-) -> DataFrame:
-    """Join-based encoder for vocabularies too wide to ship as literals.
-
-    The unpivoted rows join the vocabulary on ``(feature, value)``; the hits
-    are regrouped per row (at most one per trait, so groups stay small) and
-    joined back to keep rows without any hit.
-    """
-    hits = (
-        long_traits(df, [row_id], traits)
-        .join(vocabulary.select("feature", "value", "idx"), ["feature", "value"])
-        .groupBy(row_id)
-        .agg(F.array_sort(F.collect_set("idx")).alias("indices"))
-    )
-    return df.select(*keep).join(hits, row_id, "left").select(
-        *keep, F.coalesce(F.col("indices"), F.array().cast("array<int>")).alias("indices")
-    )
+    """``keep`` columns plus ``indices`` for every row of ``df``: a projection, no shuffle."""
+    return df.select(*keep, indices_column(collect_vocabulary(vocabulary), traits).alias("indices"))
 
 
 def unseen_categories(

@@ -6,21 +6,22 @@ Two solvers share the model ``p = 1 / (1 + exp(-(w . x + b)))``:
   ``w <- w - lr * mean((p - y) x)``, ``b <- b - lr * mean(p - y)``;
 * L-BFGS from MLlib, for a converged fit.
 
-Gradient descent is iterative, so its data is prepared once: identical
-``(indices, label, split)`` rows collapse into one weighted row and the
-result is checkpointed to the shared checkpoint folder, so every step reads
-a short, reliable plan. One step is one job. The weights (model-sized) go to
-the executors as plan literals, the rows compute their residuals, and the
-gradient comes back as one partial sum per column: every partition sends at
-most ``width + 1`` numbers, however many rows it holds. Several learning
-rates advance in the same job, so a grid of rates costs the passes of one.
+Gradient descent is iterative, so its rows are packed once: blocks of some
+thousand encoded rows become one row each, a matrix of column numbers beside its
+labels, written to the shared folder. One step is one job. The weights
+(model-sized) go to every task, which multiplies whole blocks and returns one
+partial sum per column, however many rows it holds. Any number of models advance
+in the same job: several learning rates, or models that each leave out one part
+of the rows, so a grid or a cross-validation costs the passes of one fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +60,13 @@ class StepMetrics:
 
 @dataclass
 class DescentRun:
+    """A model on its way: what it learns from and is measured on, by the name of a part."""
+
     lr: float
     model: LinearModel
+    left_out: str | None = None
+    learns_from: Callable[[str], bool] = lambda part: part == "train"
+    measured_on: Callable[[str], bool] = lambda part: part == "val"
     snapshots: dict[int, LinearModel] = field(default_factory=dict)
     trace: list[StepMetrics] = field(default_factory=list)
 
@@ -73,70 +79,70 @@ def collapse(encoded: DataFrame) -> DataFrame:
     return spread(collapsed)
 
 
-def _aggregates(n_models: int, with_metrics: bool) -> list[Column]:
-    """The per-column sums one pass collects (built once per run)."""
-    aggs = [F.expr(f"sum(CASE WHEN _train THEN _r{k} END)").alias(f"g{k}") for k in range(n_models)]
-    first = "_train AND _idx = -1"
-    aggs.append(F.expr(f"sum(CASE WHEN {first} THEN _w END)").alias("n_train"))
-    if with_metrics:
-        for k in range(n_models):
-            # -y ln p - (1 - y) ln(1 - p), in a form that never takes log(0).
-            loss = f"(log1p(exp(-abs(_z{k}))) + greatest(_z{k}, 0D) - _y * _z{k}) * _w"
-            aggs.append(F.expr(f"sum(CASE WHEN {first} THEN {loss} END)").alias(f"loss{k}"))
-            hit = f"CASE WHEN CAST(_z{k} > 0 AS DOUBLE) = _y THEN _w ELSE 0D END"
-            aggs.append(F.expr(f"sum(CASE WHEN _val AND _idx = -1 THEN {hit} END)").alias(f"hit{k}"))
-        aggs.append(F.expr("sum(CASE WHEN _val AND _idx = -1 THEN _w END)").alias("n_val"))
-    return aggs
+def pack_rows(encoded: DataFrame, part: str = "split") -> DataFrame:
+    """``part, n, columns, labels``: the rows in blocks that hold one ``part`` each.
+
+    ``columns`` is an ``n``-row matrix of 32-bit column numbers, filled up with -1 where
+    a row has fewer than others; ``labels`` has a byte for each row.
+    """
+    names = ["part", "n", "columns", "labels"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            lengths = np.array(rows["indices"].value_lengths())
+            values = rows["indices"].flatten().to_numpy()
+            matrix = np.full((len(lengths), max(1, lengths.max(initial=0))), -1, "<i4")
+            matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+            parts, labels = np.array(rows["part"].to_pylist(), "O"), rows["label"].to_numpy().astype("u1")
+            for name in set(parts):
+                own = parts == name
+                cells = [[name], [int(own.sum())], [matrix[own].tobytes()], [labels[own].tobytes()]]
+                types = [pa.string(), pa.int64(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(cells, types, strict=True)], names)
+
+    rows = encoded.select(F.col(part).cast("string").alias("part"), F.col("label").cast("int").alias("label"), "indices")
+    return spread(rows).mapInArrow(pack, "part string, n long, columns binary, labels binary")
 
 
 def _pass(
-    base: DataFrame, models: Sequence[LinearModel], width: int, aggs: list[Column], with_metrics: bool
-) -> tuple[list[list[float]], list[float], list[tuple[float, float]], float]:
-    """One job: gradient sums of every model on the training rows and,
-    optionally, their loss and validation hits."""
-    n = len(models)
-    scored = base.selectExpr(
-        "indices",
-        "_w",
-        "split = 'train' AS _train",
-        "split = 'val' AS _val",
-        "CAST(label AS DOUBLE) AS _y",
-        *[f"{m.score_sql('indices')} AS _z{k}" for k, m in enumerate(models)],
-    )
-    # The intercept is column -1, present in every row; map-side combining
-    # keeps this hot column to one partial sum per partition. Validation
-    # rows only feed the metrics, which sit on that column.
-    exploded = scored.selectExpr(
-        "*",
-        *[f"(1D / (1D + exp(-_z{k})) - _y) * _w AS _r{k}" for k in range(n)],
-        "explode(CASE WHEN _train THEN concat(indices, array(-1)) ELSE array(-1) END) AS _idx",
-    )
-    rows = exploded.groupBy("_idx").agg(*aggs).collect()
-
-    grads = [[0.0] * width for _ in models]
-    bias_grads = [0.0] * n
-    metrics = [(0.0, 0.0)] * n
-    n_train = 0.0
-    for r in rows:
-        idx = r["_idx"]
-        for k in range(n):
-            g = r[f"g{k}"] or 0.0
-            if idx == -1:
-                bias_grads[k] = g
-            else:
-                grads[k][idx] = g
-        if idx == -1:
-            n_train = r["n_train"] or 0.0
-            if with_metrics:
-                n_val = r["n_val"] or 0.0
-                metrics = [
-                    (
-                        (r[f"loss{k}"] or 0.0) / n_train if n_train else 0.0,
-                        (r[f"hit{k}"] or 0.0) / n_val if n_val else 0.0,
-                    )
-                    for k in range(n)
-                ]
-    return grads, bias_grads, metrics, n_train
+    base: DataFrame, runs: Sequence[DescentRun], width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One job: for every model the sums of its gradient (the intercept last), and its
+    training rows, summed log-loss, held-out rows and hits among them."""
+    # Column -1, where a row has no further column, is the last one and weighs nothing.
+    weights = np.array([[*r.model.weights, 0.0] for r in runs])
+    biases = np.array([r.model.bias for r in runs])
+    learned, held = [r.learns_from for r in runs], [r.measured_on for r in runs]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(weights), width + 6))
+        for rows in batches:
+            for part, n, columns, labels in zip(*[c.to_pylist() for c in rows.columns], strict=True):
+                at = np.frombuffer(columns, "<i4").reshape(n, -1)
+                y = np.frombuffer(labels, "u1").astype("f8")
+                flat = np.where(at < 0, width, at).ravel()
+                for k, own in enumerate(total):
+                    learns, measured = learned[k](part), held[k](part)
+                    if not (learns or measured):
+                        continue
+                    z = weights[k][at].sum(1) + biases[k]
+                    if learns:
+                        rest = 1 / (1 + np.exp(-z)) - y
+                        own[: width + 1] += np.bincount(flat, np.repeat(rest, at.shape[1]), width + 1)
+                        # -y ln p - (1 - y) ln(1 - p), in a form that never takes log(0).
+                        loss = np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0) - y * z
+                        own[width + 1 : width + 4] += rest.sum(), n, loss.sum()
+                    if measured:
+                        own[width + 4 :] += n, ((z > 0) == y).sum()
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total.ravel()[found])], ["place", "value"])
+
+    parts = base.mapInArrow(sums, "place long, value double")
+    found = parts.groupBy("place").agg(F.sum("value").alias("value")).collect()
+    total = np.zeros((len(weights), width + 6))
+    for r in found:
+        total.flat[r["place"]] = r["value"]
+    return np.delete(total[:, : width + 2], width, 1), total[:, width + 2 :]
 
 
 StepCallback = Callable[[int, list[DescentRun]], None]
@@ -151,40 +157,46 @@ def gradient_descent(
     trace: bool = False,
     start: tuple[int, list[LinearModel]] | None = None,
     on_step: StepCallback | None = None,
+    left_out: Sequence[str] | None = None,
 ) -> list[DescentRun]:
     """Run ``steps`` full-batch steps for every learning rate at once.
 
-    ``base`` is the collapsed, checkpointed table of ``collapse``.
+    ``base`` is the table of ``pack_rows``, stored. The models learn from the part
+    'train'; with ``left_out``, there is one model for each learning rate and part
+    named there, which learns from all other parts.
     ``snapshot_at`` keeps the weights after the listed step counts. With
     ``trace``, each run records the training log-loss and validation
     accuracy after every step (one extra pass at the end). ``start`` resumes
     from ``(steps_done, models)``; ``on_step(steps_done, runs)`` runs after
-    each completed step.
+    each completed step. A model without training rows stays at zero.
     """
-    done, models = (0, [LinearModel([0.0] * width) for _ in lrs]) if start is None else start
-    runs = [DescentRun(lr, m) for lr, m in zip(lrs, models)]
-    plain = _aggregates(len(runs), False)
-    measured = _aggregates(len(runs), True) if trace else plain
-    while True:
+    if left_out is None:
+        runs = [DescentRun(lr, LinearModel([0.0] * width)) for lr in lrs]
+    else:
+        runs = [
+            DescentRun(lr, LinearModel([0.0] * width), part, lambda p, part=part: p != part, lambda p: False)
+            for part in left_out
+            for lr in lrs
+        ]
+    done = 0
+    if start is not None:
+        done, models = start
+        for run, model in zip(runs, models):
+            run.model = model
+    while done < steps or (trace and done > 0):
         # The pass that computes step s + 1 also measures the state after s.
-        measure = trace and done > 0
-        if done >= steps and not measure:
-            break
-        aggs = measured if measure else plain
-        grads, bias_grads, metrics, n_train = _pass(base, [r.model for r in runs], width, aggs, measure)
-        if measure:
-            for run, (loss, acc) in zip(runs, metrics):
-                run.trace.append(StepMetrics(done, loss, acc))
+        gradients, measures = _pass(base, runs, width)
+        for run, (n_train, loss, n_val, hits) in zip(runs, measures):
+            if trace and done > 0:
+                run.trace.append(StepMetrics(done, float(loss / n_train) if n_train else 0.0, float(hits / n_val) if n_val else 0.0))
         if done >= steps:
             break
-        if n_train == 0:
+        if left_out is None and not measures[0][0]:
             raise ValueError("no training rows")
-        for run, g, gb in zip(runs, grads, bias_grads):
-            m = run.model
-            run.model = LinearModel(
-                [wj - run.lr * gj / n_train for wj, gj in zip(m.weights, g)],
-                m.bias - run.lr * gb / n_train,
-            )
+        for run, gradient, (n_train, *_) in zip(runs, gradients, measures):
+            step = run.lr * gradient / max(n_train, 1)
+            weights = np.array(run.model.weights) - step[:-1]
+            run.model = LinearModel(weights.tolist(), float(run.model.bias - step[-1]))
         done += 1
         for run in runs:
             if done in snapshot_at:
@@ -194,6 +206,30 @@ def gradient_descent(
     return runs
 
 
+def confusion_on_parts(base: DataFrame, models: Sequence[tuple[str, LinearModel]]) -> DataFrame:
+    """``at, tp, fp, fn, tn`` of every model on the packed rows of the part beside it.
+
+    ``at`` is the model's place in ``models``; one whose part has no rows is absent.
+    """
+    weights = [(part, np.array([*m.weights, 0.0]), m.bias) for part, m in models]
+    cells = ["tp", "fp", "fn", "tn"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(weights), 4), "i8")
+        for rows in batches:
+            for part, n, columns, labels in zip(*[c.to_pylist() for c in rows.columns], strict=True):
+                at, y = np.frombuffer(columns, "<i4").reshape(n, -1), np.frombuffer(labels, "u1") == 1
+                for k, (own, w, bias) in enumerate(weights):
+                    if own == part:
+                        said = w[at].sum(1) + bias > 0
+                        total[k] += [(said & y).sum(), (said & ~y).sum(), (~said & y).sum(), (~said & ~y).sum()]
+        met = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *map(pa.array, total[met].T)], ["at", *cells])
+
+    parts = base.mapInArrow(count, "at long, tp long, fp long, fn long, tn long")
+    return parts.groupBy("at").agg(*[F.sum(c).alias(c) for c in cells])
+
+
 def with_features(rows: DataFrame, width: int) -> DataFrame:
     """Add ``features``: the row's indices as a sparse 0/1 vector."""
     from pyspark.ml.feature import CountVectorizerModel

@@ -192,6 +192,20 @@ def stratified_split(
     return assign_parts(df, [("test", test), ("val", val)], "train", row_id, label, seed, buckets=buckets)
 
 
+def stratified_folds(
+    df: DataFrame, k: int = 5, row_id: str = "specimen_id", label: str = "label", seed: int = SEED
+) -> DataFrame:
+    """``df`` with ``fold``: each label's rows in the order of the split, dealt to ``k`` folds in turn."""
+    keyed = _keyed(df, row_id, seed, BUCKET_HEX_DIGITS)
+    counts = keyed.groupBy(label, "_bucket").agg(F.count("*").alias("_cnt"))
+    before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(label, "_bucket", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))
+    in_bucket = Window.partitionBy(label, "_bucket").orderBy("_h", row_id)
+    fold = (F.col("_start") + F.row_number().over(in_bucket) - 1) % k
+    # The bucket table is bounded by labels x 16**BUCKET_HEX_DIGITS rows.
+    return keyed.join(F.broadcast(starts), [label, "_bucket"]).select(*df.columns, fold.cast("int").alias("fold"))
+
+
 def select_split(split_df: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
     """Rows of one part (``'train'``, ``'val'`` or ``'test'``)."""
     return split_df.where(F.col("split") == part).select(*columns)

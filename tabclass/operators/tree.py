@@ -1,28 +1,30 @@
 """Unpruned binary decision trees, grown one level at a time.
 
-Growth follows the level-wise scheme of Panda et al., *PLANET* (VLDB 2009).
-Tree and rows are both tables, so neither has to fit on one machine:
-
-1. every training row still in an open node is unpivoted into
-   ``(node, position, value)`` and counted, with map-side combining, so the
-   shuffle carries partial counts only;
-2. gains are computed from the counts, and an aggregate keeps the best valid
-   test of each node: the level's *tests* table;
-3. rows carry the node they have reached. Joining them with the level's tests
-   moves them one step down. The tests of a level are few and are broadcast
-   when Spark finds them small enough, else joined by a shuffle.
-
-A child's row counts come with its parent's test, so pure children close at
-once. Rows that carry ``counted = false`` (validation and test rows) move along
-without being counted: growing a tree also classifies them.
-
-Every table is a record in the job's folder (``sources.records``): a stopped
-run continues from its last complete level when given the same folder.
-
-A node splits on the valid test with the highest gain rounded to 12
-decimals, then the earlier feature position, then the smaller value (or
-threshold). A test is valid when both sides are non-empty and the rounded
-gain is above 0. A leaf predicts 1 when positives are a strict majority.
+Growth follows the level-wise scheme of Panda et al., *PLANET* (VLDB 2009). Trees
+and rows are both tables, so neither has to fit on one machine, and any number of
+trees grow together: a tree's number stands beside the node's, and each level takes
+two jobs however many trees there are.
+
+1. Rows carry the node they have reached. Joining them with the level's best tests
+   moves them one step down. The tests of a level are few and are broadcast when
+   Spark finds them small enough, else joined by a shuffle.
+2. The *counts* of a level hold rows and positives per node and trait value. Only
+   the smaller child of each split node is unpivoted and counted, with map-side
+   combining; its sibling's counts are the parent's minus its own.
+
+Gains are computed from the counts, and an aggregate keeps the best valid test of
+each node. A child's row counts come with its parent's test, so pure children close
+at once. Rows that a tree does not learn from (validation and test rows, or the group
+that the tree leaves out) move along without being counted: growing a tree also
+classifies them.
+
+Every table is a record in the job's folder (``sources.records``): a stopped run
+continues from its last complete level when given the same folder.
+
+A node splits on the valid test with the highest gain rounded to 12 decimals, then
+the earlier feature position, then the smaller value (or threshold). A test is valid
+when both sides are non-empty and the rounded gain is above 0. A leaf predicts 1 when
+positives are a strict majority.
 """
 
 from __future__ import annotations
@@ -42,17 +44,30 @@ from tabclass.sources.records import Records
 
 NODE_COLUMNS = ["node_id", "depth", "is_leaf", "feature", "value", "gain", "n", "n_pos", "prediction"]
 
+#: A level's rows are read by one task for each so many, if there are not fewer files.
+ROWS_PER_TASK = 25_000
+
 
 @dataclass
 class FittedTree:
     """``nodes``: one row per node, ``NODE_COLUMNS`` plus ``op`` and
     ``threshold``. ``predictions``: the given rows' kept columns, ``leaf_id``
-    and ``prediction``."""
+    and ``prediction``. With several trees, both name the ``tree`` first."""
 
     nodes: DataFrame
     predictions: DataFrame
 
 
+@dataclass(frozen=True)
+class TreeSpec:
+    """A tree to grow: its name, its impurity (any ``(n_pos, n) -> Column`` that is 0 on
+    a pure set) and the group of rows that it does not learn from, if any."""
+
+    name: str
+    impurity: Impurity = entropy
+    left_out: str | None = None
+
+
 def majority(n: Column, n_pos: Column) -> Column:
     """The class of a leaf: 1 for a strict majority of positives."""
     return (n_pos > n - n_pos).cast("int")
@@ -60,7 +75,7 @@ def majority(n: Column, n_pos: Column) -> Column:
 
 @dataclass
 class _Features:
-    """What a level's job needs to know of the features, built once per tree."""
+    """What a level's jobs need to know of the features, built once per run."""
 
     traits: Sequence[str]
     measurements: Sequence[str]
@@ -68,120 +83,195 @@ class _Features:
     bounds: Column | None  # cut points of each measurement's ranges
 
     @classmethod
-    def of(cls, traits: Sequence[str], measurements: Sequence[str], impurity: Impurity, bounds: list) -> _Features:
-        g = gain(impurity, F.col("n"), F.col("n_pos"), F.col("n_true"), F.col("n_pos_true")).alias("gain")
-        return cls(traits, measurements, g, F.get(nested_array(bounds), F.col("_at")) if measurements else None)
-
-
-def _best_tests(rows: DataFrame, features: _Features) -> DataFrame:
-    """The best valid test of every node that has one."""
-    n_traits = len(features.traits)
-    counted = rows.where("_open = 1 AND _counted")
-    node = ["_node", "_n", "_n_pos", "_label"]
-    sizes = [F.expr("max(_n) AS n"), F.expr("max(_n_pos) AS n_pos")]
-    tests = (
-        counted.selectExpr(*node, "posexplode(_traits) AS (_at, value)")
-        .where("value IS NOT NULL")
-        .groupBy("_node", "_at", "value")
-        .agg(F.expr("count(*) AS n_true"), F.expr("sum(_label) AS n_pos_true"), *sizes)
+    def of(cls, traits: Sequence[str], measurements: Sequence[str], trees: Sequence[TreeSpec], bounds: list) -> _Features:
+        counts = [F.col(c) for c in ("n", "n_pos", "n_true", "n_pos_true")]
+        found, *others = list(dict.fromkeys(t.impurity for t in trees))
+        chosen = gain(found, *counts)
+        for impurity in others:
+            own = [i for i, t in enumerate(trees) if t.impurity is impurity]
+            chosen = F.when(F.col("_tree").isin(own), gain(impurity, *counts)).otherwise(chosen)
+        at = F.col("_at") - len(traits)
+        return cls(traits, measurements, chosen.alias("gain"), F.get(nested_array(bounds), at) if measurements else None)
+
+
+CELL = ["_at", "value", "threshold"]
+
+
+def _cells(rows: DataFrame, features: _Features, *columns: str) -> DataFrame:
+    """``columns`` and one row per feature: its place, and its ``value`` or ``threshold``."""
+    cells = rows.selectExpr(*columns, "posexplode(_traits) AS (_at, value)").where("value IS NOT NULL")
+    cells = cells.selectExpr("*", "CAST(NULL AS DOUBLE) AS threshold")
+    if features.measurements:
+        measured = rows.selectExpr(*columns, "posexplode(_meas) AS (_place, threshold)").where("threshold IS NOT NULL")
+        places = f"_place + {len(features.traits)} AS _at"
+        cells = cells.unionByName(measured.selectExpr("* EXCEPT (_place)", places, "CAST(NULL AS STRING) AS value"))
+    return cells
+
+
+def _root_counts(start: DataFrame, roots: DataFrame, n_trees: int, features: _Features) -> DataFrame:
+    """The counts of every tree's root: those of all rows minus its left-out group's own."""
+    per_group = (
+        _cells(start.where("_counted"), features, "_group", "_label")
+        .groupBy("_group", *CELL)
+        .agg(F.expr("count(*) AS n_at"), F.expr("sum(_label) AS n_pos_at"))
+    )
+    totals = per_group.groupBy(*CELL).agg(F.expr("sum(n_at) AS n_at"), F.expr("sum(n_pos_at) AS n_pos_at"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_tree")
+    own = per_group.join(roots.select("_tree", "_left_out"), F.expr("_group = _left_out")).selectExpr("_tree", *CELL, "-n_at AS n_at", "-n_pos_at AS n_pos_at")
+    return (
+        totals.select(every, *CELL, "n_at", "n_pos_at")
+        .unionByName(own)
+        .groupBy("_tree", *CELL)
+        .agg(F.expr("sum(n_at) AS n_at"), F.expr("sum(n_pos_at) AS n_pos_at"))
+        .join(roots.where("n_pos > 0 AND n_pos < n").drop("_left_out"), "_tree")
+        .where("n_at > 0")
+        .select("_tree", "_node", "n", "n_pos", *CELL, "n_at", "n_pos_at")
+    )
+
+
+def _child_counts(moved: DataFrame, counts: DataFrame, tests: DataFrame, features: _Features) -> DataFrame:
+    """The counts of the next level's open nodes, from the smaller child of each split."""
+    small = _cells(moved.where("_smaller"), features, "_tree", "substring(_node, 1, length(_node) - 1) AS _node", "_label")
+    nothing = [f"CAST(NULL AS BIGINT) AS {c}" for c in ("n_all", "n_pos_all", "n", "n_pos", "n_true", "n_pos_true")]
+    parents = (
+        counts.drop("n", "n_pos")
+        .join(tests.where(_HAS_OPEN_CHILD).select("_tree", "_node", "n", "n_pos", "n_true", "n_pos_true"), ["_tree", "_node"])
+        .withColumnsRenamed({"n_at": "n_all", "n_pos_at": "n_pos_all"})
+        .selectExpr("*", "0L AS n_own", "0L AS n_pos_own")
+    )
+    summed = ["n_own", "n_pos_own", "n_all", "n_pos_all"]
+    both = (
+        small.selectExpr("_tree", "_node", *CELL, "1L AS n_own", "CAST(_label AS BIGINT) AS n_pos_own", *nothing)
+        .unionByName(parents)
+        .groupBy("_tree", "_node", *CELL)
+        .agg(*[F.sum(c).alias(c) for c in summed], *[F.max(c).alias(c) for c in ("n", "n_pos", "n_true", "n_pos_true")])
     )
-    columns = ["_node", "n", "n_pos", "n_true", "n_pos_true"]
-    tests = tests.selectExpr(*columns, "_at + 1 AS position", "value", "CAST(NULL AS DOUBLE) AS threshold")
+    own, rest = "n_own AS n_at, n_pos_own AS n_pos_at", "n_all - n_own AS n_at, n_pos_all - n_pos_own AS n_pos_at"
+    true, false = "n_true AS n, n_pos_true AS n_pos", "n - n_true AS n, n_pos - n_pos_true AS n_pos"
+    children = (
+        f"inline(if({_TRUE_IS_SMALLER}, "
+        f"array(struct(_node || 'T' AS _node, {true}, {own}), struct(_node || 'F' AS _node, {false}, {rest})), "
+        f"array(struct(_node || 'T' AS _node, {true}, {rest}), struct(_node || 'F' AS _node, {false}, {own}))))"
+    )
+    return (
+        both.selectExpr("_tree", *CELL, children)
+        .where("n_at > 0 AND n_pos > 0 AND n_pos < n")
+        .select("_tree", "_node", "n", "n_pos", *CELL, "n_at", "n_pos_at")
+    )
+
+
+_TRUE_IS_SMALLER = "2 * n_true <= n"
+_HAS_OPEN_CHILD = "(n_pos_true > 0 AND n_pos_true < n_true) OR (n_pos_true < n_pos AND n_pos - n_pos_true < n - n_true)"
+
+
+def _best_tests(counts: DataFrame, features: _Features) -> DataFrame:
+    """The best valid test of every counted node that has one."""
+    columns = ["_tree", "_node", "n", "n_pos", "_at + 1 AS position", "value", "threshold", "n_true", "n_pos_true"]
+    traits = counts.where("value IS NOT NULL").withColumnsRenamed({"n_at": "n_true", "n_pos_at": "n_pos_true"})
+    tests = traits.selectExpr(*columns)
     if features.measurements:
-        per_value = (
-            counted.selectExpr(*node, "posexplode(_meas) AS (_at, threshold)")
-            .where("threshold IS NOT NULL")
-            .groupBy("_node", "_at", "threshold")
-            .agg(F.expr("count(*) AS n_at"), F.expr("sum(_label) AS n_pos_at"), *sizes)
-        )
-        numeric = running_from_top(per_value, ["_node", "_at"], "threshold", features.bounds)
-        tests = tests.unionByName(
-            numeric.selectExpr(
-                *columns, f"_at + {n_traits + 1} AS position", "CAST(NULL AS STRING) AS value", "threshold"
-            )
-        )
+        measured = counts.where("threshold IS NOT NULL")
+        numeric = running_from_top(measured, ["_tree", "_node", "_at"], "threshold", features.bounds)
+        tests = tests.unionByName(numeric.selectExpr(*columns))
     rounded = f"round(gain, {GAIN_DECIMALS})"
     return (
         tests.where("n_true < n")
         .select("*", features.gain)
         .where(f"{rounded} > 0")
-        .groupBy("_node")
+        .groupBy("_tree", "_node")
         .agg(
             F.expr(
                 f"min(struct(-{rounded} AS _rank, position, value, threshold, gain, n, n_pos, n_true, n_pos_true)) AS b"
             )
         )
-        .selectExpr("_node AS node_id", "b.*")
+        .selectExpr("_tree", "_node", "b.*")
         .drop("_rank")
     )
 
 
 def _move(rows: DataFrame, tests: DataFrame, n_traits: int) -> DataFrame:
-    """Rows one level further down; those in nodes without a test stay, closed."""
+    """Rows one level further down; those in nodes without a test stay, closed.
+
+    ``_smaller`` marks the rows to count for the next level.
+    """
     passes = (
         "coalesce(get(_traits, position - 1) = value, "
         f"get(_meas, position - 1 - {n_traits}) >= threshold, false)"
     )
-    kept = [quote(c) for c in rows.columns if c not in ("_node", "_n", "_n_pos", "_open")]
+    kept = [quote(c) for c in rows.columns if c not in ("_node", "_n", "_n_pos", "_open", "_smaller")]
+    tests = tests.withColumnsRenamed({"_tree": "_of", "_node": "_tested"})
     return (
-        rows.join(tests.withColumnRenamed("node_id", "_tested"), F.expr("_node = _tested AND _open = 1"), "left")
+        rows.join(tests, F.expr("_tree = _of AND _node = _tested"), "left")
         .selectExpr("*", f"CASE WHEN _tested IS NOT NULL THEN {passes} END AS _passes")
         .selectExpr(
             *kept,
             "CASE WHEN _passes THEN _node || 'T' WHEN NOT _passes THEN _node || 'F' ELSE _node END AS _node",
             "CASE WHEN _passes THEN n_true WHEN NOT _passes THEN n - n_true ELSE _n END AS _n",
             "CASE WHEN _passes THEN n_pos_true WHEN NOT _passes THEN n_pos - n_pos_true ELSE _n_pos END AS _n_pos",
+            f"coalesce(_counted AND _passes = ({_TRUE_IS_SMALLER}) AND ({_HAS_OPEN_CHILD}), false) AS _smaller",
             "_passes IS NOT NULL AS _moved",
         )
-        .selectExpr(*kept, "_node", "_n", "_n_pos", "int(_moved AND _n_pos > 0 AND _n_pos < _n) AS _open")
+        .selectExpr(*kept, "_node", "_n", "_n_pos", "_smaller", "int(_moved AND _n_pos > 0 AND _n_pos < _n) AS _open")
     )
 
 
-def _node_table(root: DataFrame, tests: DataFrame, features: Sequence[str], n_traits: int) -> DataFrame:
-    """All nodes: the root and both children of every test."""
-    names = F.array(*[F.lit(c) for c in features])
+def _node_table(roots: DataFrame, tests: DataFrame, trees: Sequence[TreeSpec], features: _Features) -> DataFrame:
+    """All nodes: the roots and both children of every test."""
+    names = F.array(*[F.lit(c) for c in [*features.traits, *features.measurements]])
     tests = tests.select(
         "*",
         F.get(names, F.col("position") - 1).alias("feature"),
-        F.when(F.col("position") > n_traits, ">=").otherwise("==").alias("op"),
+        F.when(F.col("position") > len(features.traits), ">=").otherwise("==").alias("op"),
     )
     children = tests.selectExpr(
+        "_tree",
         "inline(array("
-        "struct(node_id || 'T' AS node_id, n_true AS n, n_pos_true AS n_pos), "
-        "struct(node_id || 'F' AS node_id, n - n_true AS n, n_pos - n_pos_true AS n_pos)))"
+        "struct(_node || 'T' AS _node, n_true AS n, n_pos_true AS n_pos), "
+        "struct(_node || 'F' AS _node, n - n_true AS n, n_pos - n_pos_true AS n_pos)))",
     )
-    split = tests.select("node_id", "feature", "op", "value", "threshold", "gain")
+    split = tests.select("_tree", "_node", "feature", "op", "value", "threshold", "gain")
     is_leaf = F.col("feature").isNull()
     found = {
-        "depth": F.length("node_id") - 1,
+        "node_id": F.col("_node"),
+        "depth": F.length("_node") - 1,
         "is_leaf": is_leaf,
         "prediction": F.when(is_leaf, majority(F.col("n"), F.col("n_pos"))),
     }
     return (
-        root.unionByName(children)
-        .join(split, "node_id", "left")
-        .select(*[found[c].alias(c) if c in found else c for c in [*NODE_COLUMNS, "op", "threshold"]])
+        roots.drop("_left_out")
+        .unionByName(children)
+        .join(split, ["_tree", "_node"], "left")
+        .select(_name_of(trees), *[found[c].alias(c) if c in found else c for c in [*NODE_COLUMNS, "op", "threshold"]])
     )
 
 
-def grow_tree(
+def _name_of(trees: Sequence[TreeSpec]) -> Column:
+    return F.get(F.array(*[F.lit(t.name) for t in trees]), F.col("_tree")).alias("tree")
+
+
+def _tasks(n_rows: int) -> int:
+    return 1 + n_rows // ROWS_PER_TASK
+
+
+def grow_trees(
     rows: DataFrame,
     folder: str,
+    trees: Sequence[TreeSpec],
     traits: Sequence[str],
     measurements: Sequence[str] = (),
-    impurity: Impurity = entropy,
     keep: Sequence[str] = (),
     counted: str = "true",
+    group: str = "CAST(NULL AS STRING)",
     max_depth: int | None = None,
 ) -> FittedTree:
-    """Grow a tree on the rows meeting ``counted`` (SQL) and classify all rows.
-
-    ``rows`` hold ``label``, the trait and the measurement columns, and
-    ``keep``, which goes to the predictions. ``impurity`` is any
-    ``(n_pos, n) -> Column`` that is 0 on a pure set. ``folder`` must be
-    reachable by every executor; levels it already holds are not grown again.
-    Without rows to count the tree is a single leaf of class 0. A null trait or
-    measurement fails its tests.
+    """Grow ``trees`` together on the rows meeting ``counted`` (SQL) and classify all rows.
+
+    ``rows`` hold ``label``, the trait and the measurement columns, and ``keep``, which
+    goes to the predictions. Each tree learns from all counted rows but those whose
+    ``group`` (SQL, a string) it leaves out; in its predictions the rows that it did not
+    learn from are ``unseen``. ``folder`` must be reachable by every executor; levels it
+    already holds are not grown again. Without rows to count a tree is a single leaf of
+    class 0. A null trait or measurement fails its tests.
     """
     spark = rows.sparkSession
     records = Records(spark, folder)
@@ -191,50 +281,76 @@ def grow_tree(
         (measurement_array(measurements) if measurements else F.array().cast("array<double>")).alias("_meas"),
         F.col("label").cast("int").alias("_label"),
         F.expr(f"coalesce({counted}, false)").alias("_counted"),
+        F.expr(group).alias("_group"),
     )
     start = records.table("start", lambda: arrays)
-    root = records.table(
-        "root",
-        lambda: start.where("_counted").agg(
-            F.lit("r").alias("node_id"),
-            F.count("*").alias("n"),
-            F.coalesce(F.sum("_label"), F.lit(0).cast("long")).alias("n_pos"),
-        ),
-    )
-    total = root.first()
+
+    # Sizes of all counted rows and of each group that a tree leaves out.
+    left_out = sorted({t.left_out for t in trees if t.left_out is not None})
+    named = F.when(F.col("_group").isin(left_out), F.col("_group"))
+    sizes = start.where("_counted").groupBy(named.alias("_group")).agg(F.count("*"), F.sum("_label")).collect()
+    n, n_pos = sum(r[1] for r in sizes), sum(r[2] for r in sizes)
+    own = {r[0]: (r[1], r[2]) for r in sizes if r[0] is not None}
+    of_roots = [(i, "r", t.left_out, *[x - y for x, y in zip((n, n_pos), own.get(t.left_out, (0, 0)))]) for i, t in enumerate(trees)]
+    roots = spark.createDataFrame(of_roots, "_tree int, _node string, _left_out string, n long, n_pos long")
     bounds = range_bounds(start.where("_counted"), "_meas", len(measurements)) if measurements else []
-    features = _Features.of(traits, measurements, impurity, bounds)
-    moving = start.select(
-        "*",
-        F.lit("r").alias("_node"),
-        F.lit(total["n"]).cast("long").alias("_n"),
-        F.lit(total["n_pos"]).cast("long").alias("_n_pos"),
-        F.lit(int(0 < total["n_pos"] < total["n"])).alias("_open"),
+    features = _Features.of(traits, measurements, trees, bounds)
+    types = {"_tree": "int", "_node": "string", "_left_out": "string", "_n": "long", "_n_pos": "long"}
+    at_root = F.inline(F.array(*[F.struct(*[F.lit(v).cast(t).alias(c) for v, (c, t) in zip(r, types.items())]) for r in of_roots]))
+    moving = start.select("*", at_root).selectExpr(
+        *[quote(c) for c in keep], "_traits", "_meas", "_label", "_tree", "_node", "_n", "_n_pos",
+        "_counted AND NOT (_left_out IS NOT NULL AND _group <=> _left_out) AS _counted",
+        "int(_n_pos > 0 AND _n_pos < _n) AS _open",
     )
-    level, moved = 0, None
-    tests = records.table("tests=00000", lambda: _best_tests(moving, features))
-    while not tests.isEmpty() and (max_depth is None or level < max_depth):
+    level, moved, n_moving = 0, None, n * len(trees)
+    counts = records.table("counts=00000", lambda: _root_counts(start, roots, len(trees), features))
+    while max_depth is None or level < max_depth:
+        tests = records.table(f"tests={level:05d}", lambda: _best_tests(counts, features))
+        name = f"rows={level + 1:05d}"
+        still_open = {"n": F.count_if(F.col("_open") == 1)}
+        moved, seen = records.measured(name, lambda: _move(moving, tests, len(traits)), still_open, ["_open"])
         level += 1
-        moved = records.table(f"rows={level:05d}", lambda: _move(moving, tests, len(traits)), ["_open"])
-        moving = moved.where("_open = 1")
-        tests = records.table(f"tests={level:05d}", lambda: _best_tests(moving, features))
-
-    # The last tests table is empty, or lies below the depth limit.
-    used = records.together([f"tests={i:05d}" for i in range(max(level, 1))], tests)
+        # Deep levels have few rows: fewer tasks read them and write fewer files.
+        moved = moved.coalesce(_tasks(n_moving))
+        n_moving = seen["n"]
+        moving = moved.where("_open = 1").coalesce(_tasks(n_moving))
+        if not seen["n"]:
+            break
+        counts = records.table(f"counts={level:05d}", lambda: _child_counts(moved, counts, tests, features))
+
+    used = _best_tests(records.together([f"counts={i:05d}" for i in range(max(level, 1))], counts), features)
     if level == 0:
         used = used.limit(0)
-    nodes = records.table("nodes", lambda: _node_table(root, used, [*traits, *measurements], len(traits)))
+    nodes = records.table("nodes", lambda: _node_table(roots, used, trees, features))
     reached = moving
     if moved is not None:
         settled = records.together([f"rows={i:05d}" for i in range(1, level + 1)], moved).where("_open = 0")
-        reached = settled.unionByName(moving)
+        reached = settled.select(*moving.columns).unionByName(moving)
     prediction = majority(F.col("_n"), F.col("_n_pos")).alias("prediction")
     predictions = records.table(
-        "predictions", lambda: reached.select(*keep, F.col("_node").alias("leaf_id"), prediction)
+        "predictions",
+        lambda: reached.select(
+            _name_of(trees), *keep, F.col("_node").alias("leaf_id"), prediction, (~F.col("_counted")).alias("unseen")
+        ),
     )
     return FittedTree(nodes, predictions)
 
 
+def grow_tree(
+    rows: DataFrame,
+    folder: str,
+    traits: Sequence[str],
+    measurements: Sequence[str] = (),
+    impurity: Impurity = entropy,
+    keep: Sequence[str] = (),
+    counted: str = "true",
+    max_depth: int | None = None,
+) -> FittedTree:
+    """``grow_trees`` for a single tree, which then needs no name."""
+    fitted = grow_trees(rows, folder, [TreeSpec("tree", impurity)], traits, measurements, keep, counted, max_depth=max_depth)
+    return FittedTree(fitted.nodes.drop("tree"), fitted.predictions.drop("tree", "unseen"))
+
+
 def classify(
     nodes: DataFrame,
     rows: DataFrame,

@@ -7,6 +7,7 @@ that compare or explain the chosen models then do not refit them.
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.impurity import CRITERIA, Impurity
 from tabclass.operators.encode import collect_vocabulary, indices_column, onehot_vocabulary
-from tabclass.operators.logistic import DescentRun, LinearModel, collapse, gradient_descent
-from tabclass.operators.tree import FittedTree, grow_tree
+from tabclass.operators.logistic import DescentRun, LinearModel, gradient_descent, pack_rows
+from tabclass.operators.tree import FittedTree, TreeSpec, grow_tree, grow_trees
 from tabclass.plans.inputs import split_labelled
-from tabclass.plans.memo import in_parallel, remember, session_key
+from tabclass.plans.memo import remember, session_key
 from tabclass.schema import MEASUREMENTS, TRAITS
 from tabclass.session import run_folder
+from tabclass.sources.sinks import write_table
 
 # The logistic grid: learning rates (outer loop) by iteration counts.
 GRID_LRS = (0.01, 0.1, 0.5)
@@ -31,17 +33,13 @@ def split_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return split_labelled(spark, table_dir)
 
 
+KEPT = ["specimen_id", "split", "label"]
+
+
 def grow_on(spark: SparkSession, table_dir: str, folder: str, impurity: Impurity, measurements=()) -> FittedTree:
     """The unpruned tree of the training rows, with every labelled row classified."""
-    return grow_tree(
-        split_rows(spark, table_dir),
-        folder,
-        TRAITS,
-        measurements,
-        impurity,
-        keep=["specimen_id", "split", "label"],
-        counted="split = 'train'",
-    )
+    rows = split_rows(spark, table_dir)
+    return grow_tree(rows, folder, TRAITS, measurements, impurity, keep=KEPT, counted="split = 'train'")
 
 
 def fitted_tree(
@@ -56,6 +54,20 @@ def fitted_tree(
     return remember(session_key(spark, table_dir, "tree", criterion, with_measurements), build)
 
 
+def both_trees(spark: SparkSession, table_dir: str) -> dict[str, FittedTree]:
+    """The trees of both criteria, grown in one set of level jobs."""
+
+    def build() -> FittedTree:
+        specs = [TreeSpec(name, impurity) for name, impurity in CRITERIA.items()]
+        folder = run_folder(spark, "trees", table_dir)
+        return grow_trees(split_rows(spark, table_dir), folder, specs, TRAITS, keep=KEPT, counted="split = 'train'")
+
+    grown = remember(session_key(spark, table_dir, "both_trees"), build)
+    own = {c: [df.where(F.col("tree") == c).drop("tree", "unseen") for df in (grown.nodes, grown.predictions)] for c in CRITERIA}
+    # Jobs that ask for one of these trees later need not grow it again.
+    return {c: remember(session_key(spark, table_dir, "tree", c, False), lambda c=c: FittedTree(*own[c])) for c in CRITERIA}
+
+
 @dataclass
 class TreeChoice:
     criterion: str
@@ -67,8 +79,7 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
     """Entropy and Gini trees scored on validation; entropy wins ties."""
 
     def build() -> TreeChoice:
-        names = list(CRITERIA)
-        trees = dict(zip(names, in_parallel(*[lambda c=c: fitted_tree(spark, table_dir, c) for c in names])))
+        trees = both_trees(spark, table_dir)
         scores = []
         for name, tree in trees.items():
             hit = (F.col("prediction") == F.col("label")).cast("double")
@@ -85,7 +96,7 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
 class Encoded:
     vocab: list[tuple[int, str, str, str]]
     rows: DataFrame  # specimen_id, split, label, indices (persisted)
-    base: DataFrame  # collapsed train + val rows, checkpointed
+    base: DataFrame  # packed train + val rows, stored
 
     @property
     def width(self) -> int:
@@ -96,15 +107,21 @@ class Encoded:
         return [v[3] for v in self.vocab]
 
 
+def packed(spark: SparkSession, table_dir: str, rows: DataFrame, part: str = "split") -> DataFrame:
+    """The blocks of ``pack_rows``, written once for all passes."""
+    folder = posixpath.join(run_folder(spark, "packed_rows", table_dir), "blocks")
+    return spark.read.parquet(write_table(pack_rows(rows, part), folder))
+
+
 def encoded(spark: SparkSession, table_dir: str) -> Encoded:
     """One-hot rows of every labelled specimen against the training
-    vocabulary, plus the collapsed training/validation base for descent."""
+    vocabulary, plus the packed training and validation rows for descent."""
 
     def build() -> Encoded:
         df = split_rows(spark, table_dir)
         vocab = collect_vocabulary(onehot_vocabulary(df.where(F.col("split") == "train")))
         rows = df.select("specimen_id", "split", "label", indices_column(vocab).alias("indices")).persist()
-        base = collapse(rows.where(F.col("split").isin("train", "val"))).checkpoint()
+        base = packed(spark, table_dir, rows.where(F.col("split").isin("train", "val")))
         return Encoded(vocab, rows, base)
 
     return remember(session_key(spark, table_dir, "encoded"), build)

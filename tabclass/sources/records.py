@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tabclass.session import is_complete, list_folders
 
@@ -43,6 +43,21 @@ class Records:
             self._done[name] = attempt
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def measured(
+        self, name: str, build: Callable[[], DataFrame], values: Mapping[str, Column], partition_by: Sequence[str] = ()
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """``table`` and aggregates of its rows, taken while they are written.
+
+        A table that an earlier run completed is aggregated instead.
+        """
+        named = [value.alias(key) for key, value in values.items()]
+        if name in self:
+            df = self.table(name, build, partition_by)
+            return df, df.agg(*named).first().asDict()
+        seen = Observation()
+        df = self.table(name, lambda: build().observe(seen, *named), partition_by)
+        return df, seen.get
+
     def together(self, tables: Sequence[str], like: DataFrame) -> DataFrame:
         """Several tables named ``<kind>=<number>`` with the columns of ``like``, read as one."""
         reader = self.spark.read.schema(like.schema).option("basePath", self.folder)

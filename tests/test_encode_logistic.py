@@ -33,13 +33,11 @@ def test_encoding_has_one_index_per_trait_and_unseen_values_vanish(spark):
     other = spark.createDataFrame([(99, "q", None, "p")], "specimen_id long, odor string, root string, veil string")
     got = encode.onehot_encode(other, vocab, ["specimen_id"], TINY_TRAITS).first()["indices"]
     assert got == [6]
-    joined = encode.onehot_encode_by_join(other, vocab, ["specimen_id"], TINY_TRAITS).first()["indices"]
-    assert joined == [6]
 
 
 def test_one_gradient_step_from_zero(spark):
     _, rows = _encoded(spark)
-    (run,) = logistic.gradient_descent(logistic.collapse(rows).checkpoint(), 7, [0.5], 1)
+    (run,) = logistic.gradient_descent(logistic.pack_rows(rows), 7, [0.5], 1)
     assert run.model.weights == pytest.approx([-0.03125, 0.09375, -0.0625, -0.0625, 0.0625, 0.0, 0.0])
     assert run.model.bias == pytest.approx(0.0)
 
@@ -55,11 +53,10 @@ def _numpy_descent(x: np.ndarray, y: np.ndarray, lr: float, steps: int):
 
 
 def test_descent_matches_numpy_for_several_rates(spark):
-    # Made-up rows with repeats, so the collapsed weights matter.
     rows = [(i, [i % 3, 3 + (i % 2), 5 + (i % 4 == 0)], int(i % 3 == 0 or i % 5 == 0), "train") for i in range(40)]
     rows += [(100 + i, [i % 3, 3, 5], i % 2, "val") for i in range(10)]
     df = spark.createDataFrame(rows, "specimen_id long, indices array<int>, label int, split string")
-    base = logistic.collapse(df).checkpoint()
+    base = logistic.pack_rows(df).cache()
     runs = logistic.gradient_descent(base, 7, [0.1, 0.5], 6, snapshot_at=[3], trace=True)
     train = [r for r in rows if r[3] == "train"]
     x = np.zeros((len(train), 7))

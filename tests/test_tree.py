@@ -145,6 +145,32 @@ def test_growth_classifies_counted_and_other_rows(spark):
     assert set(new["leaf_id"][1:]) <= {"F"} and nodes[new["leaf_id"]].is_leaf
 
 
+def test_trees_that_leave_out_a_group_grow_together(spark, scratch):
+    rows = [(*r, f"g{i % 3}") for i, r in enumerate(_random_rows(11, 240, 3, 0))]
+    names = ["t0", "t1", "t2"]
+    df = spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int, part string")
+    specs = [tree.TreeSpec(f"{name} {g}", i, g) for name, i in (("e", imp.entropy), ("g", imp.gini)) for g in ("g0", "g1", None)]
+    grown = tree.grow_trees(df, scratch, specs, names, keep=["part"], group="part")
+    references = {"e": entropy, "g": gini}
+    for spec in specs:
+        nodes = {n["node_id"]: n for n in grown.nodes.where(F.col("tree") == spec.name).collect()}
+        learned = [r[:-1] for r in rows if r[-1] != spec.left_out]
+        _compare(nodes, brute_tree(learned, 3, references[spec.name[0]]), names)
+        reached = grown.predictions.where(F.col("tree") == spec.name).collect()
+        assert len(reached) == len(rows) and all(nodes[r["leaf_id"]].is_leaf for r in reached)
+        assert all(r["unseen"] == (r["part"] == spec.left_out) for r in reached)
+
+
+def test_only_the_smaller_children_are_counted(spark, scratch, monkeypatch):
+    df = spark.createDataFrame(_random_rows(5, 300, 3, 0), "t0 string, t1 string, t2 string, label int")
+    move, seen = tree._move, []
+    monkeypatch.setattr(tree, "_move", lambda rows, tests, n: seen.append(move(rows, tests, n)) or seen[-1])
+    fit(df, ["t0", "t1", "t2"], folder=scratch)
+    for moved in seen:
+        split = moved.where("length(_node) > 1").groupBy(F.expr("substring(_node, 1, length(_node) - 1)").alias("split"))
+        assert split.agg(F.count_if("_smaller").alias("n"), F.count("*").alias("all")).where("2 * n > all").isEmpty()
+
+
 def test_stopped_growth_continues_from_its_last_level(spark, scratch, monkeypatch):
     df = spark.createDataFrame(_random_rows(5, 150, 3, 0), "t0 string, t1 string, t2 string, label int")
     names = ["t0", "t1", "t2"]
@@ -162,7 +188,7 @@ def test_stopped_growth_continues_from_its_last_level(spark, scratch, monkeypatc
         fit(df, names, folder=scratch)
     monkeypatch.undo()
     recorded = set(os.listdir(scratch))
-    assert {name.split("-")[0] for name in recorded} >= {"tests=00000", "tests=00001", "rows=00002"}
+    assert {name.split("-")[0] for name in recorded} >= {"counts=00000", "tests=00001", "rows=00002"}
     _, resumed = fit(df, names, folder=scratch)
     assert resumed == whole
     # Nothing recorded before the stop was written again.
