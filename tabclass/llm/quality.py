@@ -29,43 +29,26 @@ FEATURES: dict[str, str] = {
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a 3-word window which the text has twice or more.
 
-    Each window's hash gives its lowest bits to the window's place, so one sort
-    puts equal windows side by side and still tells where they are.
+    One sort by the windows' hashes puts equal ones side by side, each with its place.
     """
 
-    def count(n: Column) -> Column:
-        low = F.pow(F.lit(2.0), F.ceil(F.log2(n.cast("double")))).cast("long") - 1
+    def window(i: Column) -> Column:
+        return F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at"))
 
-        def windows(low: Column) -> Column:
-            def window(i: Column) -> Column:
-                same = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-                return same.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))
+    def twice(ordered: Column) -> Column:
+        def repeated(x: Column, k: Column) -> Column:
+            before, after = F.get(ordered, k - 1)["hash"], F.get(ordered, k + 1)["hash"]
+            return F.coalesce(x["hash"] == before, F.lit(False)) | F.coalesce(x["hash"] == after, F.lit(False))
 
-            packed = F.sort_array(F.transform(F.sequence(F.lit(0), n - 3), window))
+        return F.sort_array(F.transform(F.filter(ordered, repeated), lambda x: x["at"]))
 
-            def twice(ordered: Column) -> Column:
-                def repeated(x: Column, k: Column) -> Column:
-                    # Equal windows differ in the low bits only.
-                    before, after = F.get(ordered, k - 1), F.get(ordered, k + 1)
-                    return F.coalesce(x.bitwiseXOR(before).between(0, low), F.lit(False)) | F.coalesce(
-                        x.bitwiseXOR(after).between(0, low), F.lit(False)
-                    )
+    def covered(at: Column) -> Column:
+        # Each window adds the words up to the next one's start, three at most.
+        added = F.transform(at, lambda p, k: F.least(F.coalesce(F.get(at, k + 1) - p, F.lit(3)), F.lit(3)).cast("long"))
+        return F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x)
 
-                places = F.sort_array(F.transform(F.filter(ordered, repeated), lambda x: x.bitwiseAND(low)))
-                return let(
-                    places,
-                    lambda at: F.aggregate(
-                        F.transform(at, lambda p, k: F.least(F.coalesce(F.get(at, k + 1) - p, F.lit(3)), F.lit(3)).cast("long")),
-                        F.lit(0).cast("long"),
-                        lambda total, x: total + x,
-                    ),
-                )
-
-            return let(packed, twice)
-
-        return let(low, windows)
-
-    return F.when(F.size(words) >= 4, let(F.size(words), count)).otherwise(F.lit(0).cast("long"))
+    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
+    return F.when(F.size(words) >= 4, let(let(windows, twice), covered)).otherwise(F.lit(0).cast("long"))
 
 
 def text_statistics(docs: DataFrame, *more: str) -> DataFrame:
@@ -194,11 +177,11 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, most: int = 12_000)
     own = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     found = (
         text_statistics(own, "quality")
-        .where(~base_failed())
-        .select("quality", *[F.expr(e).alias(name) for name, e in FEATURES.items()])
+        .select("quality", *[F.expr(e).alias(name) for name, e in FEATURES.items()], base_failed().alias("failed"))
         .distinct()
     )
-    rows = sorted(tuple(r) for r in found.collect())
+    # Spark would move this filter below the join and take the statistics of all texts.
+    rows = sorted(tuple(r)[:-1] for r in found.collect() if not r["failed"])
     rows = sorted(rows, key=lambda r: hash(r[1:]))
     return [(dict(zip(FEATURES, r[1:], strict=True)), r[0] == 0) for r in rows]
 
