@@ -45,7 +45,7 @@ from tabclass.sources.records import Records
 NODE_COLUMNS = ["node_id", "depth", "is_leaf", "feature", "value", "gain", "n", "n_pos", "prediction"]
 
 #: A level's rows are read by one task for each so many, if there are not fewer files.
-ROWS_PER_TASK = 25_000
+ROWS_PER_TASK = 5_000
 
 
 @dataclass
@@ -464,6 +464,7 @@ def rule_listing(nodes: DataFrame, criterion: str) -> DataFrame:
     """
     indent = F.repeat(F.lit("   "), F.col("depth"))
     path = F.translate(F.col("node_id"), "TF", "24")
+    threshold = F.col("threshold") if "threshold" in nodes.columns else F.lit(None).cast("double")
     own = F.when(
         F.col("is_leaf"),
         F.concat(
@@ -471,7 +472,8 @@ def rule_listing(nodes: DataFrame, criterion: str) -> DataFrame:
             F.lit(LISTING_LEAF),
             F.when(F.col("prediction") == 1, F.lit(CLASS_NAMES[1])).otherwise(F.lit(CLASS_NAMES[0])),
         ),
-    ).otherwise(F.concat(indent, F.col("feature"), F.lit(" == '"), F.col("value"), F.lit("' ?")))
+    ).when(F.col("value").isNull(), F.concat(indent, F.col("feature"), F.lit(" >= "), _fmt_threshold(threshold), F.lit(" ?")))
+    own = own.otherwise(F.concat(indent, F.col("feature"), F.lit(" == '"), F.col("value"), F.lit("' ?")))
     lines = nodes.select(
         F.inline(
             F.array(

@@ -218,5 +218,7 @@ def test_rules_and_listing(spark):
         "    No:",
         "      --> Comestible",
     ]
+    measured = fit(tiny_labelled(spark), TINY_TRAITS, ["size"])[0].nodes
+    assert tree.rule_listing(measured, "entropy").where("line_no = 3").first()["line"] == "size >= 6.0 ?"
     # Two header lines, three per test (question, Si, No) and one per leaf.
     assert len(lines) == 2 + 3 * 2 + 3
