@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.storage import fresh_folder, numbered
+from tabclass.llm.storage import fresh_folder, stored
 
 #: ASCII characters that are no letters or digits separate words.
 SEPARATORS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -56,14 +56,15 @@ def sketch_lengths(sizes: set[int], threshold: float) -> dict[int, int]:
 class ItemIndex:
     """Sketches and shingles of a bounded block of items."""
 
-    def __init__(self, items: list[tuple[int, str]], words: int, threshold: float) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], words: int, threshold: float, min_words: int = 1) -> None:
         self.threshold = threshold
-        self.items: list[tuple[int, int, frozenset[bytes]]] = []
+        self.items: list[tuple[int | None, int, frozenset[bytes]]] = []
         self.probes: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             # An item of fewer words is one shingle of that many words.
-            n = min(words, len(shingles(text, 1)))
-            if n:
+            length = len(shingles(text, 1))
+            n = min(words, length)
+            if length >= min_words:
                 self.items.append((item_id, n, frozenset(shingles(text, n))))
         lengths = sketch_lengths({len(own) for _, _, own in self.items}, threshold)
         for k, (_, n, own) in enumerate(self.items):
@@ -72,7 +73,7 @@ class ItemIndex:
                 self.probes[n][s].append(k)
         self.probes = {n: dict(own) for n, own in self.probes.items()}
 
-    def find(self, text: str | None) -> list[tuple[int, float]]:
+    def find(self, text: str | None) -> list[tuple[int | None, float]]:
         """``(item_id, containment)`` of every item that the whole text holds."""
         found = []
         for n, probes in self.probes.items():
@@ -87,6 +88,16 @@ class ItemIndex:
         return found
 
 
+def item_indexes(items: DataFrame, words: int, threshold: float, block_bytes: int, min_words: int = 1) -> Iterator[ItemIndex]:
+    """Indexes over all items with at least ``min_words`` words, each of about ``block_bytes`` of text."""
+    texts = items.where("text is not null").select("item_id", "text")
+    volume = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_blocks = max(1, math.ceil(volume / block_bytes))
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+    for block in range(n_blocks):
+        yield ItemIndex([tuple(r) for r in texts.where(block_of == block).collect()], words, threshold, min_words)
+
+
 def contained_items(
     docs: DataFrame,
     items: DataFrame,
@@ -101,17 +112,12 @@ def contained_items(
     the executors in blocks of about ``block_bytes`` of text, one after the other,
     each held against all documents; more items mean more passes, not more
     memory. Nulls and texts without a word hold nothing and are in nothing;
-    equal items are found each under its own id; a repeated row is found again.
+    equal items are found each under its own id, and one without id is found with a
+    null in its place; a repeated row is found again. Documents without id are left out.
     """
     spark = docs.sparkSession
-    texts = items.where("item_id is not null and text is not null").select("item_id", "text")
-    volume = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_blocks = max(1, math.ceil(volume / block_bytes))
     folder = fresh_folder(spark, "contained-items")
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    for block in range(n_blocks):
-        rows = texts.where(block_of == block).collect()
-        index = ItemIndex([tuple(r) for r in rows], words, threshold)
+    for index in item_indexes(items, words, threshold, block_bytes):
 
         def search(batches: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
             for rows in batches:
@@ -120,7 +126,7 @@ def contained_items(
                     for d, text in zip(rows["doc_id"], rows["text"], strict=True)
                     for i, share in index.find(text)
                 ]
-                yield pd.DataFrame(found, columns=["doc_id", "item_id", "containment"])
+                yield pd.DataFrame(found, columns=["doc_id", "item_id", "containment"]).astype({"item_id": "Int64"})
 
         docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(search, PAIRS).write.mode(
             "append"
@@ -128,12 +134,31 @@ def contained_items(
     return spark.read.schema(PAIRS).parquet(folder)
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+def _holds_none(index: ItemIndex, text: Column) -> Column:
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([not index.find(text) for text in texts], dtype="bool")
+
+    return F.pandas_udf(judged, "boolean")(text)
+
+
+def without_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    *,
+    words: int = 5,
+    threshold: float = 0.8,
+    min_words: int = 5,
+    block_bytes: int = 16_000_000,
+) -> DataFrame:
     """``docs`` without the rows that hold an item; other rows stay as they are.
 
-    Each row is judged by its own text, whether or not its ``doc_id`` is null or repeated.
+    Each row is judged by its own text, whether or not its ``doc_id`` is null or repeated,
+    and items count with or without an id. An item of fewer than ``min_words`` words, such
+    as the answer "yes", condemns no document: clean texts have it too.
     """
-    rows = numbered(docs, "searched-rows")
-    found = contained_items(rows.select(F.col("row").alias("doc_id"), "whole.text"), items, **options)
-    held = found.select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(held, "row", "left_anti").select("whole.*")
+    kept = docs
+    for block, index in enumerate(item_indexes(items, words, threshold, block_bytes, min_words)):
+        # A further block works on what the ones before it left, so only one index is held at a time.
+        kept = (stored(kept, "clean-rows") if block else kept).where(_holds_none(index, F.col("text")))
+    return kept

@@ -24,12 +24,13 @@ def test_same_finds_as_comparing_everything(spark):
     for block in (1_000, 16_000_000):
         found = contained_items(d, t, block_bytes=block).collect()
         assert expected and {(r["doc_id"], r["item_id"]) for r in found} == expected
-    assert {r["doc_id"] for r in without_contaminated(d, t).collect()} == {x for x, _ in docs} - {x for x, _ in expected}
+        left = without_contaminated(d, t, min_words=1, block_bytes=block).collect()
+        assert {r["doc_id"] for r in left} == {x for x, _ in docs} - {x for x, _ in expected}
 
 
 def test_odd_rows(spark, odd_documents):
     items = spark.createDataFrame([(1, "same text here"), (2, None), (3, ""), (None, "a"), (4, "?!")], "item_id long, text string")
-    assert sorted((r["doc_id"], r["item_id"]) for r in contained_items(odd_documents, items).collect()) == [(5, 1), (6, 1)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in contained_items(odd_documents, items).collect()) == [(4, None), (5, 1), (6, 1)]
     assert without_contaminated(odd_documents, items.limit(0)).count() == 8
     assert without_contaminated(odd_documents, items).columns == odd_documents.columns
 
@@ -40,3 +41,11 @@ def test_rows_are_judged_by_their_own_text(spark):
     held = [(None, "so what is the largest lake then"), (1, "What is the largest lake?")]
     docs = spark.createDataFrame(clean + held, "doc_id long, text string")
     assert sorted(map(tuple, without_contaminated(docs, items).collect()), key=str) == sorted(clean, key=str)
+
+
+def test_items_without_id_count_and_short_answers_condemn_nothing(spark):
+    items = spark.createDataFrame([(None, "what is the largest lake"), (2, "yes")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "what is the largest lake"), (2, "oh yes"), (3, "no")], "doc_id long, text string")
+    found = [(r["doc_id"], r["item_id"]) for r in contained_items(docs, items).collect()]
+    assert sorted(found) == [(1, None), (2, 2)]
+    assert sorted(r["doc_id"] for r in without_contaminated(docs, items).collect()) == [2, 3]
