@@ -27,10 +27,6 @@ EQUALS = 1  # trait == value
 AT_LEAST = 2  # measurement >= threshold
 FAILS = 3  # a test missing its feature, operator or compared value: always false
 
-# Above this many nodes the literal arrays get too large to ship in every
-# task; callers then route by joins against the node table instead.
-MAX_LITERAL_NODES = 200_000
-
 
 @dataclass
 class FlatTree:
@@ -74,8 +70,6 @@ def route_sql(tree: FlatTree, traits: str, measurements: str | None, start: str)
     ``AT_LEAST`` tests. A null value fails its test; a ``FAILS`` node sends
     every row to its false child.
     """
-    if len(tree) > MAX_LITERAL_NODES:
-        raise ValueError(f"tree has {len(tree)} nodes; route it by joins instead")
     kind = array_sql(tree.kind, "int")
     pos = array_sql(tree.pos, "int")
     tests = []

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.literals import map_literal
+from tabclass.operators.numbering import number_in_order
 from tabclass.operators.prepare import long_traits
 from tabclass.schema import TRAITS
 
@@ -21,10 +22,8 @@ def onehot_vocabulary(train: DataFrame, traits: Sequence[str] = TRAITS) -> DataF
     ``train``, numbered by trait position, then value in code-point order.
     No level is dropped."""
     distinct = long_traits(train, [], traits).select("position", "feature", "value").distinct()
-    # The window numbers the distinct values only: the vocabulary's size.
-    order = Window.orderBy("position", "value")
-    return distinct.select(
-        (F.row_number().over(order) - 1).cast("int").alias("idx"),
+    return number_in_order(distinct, ["position", "value"], "idx").select(
+        F.col("idx").cast("int").alias("idx"),
         "feature",
         "value",
         F.concat_ws("_", "feature", "value").alias("name"),

@@ -2,8 +2,9 @@
 
 All keys are flattened into one forest: every specimen is paired with every
 key's root and walks its tree with one expression (``functions.routing``),
-so scoring is a projection, never a join against the node table. A forest
-too large to travel in the plan is routed level by level with joins.
+so scoring is a projection, never a join against the node table. Published keys
+are written by people and do not grow with the specimens, so they travel in the
+plan. ``key_predict_by_join`` is for generated forests that no single machine holds.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from tabclass.functions.routing import (
     AT_LEAST,
     EQUALS,
     FAILS,
-    MAX_LITERAL_NODES,
     FlatTree,
     nan_to_null,
     route_sql,
@@ -58,9 +58,6 @@ def collect_forest(
 ) -> Forest:
     """Flatten the node table of the given keys (all by default)."""
     nodes = key_nodes if key_ids is None else key_nodes.where(F.col("key_id").isin(list(key_ids)))
-    size = nodes.count()
-    if size > MAX_LITERAL_NODES:
-        raise ValueError(f"{size} key nodes; route by joins instead")
     trait_pos = {t: i for i, t in enumerate(traits, start=1)}
     meas_pos = {m: i for i, m in enumerate(measurements, start=1)}
     rows = sorted(
@@ -132,15 +129,7 @@ def key_predict(
     row of ``specimens`` (expected one row per specimen). Traits are used as
     given: a null value fails every ``==`` test; null and NaN fail ``>=``
     tests."""
-    try:
-        forest = collect_forest(key_nodes, traits, measurements, key_ids)
-    except ValueError as too_big:
-        if "route by joins" not in str(too_big):
-            raise
-        routed = key_predict_by_join(specimens, key_nodes, key_ids, traits, measurements)
-        if keep:
-            routed = routed.join(specimens.select("specimen_id", *keep), "specimen_id")
-        return routed.select("key_id", "specimen_id", *keep, "leaf_id", "prediction")
+    forest = collect_forest(key_nodes, traits, measurements, key_ids)
     rows = with_row_arrays(specimens, ["specimen_id", *keep], traits, measurements)
     results = rows.select("specimen_id", *keep, F.explode(F.expr(forest_results_sql(forest))).alias("_r"))
     return results.select(
@@ -159,7 +148,7 @@ def key_predict_by_join(
     traits: Sequence[str] = TRAITS,
     measurements: Sequence[str] = MEASUREMENTS,
 ) -> DataFrame:
-    """Level-by-level routing for forests too large for plan literals.
+    """``key_predict`` level by level, with the nodes as a table throughout.
 
     Each level joins the rows still at an internal node to that node's test.
     The frontier is checkpointed every few levels so the plan stays short.

@@ -32,12 +32,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain
 from tabclass.functions.routing import quote
 from tabclass.operators.gains import nested_array, range_bounds, running_from_top
+from tabclass.operators.numbering import number_in_order
 from tabclass.operators.prepare import class_name, measurement_array, trait_array
 from tabclass.schema import CLASS_NAMES, LISTING_LEAF, LISTING_NO, LISTING_RULE, LISTING_TITLE, LISTING_YES
 from tabclass.sources.records import Records
@@ -454,13 +455,14 @@ def path_rules(nodes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def rule_listing(nodes: DataFrame, criterion: str) -> DataFrame:
+def rule_listing(nodes: DataFrame, criterion: str, ranges: int | None = None) -> DataFrame:
     """The tree as indented text lines ``(line_no, line)``, pre-order with
     the true branch first.
 
     Every line gets a sort key built from its node path (``T`` -> 2,
     ``F`` -> 4) and a slot digit: 0 for the node's own line, 1 for ``Si:``,
-    3 for ``No:``. Sorting the keys gives the pre-order listing.
+    3 for ``No:``. Sorting the keys gives the pre-order listing; ``ranges`` tasks
+    number it (by default as many as shuffles have partitions).
     """
     indent = F.repeat(F.lit("   "), F.col("depth"))
     path = F.translate(F.col("node_id"), "TF", "24")
@@ -494,11 +496,8 @@ def rule_listing(nodes: DataFrame, criterion: str) -> DataFrame:
     header = nodes.sparkSession.createDataFrame(
         [("!0", LISTING_TITLE.format(criterion=criterion)), ("!1", LISTING_RULE)], "key string, line string"
     )
-    # The listing has one line per node or so: a model-sized sort.
-    order = Window.orderBy("key")
-    return header.unionByName(lines.select("key", "line")).select(
-        F.row_number().over(order).cast("int").alias("line_no"), "line"
-    )
+    listing = number_in_order(header.unionByName(lines.select("key", "line")), ["key"], "place", ranges)
+    return listing.select((F.col("place") + 1).cast("int").alias("line_no"), "line")
 
 
 def leaf_coverage(

@@ -3,8 +3,8 @@
 A weight set maps ``(trait, value)`` pairs to weights, plus an intercept
 (``idx = -1``). Scoring looks every trait value up in one map literal per
 trait whose entries hold the weights of all models, so each specimen gets
-all its scores in one projection. Weight tables too large for literals are
-scored by a join instead.
+all its scores in one projection. Published sets do not grow with the specimens;
+``weight_set_scoring_by_join`` is for generated ones that no single machine holds.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from tabclass.functions.ratios import sigmoid
 from tabclass.operators.prepare import long_traits
 from tabclass.schema import TRAITS
 
-# Weight rows up to this count travel as plan literals.
-MAX_LITERAL_WEIGHTS = 1_000_000
-
 
 def _score_columns(z) -> list:
     p = sigmoid(z)
@@ -31,12 +28,10 @@ def _score_columns(z) -> list:
 
 def collect_weight_sets(
     weight_sets: DataFrame, model_ids: Sequence[int] | None = None, traits: Sequence[str] = TRAITS
-) -> tuple[list[int], list[float], dict[str, dict[str, list[float]]]] | None:
+) -> tuple[list[int], list[float], dict[str, dict[str, list[float]]]]:
     """Model ids, intercepts and per-trait ``value -> weights by model``
-    maps, or None when the table is too large for plan literals."""
+    maps."""
     ws = weight_sets if model_ids is None else weight_sets.where(F.col("model_id").isin(list(model_ids)))
-    if ws.count() > MAX_LITERAL_WEIGHTS:
-        return None
     rows = ws.collect()
     models = sorted({r["model_id"] for r in rows})
     slot = {m: k for k, m in enumerate(models)}
@@ -90,12 +85,6 @@ def weight_set_scoring(
     every model and row of ``specimens``. Values match weights exactly as
     stored; a null or unknown value adds nothing."""
     collected = collect_weight_sets(weight_sets, model_ids, traits)
-    if collected is None:
-        ws = weight_sets if model_ids is None else weight_sets.where(F.col("model_id").isin(list(model_ids)))
-        scored = weight_set_scoring_by_join(specimens, ws, traits)
-        if keep:
-            scored = scored.join(specimens.select("specimen_id", *keep), "specimen_id")
-        return scored.select("model_id", "specimen_id", *keep, "z", "probability", "prediction")
     scored = specimens.select("specimen_id", *keep, F.inline(model_scores(*collected, traits)))
     return scored.select("model_id", "specimen_id", *keep, *_score_columns(F.col("z")))
 
@@ -103,7 +92,7 @@ def weight_set_scoring(
 def weight_set_scoring_by_join(
     specimens: DataFrame, weight_sets: DataFrame, traits: Sequence[str] = TRAITS
 ) -> DataFrame:
-    """Join-based scoring for weight tables too large for plan literals."""
+    """``weight_set_scoring`` with the weights as a table throughout."""
     models = sorted(r[0] for r in weight_sets.select("model_id").distinct().collect())
     terms = weight_sets.where(F.col("idx") >= 0).select("model_id", "feature", "value", "weight")
     hits = (
@@ -117,7 +106,7 @@ def weight_set_scoring_by_join(
     z = F.coalesce(F.col("_b"), F.lit(0.0)) + F.coalesce(F.col("_sum"), F.lit(0.0))
     return (
         pairs.join(hits, ["model_id", "specimen_id"], "left")
-        .join(F.broadcast(intercepts), "model_id", "left")
+        .join(intercepts, "model_id", "left")
         .select("model_id", "specimen_id", *_score_columns(z))
     )
 

@@ -219,8 +219,6 @@ def key_vs_weights_agreement(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     forest = key_ops.collect_forest(_key_nodes(spark, table_dir))
     collected = weight_ops.collect_weight_sets(_weight_sets(spark, table_dir))
-    if collected is None:
-        raise ValueError("weight table too large for the per-specimen agreement job")
     rows = key_ops.with_row_arrays(raw_specimens(spark, table_dir), TRAITS, TRAITS, MEASUREMENTS).select(
         F.expr(key_ops.forest_results_sql(forest)).alias("_k"), weight_ops.model_scores(*collected).alias("_m")
     )
@@ -324,8 +322,6 @@ def score_unjudged_specimens(
     waiting = raw_specimens(spark, table_dir).join(judged, "specimen_id", "left_anti")
     forest = key_ops.collect_forest(nodes, key_ids=[key_id])
     collected = weight_ops.collect_weight_sets(ws, [model_id])
-    if collected is None:
-        raise ValueError("weight set too large for literal scoring")
     scored = key_ops.with_row_arrays(waiting, ["specimen_id", *TRAITS], TRAITS, MEASUREMENTS).select(
         "specimen_id",
         F.element_at(F.expr(key_ops.forest_results_sql(forest)), 1).alias("_k"),

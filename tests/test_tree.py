@@ -220,5 +220,8 @@ def test_rules_and_listing(spark):
     ]
     measured = fit(tiny_labelled(spark), TINY_TRAITS, ["size"])[0].nodes
     assert tree.rule_listing(measured, "entropy").where("line_no = 3").first()["line"] == "size >= 6.0 ?"
+    spread = tree.rule_listing(nodes, "entropy", ranges=4)
+    assert spread.rdd.getNumPartitions() > 1
+    assert [r["line"] for r in spread.orderBy("line_no").collect()] == lines
     # Two header lines, three per test (question, Si, No) and one per leaf.
     assert len(lines) == 2 + 3 * 2 + 3
