@@ -184,22 +184,27 @@ def train_tagger(
     return model
 
 
-def language_sample(docs: DataFrame, per_language: int = 400, chars: int = 2000) -> DataFrame:
+def language_sample(docs: DataFrame, per_language: int = 400, chars: int = 2000, slices: int = 64) -> DataFrame:
     """``text, lang``: up to ``per_language`` labelled texts of each language.
 
     The smallest hashes of ``doc_id`` decide, so the choice is the same in every
     run. Of a long text, ``chars`` characters from a place that the hash
-    chooses are taken.
+    chooses are taken. Most rows may share a language, so the choice is first made
+    among the input partitions of each of ``slices`` groups, then among its results.
+    Rows without language or text are left out; a repeated row can be taken again.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id")
     start = F.pmod(F.xxhash64(F.lit("start"), "doc_id"), F.greatest(F.length("text") - chars, F.lit(1)))
-    return (
-        docs.where("lang is not null and text is not null and text != ''")
-        .select("lang", order.alias("order"), F.col("text").substr(start.cast("int") + 1, F.lit(chars)).alias("text"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-        .where(F.col("rank") <= per_language)
-        .select("text", "lang")
+    rows = docs.where("lang is not null and text is not null and text != ''").select(
+        "lang",
+        order.alias("order"),
+        F.col("text").substr(start.cast("int") + 1, F.lit(chars)).alias("text"),
+        (F.spark_partition_id() % slices).alias("slice"),
     )
+    for group in (["lang", "slice"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order", "text"))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= per_language).drop("rank")
+    return rows.select("text", "lang")
 
 
 def fit_language_model(docs: DataFrame, **options) -> ByteTagger:

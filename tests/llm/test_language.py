@@ -2,7 +2,29 @@ from __future__ import annotations
 
 import numpy as np
 
-from tabclass.llm.language import UNKNOWN, fit_language_model, identify_languages, train_tagger
+from tabclass.llm.language import UNKNOWN, fit_language_model, identify_languages, language_sample, train_tagger
+
+
+def test_sample_does_not_depend_on_partitions(spark, documents):
+    few = {(r["text"], r["lang"]) for r in language_sample(documents.coalesce(1), 20).collect()}
+    many = language_sample(documents.repartition(13), 20, slices=3)
+    assert {(r["text"], r["lang"]) for r in many.collect()} == few
+    labelled = documents.where("lang is not null and text != ''").groupBy("lang").count().collect()
+    taken = {r["lang"]: r["count"] for r in many.groupBy("lang").count().collect()}
+    assert taken == {r["lang"]: min(20, r["count"]) for r in labelled}
+
+
+def test_document_chances_are_the_mean_over_all_bytes():
+    model = train_tagger([b"abcabc", b"xyzxyz"], ["x", "y"], size=3, window=5, steps=20)
+    text = b"abcxyzabcxyza"
+    # The network reads windows of its own length; the last one is filled up with zeros.
+    total = np.zeros(2)
+    for at in range(0, len(text), 5):
+        part = text[at : at + 5]
+        chances = model.positions(np.frombuffer(part.ljust(5, b"\0"), "u1").reshape(5, 1))
+        total += chances[:, : len(part), 0].sum(1)
+    assert np.allclose(model.documents([b"", text])[1], total / len(text), atol=1e-5)
+    assert not model.documents([b"", text])[0].any()
 
 
 def test_held_out_documents_get_their_language(spark, documents):
