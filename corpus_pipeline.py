@@ -6,7 +6,7 @@ so a lost executor or a failed stage never repeats the earlier ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,18 @@ from tabclass.llm import containment, language, packing, queries, simhash, toxic
 from tabclass.llm.storage import stored
 
 
-def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents with a letter in their text; only texts without any go.
+def known_language(
+    spark: SparkSession, docs: DataFrame, table_dir: str, languages: Sequence[str] | None = None, min_score: float = 0.3
+) -> DataFrame:
+    """Documents in one of ``languages``, by default in any that was learned.
 
-    Every other text counts as the likeliest of the learned languages, so one in a
-    language that was not learned stays. Without a learned language nothing stays.
+    Texts without a letter go, and so do those for which no language reaches
+    ``min_score``: the network is undecided then. Without a learned language
+    nothing stays.
     """
     found = language.language_of(queries.language_model(docs), F.col("text"))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    wanted = F.lit(True) if languages is None else found["lang"].isin(*languages)
+    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= min_score) & wanted)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
