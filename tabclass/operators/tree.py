@@ -29,13 +29,16 @@ positives are a strict majority.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.impurity import GAIN_DECIMALS, Impurity, entropy, gain
+from tabclass.functions.literals import map_literal
 from tabclass.functions.routing import quote
 from tabclass.operators.gains import nested_array, range_bounds, running_from_top
 from tabclass.operators.numbering import number_in_order
@@ -46,7 +49,10 @@ from tabclass.sources.records import Records
 NODE_COLUMNS = ["node_id", "depth", "is_leaf", "feature", "value", "gain", "n", "n_pos", "prediction"]
 
 #: A level's rows are read by one task for each so many, if there are not fewer files.
-ROWS_PER_TASK = 5_000
+ROWS_PER_TASK = 20_000
+
+#: Rows are written after so many levels. Moving them again costs less than each write.
+LEVELS_A_WRITE = 2
 
 
 @dataclass
@@ -80,42 +86,74 @@ class _Features:
 
     traits: Sequence[str]
     measurements: Sequence[str]
+    values: dict[tuple[int, str], str]  # the code of every value, by the place of its trait and the value
     gain: Column
     bounds: Column | None  # cut points of each measurement's ranges
 
     @classmethod
-    def of(cls, traits: Sequence[str], measurements: Sequence[str], trees: Sequence[TreeSpec], bounds: list) -> _Features:
+    def of(
+        cls, traits: Sequence[str], measurements: Sequence[str], trees: Sequence[TreeSpec], values: dict, bounds: list
+    ) -> _Features:
         counts = [F.col(c) for c in ("n", "n_pos", "n_true", "n_pos_true")]
         found, *others = list(dict.fromkeys(t.impurity for t in trees))
         chosen = gain(found, *counts)
         for impurity in others:
             own = [i for i, t in enumerate(trees) if t.impurity is impurity]
             chosen = F.when(F.col("_tree").isin(own), gain(impurity, *counts)).otherwise(chosen)
-        at = F.col("_at") - len(traits)
-        return cls(traits, measurements, chosen.alias("gain"), F.get(nested_array(bounds), at) if measurements else None)
+        cuts = F.get(nested_array(bounds), F.col("_at") - len(traits)) if measurements else None
+        return cls(traits, measurements, values, chosen.alias("gain"), cuts)
+
+
+CELL = ["_at", "code", "threshold"]
+DIGITS = string.digits + string.ascii_uppercase + string.ascii_lowercase  # in code-point order
+
+
+def _known_values(rows: DataFrame) -> DataFrame:
+    """Every trait value of ``rows`` with the place of its trait."""
+    return rows.selectExpr("posexplode(_traits) AS (_at, value)").where("value IS NOT NULL").distinct()
 
 
-CELL = ["_at", "value", "threshold"]
+def _codes(known: Sequence[tuple[int, str]]) -> dict[tuple[int, str], str]:
+    """A code for each value of a trait, all of one length and in the values' order."""
+    ranks: dict[tuple[int, str], int] = {}
+    for at, values in groupby(sorted(known), key=lambda k: k[0]):  # Python orders strings by code point, as Spark does
+        ranks |= {key: i for i, key in enumerate(values)}
+    length = 1
+    while len(DIGITS) ** length <= max(ranks.values(), default=0):
+        length += 1
+    return {k: "".join(DIGITS[i // len(DIGITS) ** d % len(DIGITS)] for d in reversed(range(length))) for k, i in ranks.items()}
 
 
-def _cells(rows: DataFrame, features: _Features, *columns: str) -> DataFrame:
-    """``columns`` and one row per feature: its place, and its ``value`` or ``threshold``."""
-    cells = rows.selectExpr(*columns, "posexplode(_traits) AS (_at, value)").where("value IS NOT NULL")
-    cells = cells.selectExpr("*", "CAST(NULL AS DOUBLE) AS threshold")
+def _coded(traits: Sequence[str], values: dict[tuple[int, str], str]) -> Column:
+    """The row's trait values as one string of codes: cheap to move, however many traits
+    there are. Blank where no tree can test for the value."""
+    blank = F.lit(" " * len(next(iter(values.values()), " ")))
+    cells = []
+    for at, trait in enumerate(traits):
+        own = [(value, code) for (place, value), code in values.items() if place == at]
+        cells.append(F.coalesce(F.try_element_at(map_literal(own, "string", "string"), F.col(trait)), blank) if own else blank)
+    return F.concat(*cells) if cells else F.lit("")
+
+
+def _cell_counts(rows: DataFrame, features: _Features, *keys: str) -> DataFrame:
+    """Rows and positives by ``keys`` and cell: a feature's place with a ``code`` or ``threshold``."""
+    sums = [F.expr("count(*) AS n_at"), F.expr("sum(_label) AS n_pos_at")]
+    length = len(next(iter(features.values.values()), " "))
+    codes = ", ".join(f"substring(_traits, {at * length + 1}, {length})" for at in range(len(features.traits)))
+    cells = rows.selectExpr(*keys, "_label", f"posexplode(array({codes})) AS (_at, code)")
+    cells = cells.where(F.col("code") != " " * length)
+    counts = cells.groupBy(*keys, "_at", "code").agg(*sums).withColumn("threshold", F.lit(None).cast("double"))
     if features.measurements:
-        measured = rows.selectExpr(*columns, "posexplode(_meas) AS (_place, threshold)").where("threshold IS NOT NULL")
-        places = f"_place + {len(features.traits)} AS _at"
-        cells = cells.unionByName(measured.selectExpr("* EXCEPT (_place)", places, "CAST(NULL AS STRING) AS value"))
-    return cells
+        measured = rows.selectExpr(*keys, "_label", "posexplode(_meas) AS (_at, threshold)").where("threshold IS NOT NULL")
+        measured = measured.groupBy(*keys, "_at", "threshold").agg(*sums)
+        places = F.col("_at") + len(features.traits)
+        counts = counts.unionByName(measured.withColumns({"_at": places, "code": F.lit(None).cast("string")}))
+    return counts
 
 
 def _root_counts(start: DataFrame, roots: DataFrame, n_trees: int, features: _Features) -> DataFrame:
     """The counts of every tree's root: those of all rows minus its left-out group's own."""
-    per_group = (
-        _cells(start.where("_counted"), features, "_group", "_label")
-        .groupBy("_group", *CELL)
-        .agg(F.expr("count(*) AS n_at"), F.expr("sum(_label) AS n_pos_at"))
-    )
+    per_group = _cell_counts(start.where("_counted"), features, "_group")
     totals = per_group.groupBy(*CELL).agg(F.expr("sum(n_at) AS n_at"), F.expr("sum(n_pos_at) AS n_pos_at"))
     every = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("_tree")
     own = per_group.join(roots.select("_tree", "_left_out"), F.expr("_group = _left_out")).selectExpr("_tree", *CELL, "-n_at AS n_at", "-n_pos_at AS n_pos_at")
@@ -132,7 +170,7 @@ def _root_counts(start: DataFrame, roots: DataFrame, n_trees: int, features: _Fe
 
 def _child_counts(moved: DataFrame, counts: DataFrame, tests: DataFrame, features: _Features) -> DataFrame:
     """The counts of the next level's open nodes, from the smaller child of each split."""
-    small = _cells(moved.where("_smaller"), features, "_tree", "substring(_node, 1, length(_node) - 1) AS _node", "_label")
+    small = moved.where("_smaller").withColumn("_node", F.expr("substring(_node, 1, length(_node) - 1)"))
     nothing = [f"CAST(NULL AS BIGINT) AS {c}" for c in ("n_all", "n_pos_all", "n", "n_pos", "n_true", "n_pos_true")]
     parents = (
         counts.drop("n", "n_pos")
@@ -142,7 +180,8 @@ def _child_counts(moved: DataFrame, counts: DataFrame, tests: DataFrame, feature
     )
     summed = ["n_own", "n_pos_own", "n_all", "n_pos_all"]
     both = (
-        small.selectExpr("_tree", "_node", *CELL, "1L AS n_own", "CAST(_label AS BIGINT) AS n_pos_own", *nothing)
+        _cell_counts(small, features, "_tree", "_node")
+        .selectExpr("_tree", "_node", *CELL, "n_at AS n_own", "n_pos_at AS n_pos_own", *nothing)
         .unionByName(parents)
         .groupBy("_tree", "_node", *CELL)
         .agg(*[F.sum(c).alias(c) for c in summed], *[F.max(c).alias(c) for c in ("n", "n_pos", "n_true", "n_pos_true")])
@@ -162,13 +201,15 @@ def _child_counts(moved: DataFrame, counts: DataFrame, tests: DataFrame, feature
 
 
 _TRUE_IS_SMALLER = "2 * n_true <= n"
-_HAS_OPEN_CHILD = "(n_pos_true > 0 AND n_pos_true < n_true) OR (n_pos_true < n_pos AND n_pos - n_pos_true < n - n_true)"
+_TRUE_IS_OPEN = "n_pos_true > 0 AND n_pos_true < n_true"
+_FALSE_IS_OPEN = "n_pos_true < n_pos AND n_pos - n_pos_true < n - n_true"
+_HAS_OPEN_CHILD = f"({_TRUE_IS_OPEN}) OR ({_FALSE_IS_OPEN})"
 
 
 def _best_tests(counts: DataFrame, features: _Features) -> DataFrame:
     """The best valid test of every counted node that has one."""
-    columns = ["_tree", "_node", "n", "n_pos", "_at + 1 AS position", "value", "threshold", "n_true", "n_pos_true"]
-    traits = counts.where("value IS NOT NULL").withColumnsRenamed({"n_at": "n_true", "n_pos_at": "n_pos_true"})
+    columns = ["_tree", "_node", "n", "n_pos", "_at + 1 AS position", "code", "threshold", "n_true", "n_pos_true"]
+    traits = counts.where("threshold IS NULL").withColumnsRenamed({"n_at": "n_true", "n_pos_at": "n_pos_true"})
     tests = traits.selectExpr(*columns)
     if features.measurements:
         measured = counts.where("threshold IS NOT NULL")
@@ -182,7 +223,7 @@ def _best_tests(counts: DataFrame, features: _Features) -> DataFrame:
         .groupBy("_tree", "_node")
         .agg(
             F.expr(
-                f"min(struct(-{rounded} AS _rank, position, value, threshold, gain, n, n_pos, n_true, n_pos_true)) AS b"
+                f"min(struct(-{rounded} AS _rank, position, code, threshold, gain, n, n_pos, n_true, n_pos_true)) AS b"
             )
         )
         .selectExpr("_tree", "_node", "b.*")
@@ -196,7 +237,7 @@ def _move(rows: DataFrame, tests: DataFrame, n_traits: int) -> DataFrame:
     ``_smaller`` marks the rows to count for the next level.
     """
     passes = (
-        "coalesce(get(_traits, position - 1) = value, "
+        "coalesce(substring(_traits, (position - 1) * length(code) + 1, length(code)) = code, "
         f"get(_meas, position - 1 - {n_traits}) >= threshold, false)"
     )
     kept = [quote(c) for c in rows.columns if c not in ("_node", "_n", "_n_pos", "_open", "_smaller")]
@@ -219,8 +260,11 @@ def _move(rows: DataFrame, tests: DataFrame, n_traits: int) -> DataFrame:
 def _node_table(roots: DataFrame, tests: DataFrame, trees: Sequence[TreeSpec], features: _Features) -> DataFrame:
     """All nodes: the roots and both children of every test."""
     names = F.array(*[F.lit(c) for c in [*features.traits, *features.measurements]])
+    coded = [(f"{at + 1} {code}", value) for (at, value), code in features.values.items()]
+    value_of = map_literal(coded, "string", "string")
     tests = tests.select(
         "*",
+        F.try_element_at(value_of, F.concat_ws(" ", "position", "code")).alias("value"),
         F.get(names, F.col("position") - 1).alias("feature"),
         F.when(F.col("position") > len(features.traits), ">=").otherwise("==").alias("op"),
     )
@@ -276,10 +320,12 @@ def grow_trees(
     """
     spark = rows.sparkSession
     records = Records(spark, folder)
+    known = records.table("values", lambda: _known_values(rows.where(counted).select(trait_array(traits).alias("_traits"))))
+    values = _codes([tuple(r) for r in known.collect()])
     arrays = rows.select(
         *keep,
-        trait_array(traits).alias("_traits"),
-        (measurement_array(measurements) if measurements else F.array().cast("array<double>")).alias("_meas"),
+        _coded(traits, values).alias("_traits"),
+        (measurement_array(measurements) if measurements else F.lit(None).cast("array<double>")).alias("_meas"),
         F.col("label").cast("int").alias("_label"),
         F.expr(f"coalesce({counted}, false)").alias("_counted"),
         F.expr(group).alias("_group"),
@@ -295,7 +341,7 @@ def grow_trees(
     of_roots = [(i, "r", t.left_out, *[x - y for x, y in zip((n, n_pos), own.get(t.left_out, (0, 0)))]) for i, t in enumerate(trees)]
     roots = spark.createDataFrame(of_roots, "_tree int, _node string, _left_out string, n long, n_pos long")
     bounds = range_bounds(start.where("_counted"), "_meas", len(measurements)) if measurements else []
-    features = _Features.of(traits, measurements, trees, bounds)
+    features = _Features.of(traits, measurements, trees, values, bounds)
     types = {"_tree": "int", "_node": "string", "_left_out": "string", "_n": "long", "_n_pos": "long"}
     at_root = F.inline(F.array(*[F.struct(*[F.lit(v).cast(t).alias(c) for v, (c, t) in zip(r, types.items())]) for r in of_roots]))
     moving = start.select("*", at_root).selectExpr(
@@ -303,30 +349,31 @@ def grow_trees(
         "_counted AND NOT (_left_out IS NOT NULL AND _group <=> _left_out) AS _counted",
         "int(_n_pos > 0 AND _n_pos < _n) AS _open",
     )
-    level, moved, n_moving = 0, None, n * len(trees)
+    level, written, n_moving = 0, [], n * len(trees)
     counts = records.table("counts=00000", lambda: _root_counts(start, roots, len(trees), features))
+    tests = None
     while max_depth is None or level < max_depth:
         tests = records.table(f"tests={level:05d}", lambda: _best_tests(counts, features))
-        name = f"rows={level + 1:05d}"
-        still_open = {"n": F.count_if(F.col("_open") == 1)}
-        moved, seen = records.measured(name, lambda: _move(moving, tests, len(traits)), still_open, ["_open"])
-        level += 1
+        still_open = tests.agg(F.expr(f"sum(if({_TRUE_IS_OPEN}, n_true, 0) + if({_FALSE_IS_OPEN}, n - n_true, 0))")).first()[0]
         # Deep levels have few rows: fewer tasks read them and write fewer files.
-        moved = moved.coalesce(_tasks(n_moving))
-        n_moving = seen["n"]
-        moving = moved.where("_open = 1").coalesce(_tasks(n_moving))
-        if not seen["n"]:
+        moved = _move(moving, tests, len(traits)).coalesce(_tasks(n_moving))
+        level += 1
+        is_written = level % LEVELS_A_WRITE == 0 or not still_open
+        if is_written:
+            written.append(f"rows={level:05d}")
+            moved = records.table(written[-1], lambda: moved)
+        moving = moved.where("_open = 1") if is_written else moved
+        if not still_open:
             break
         counts = records.table(f"counts={level:05d}", lambda: _child_counts(moved, counts, tests, features))
+        n_moving = still_open
 
-    used = _best_tests(records.together([f"counts={i:05d}" for i in range(max(level, 1))], counts), features)
-    if level == 0:
-        used = used.limit(0)
+    used = _best_tests(counts, features).limit(0) if tests is None else records.together([f"tests={i:05d}" for i in range(level)], tests)
     nodes = records.table("nodes", lambda: _node_table(roots, used, trees, features))
-    reached = moving
-    if moved is not None:
-        settled = records.together([f"rows={i:05d}" for i in range(1, level + 1)], moved).where("_open = 0")
-        reached = settled.select(*moving.columns).unionByName(moving)
+    columns = [*keep, "_tree", "_node", "_n", "_n_pos", "_counted"]
+    reached = moving.select(*columns)
+    if written:
+        reached = reached.unionByName(records.together(written, moved).where("_open = 0").select(*columns))
     prediction = majority(F.col("_n"), F.col("_n_pos")).alias("prediction")
     predictions = records.table(
         "predictions",

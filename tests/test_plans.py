@@ -31,10 +31,15 @@ def test_scoring_plans_route_without_joins(spark, small_dir):
 
 
 def test_tree_level_has_no_python(spark):
-    schema = "_traits array<string>, _meas array<double>, _label int, _counted boolean, _node string, _n long, _n_pos long, _open int"
+    schema = "_traits string, _meas array<double>, _label int, _counted boolean, _tree int, _node string, _n long, _n_pos long, _open int"
     rows = spark.createDataFrame([], schema)
-    tests = tree._best_tests(rows, tree._Features.of(["odor"], ["size"], entropy, [[1.0]]))
-    assert _no_python(_plan(tests)) and _no_python(_plan(tree._move(rows, tests, 1)))
+    features = tree._Features.of(["odor"], ["size"], [tree.TreeSpec("tree", entropy)], {(0, "f"): "0"}, [[1.0]])
+    counted = "_tree int, _node string, n long, n_pos long, _at int, code string, threshold double, n_at long, n_pos_at long"
+    counts = spark.createDataFrame([], counted)
+    tests = tree._best_tests(counts, features)
+    moved = tree._move(rows, tests, 1)
+    for step in (tests, moved, tree._child_counts(moved, counts, tests, features)):
+        assert _no_python(_plan(step))
 
 
 def test_label_only_jobs_scan_no_trait(spark, small_dir):

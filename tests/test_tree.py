@@ -196,6 +196,19 @@ def test_stopped_growth_continues_from_its_last_level(spark, scratch, monkeypatc
     assert len(kinds) == len(set(kinds))
 
 
+def test_rows_are_written_every_second_level_only(spark, scratch):
+    rows = [(*r, 0) for r in _random_rows(5, 150, 3, 0)]
+    fit(spark.createDataFrame(rows, "t0 string, t1 string, t2 string, label int, other int"), ["t0", "t1", "t2"], folder=scratch)
+    levels = sorted(int(name[5:10]) for name in os.listdir(scratch) if name.startswith("rows="))
+    assert len(levels) > 1 and all(level % 2 == 0 for level in levels[:-1])
+
+
+def test_traits_with_very_many_values(spark):
+    rows = [(f"v{i % 90}", "ab"[i % 2], int(i % 90 in (7, 70))) for i in range(180)]
+    _, nodes = fit(spark.createDataFrame(rows, "t0 string, t1 string, label int"), ["t0", "t1"])
+    _compare(nodes, brute_tree(rows, 2, entropy), ["t0", "t1"])
+
+
 def test_rules_and_listing(spark):
     nodes = fit(tiny_labelled(spark), TINY_TRAITS)[0].nodes
     rules = {r["leaf_id"]: r["rule"] for r in tree.path_rules(nodes).collect()}
