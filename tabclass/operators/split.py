@@ -8,15 +8,16 @@ first part. The ranking never depends on partitioning or row order.
 Ranking a whole class with one window would put each class in a single task
 (there are only two labels). Instead, rows are bucketed by the first hex
 digits of their hash, so the ranks form contiguous ranges per bucket: a
-small table of bucket counts gives each bucket's starting rank. A bucket
-that lies wholly inside one part needs no ranking at all; only the few
-buckets that straddle a cut point rank their rows, with a window per
-``(label, bucket)``.
+small table of bucket counts gives each bucket's starting rank. Only the few
+buckets that hold the last row of a part are ranked. Every other row then finds
+its part by comparing its hash and id with those last rows: no shuffle, no join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,62 +100,45 @@ def assign_parts(
     if buckets is None:
         buckets = keyed.groupBy(label, "_bucket").agg(F.count("*").alias("_cnt"))
 
-    # Cut points per label: cumulative quotas.
-    labels = sorted({c for _, q in parts for c in q})
-    cuts: dict[int, list[int]] = {}
-    for c in labels:
-        acc, points = 0, []
-        for _, q in parts:
-            acc += q.get(c, 0)
-            points.append(acc)
-        cuts[c] = points
-
-    before = (
-        Window.partitionBy(label)
-        .orderBy("_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts = buckets.select(
-        label,
-        "_bucket",
-        "_cnt",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
-    )
-
-    def cut(i: int) -> Column:
-        expr = None
-        for c in labels:
-            branch = F.lit(cuts[c][i])
-            expr = F.when(F.col(label) == c, branch) if expr is None else expr.when(F.col(label) == c, branch)
-        return expr.otherwise(F.lit(0))
-
-    def part_of(rank: Column) -> Column:
-        out = None
-        for i, (name, _) in enumerate(parts):
-            cond = rank < cut(i)
-            out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
-        return out.otherwise(F.lit(rest))
-
-    start, end = F.col("_start"), F.col("_start") + F.col("_cnt")
-    straddles = None
-    for i in range(len(parts)):
-        s = (start < cut(i)) & (cut(i) < end)
-        straddles = s if straddles is None else straddles | s
-
-    # The bucket table is bounded by labels x 16**hex_digits rows.
-    located = keyed.join(F.broadcast(starts), [label, "_bucket"]).select(
-        "*", straddles.alias("_straddles")
-    )
-    whole = located.where(~F.col("_straddles")).select(
-        "*", part_of(F.col("_start")).alias(split_col)
-    )
+    # The last row of each part, from the bucket that holds its rank.
+    ends = []
+    for c in sorted({c for _, q in parts for c in q}):
+        total = 0
+        for i, (_, q) in enumerate(parts):
+            total += q.get(c, 0)
+            ends.append((c, i, total))
+    spark = df.sparkSession
+    wanted = spark.createDataFrame(ends, f"_class {df.schema[label].dataType.simpleString()}, _part int, _end long")
+    before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = buckets.select(label, "_bucket", "_cnt", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))
+    holds_end = (F.col(label) == F.col("_class")) & (F.col("_start") < F.col("_end")) & (F.col("_end") <= F.col("_start") + F.col("_cnt"))
+    held = starts.join(F.broadcast(wanted), holds_end).select(
+        "_class", "_part", F.col("_bucket").alias("_held"), (F.col("_end") - F.col("_start")).alias("_place")
+    ).collect()
+    last: dict[tuple, tuple | None] = {(r["_class"], r["_part"]): None for r in held}
     in_bucket = Window.partitionBy(label, "_bucket").orderBy("_h", row_id)
-    ranked = located.where(F.col("_straddles")).select(
-        "*",
-        part_of(F.col("_start") + F.row_number().over(in_bucket) - 1).alias(split_col),
-    )
-    helper = ["_h", "_bucket", "_cnt", "_start", "_straddles"]
-    return whole.unionByName(ranked).drop(*helper)
+    met = [(F.col(label) == r["_class"]) & (F.col("_bucket") == r["_held"]) for r in held if r["_held"] is not None]
+    if met:
+        ranked = keyed.select(row_id, label, "_h", "_bucket").where(reduce(or_, met))
+        ranked = ranked.withColumn("_rank", F.row_number().over(in_bucket))
+        at = [(F.col(label) == r["_class"]) & (F.col("_bucket") == r["_held"]) & (F.col("_rank") == r["_place"]) for r in held]
+        found = {(r[label], r["_bucket"], r["_rank"]): (r["_h"], r[row_id]) for r in ranked.where(reduce(or_, at)).collect()}
+        last = {(r["_class"], r["_part"]): found.get((r["_class"], r["_held"], r["_place"])) for r in held}
+
+    def is_within(c: int, i: int, end: int) -> Column:
+        """Whether a row of class ``c`` ranks before the end of part ``i``."""
+        if (c, i) not in last:  # nothing to place, or more places than rows
+            return F.lit(end > 0)
+        if last[c, i] is None:
+            return F.lit(False)
+        h, key = last[c, i]
+        return (F.col("_h") < h) | ((F.col("_h") == h) & (F.col(row_id) <= F.lit(key)))
+
+    part = F.lit(rest)
+    for i, (name, _) in reversed(list(enumerate(parts))):
+        own = [(F.col(label) == c) & is_within(c, i, end) for c, at, end in ends if at == i]
+        part = F.when(reduce(or_, own), F.lit(name)).otherwise(part) if own else part
+    return keyed.where(F.col("_h").isNotNull()).withColumn(split_col, part).drop("_h", "_bucket")
 
 
 def stratified_holdout(

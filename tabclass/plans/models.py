@@ -36,9 +36,20 @@ def split_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 KEPT = ["specimen_id", "split", "label"]
 
 
+def stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``split_rows`` as all fits of a session read them: joined and split once, then stored."""
+
+    def build() -> DataFrame:
+        rows = split_rows(spark, table_dir).select(*KEPT, *TRAITS, *MEASUREMENTS)
+        folder = posixpath.join(run_folder(spark, "labelled_rows", table_dir), "rows")
+        return spark.read.parquet(write_table(rows, folder))
+
+    return remember(session_key(spark, table_dir, "stored_rows"), build)
+
+
 def grow_on(spark: SparkSession, table_dir: str, folder: str, impurity: Impurity, measurements=()) -> FittedTree:
     """The unpruned tree of the training rows, with every labelled row classified."""
-    rows = split_rows(spark, table_dir)
+    rows = stored_rows(spark, table_dir)
     return grow_tree(rows, folder, TRAITS, measurements, impurity, keep=KEPT, counted="split = 'train'")
 
 
@@ -82,7 +93,7 @@ def chosen_tree(spark: SparkSession, table_dir: str) -> TreeChoice:
 @dataclass
 class Encoded:
     vocab: list[tuple[int, str, str, str]]
-    rows: DataFrame  # specimen_id, split, label, indices (persisted)
+    rows: DataFrame  # specimen_id, split, label, indices
     base: DataFrame  # packed train + val rows, stored
 
     @property
@@ -105,9 +116,9 @@ def encoded(spark: SparkSession, table_dir: str) -> Encoded:
     vocabulary, plus the packed training and validation rows for descent."""
 
     def build() -> Encoded:
-        df = split_rows(spark, table_dir)
+        df = stored_rows(spark, table_dir)
         vocab = collect_vocabulary(onehot_vocabulary(df.where(F.col("split") == "train")))
-        rows = df.select("specimen_id", "split", "label", indices_column(vocab).alias("indices")).persist()
+        rows = df.select("specimen_id", "split", "label", indices_column(vocab).alias("indices"))
         base = packed(spark, table_dir, rows.where(F.col("split").isin("train", "val")))
         return Encoded(vocab, rows, base)
 

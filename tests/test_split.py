@@ -57,6 +57,11 @@ def test_split_matches_whole_class_ranking(spark):
     assert {r["specimen_id"]: r["split"] for r in coarse.collect()} == want
 
 
+def test_rows_find_their_part_without_a_join(spark):
+    plan = split.stratified_split(_ids(spark, 90, 70))._jdf.queryExecution().executedPlan().toString()
+    assert not any(word in plan for word in ("Join", "Exchange", "Window", "Union"))
+
+
 def test_holdout_is_disjoint_and_complete(spark):
     df = _ids(spark, 50, 31)
     out = split.stratified_holdout(df).collect()
