@@ -53,9 +53,17 @@ class LabelledStore:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def _add_missing(self, name: str, rows: DataFrame) -> None:
+    def _missing(self, name: str, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose specimen the table does not hold yet.
+
+        Compressed ids look small enough to broadcast when they are not, and would
+        then pass through the driver; the hint keeps them in the shuffle.
+        """
         known = self._read(name).select("specimen_id")
-        rows.join(known, "specimen_id", "left_anti").write.mode("append").parquet(self._path(name))
+        return rows.join(known.hint("merge"), "specimen_id", "left_anti")
+
+    def _add_missing(self, name: str, rows: DataFrame) -> None:
+        self._missing(name, rows).write.mode("append").parquet(self._path(name))
 
     def table(self) -> DataFrame:
         """The labelled table as it stands."""
@@ -71,8 +79,8 @@ class LabelledStore:
         touched = batch_s.select("specimen_id").unionByName(batch_v.select("specimen_id")).distinct()
         pairs = (
             distinct_specimens(self._read("specimen_log"))
-            .join(touched, "specimen_id")
-            .join(judged_verdicts(self._read("verdict_log")), "specimen_id")
+            .join(touched.hint("merge"), "specimen_id")
+            .join(judged_verdicts(self._read("verdict_log")).hint("merge"), "specimen_id")
         )
         label = (F.col("poisonous") == POSITIVE_CODE).cast("int").alias("label")
         self._add_missing(

@@ -93,3 +93,9 @@ def test_upsert_adds_what_arrives_later_in_a_merged_year(spark, small_dir, scrat
         got = upsert_labelled_specimens(spark, scratch)
         s, v = (spark.read.parquet(os.path.join(scratch, f"{t}.parquet")) for t in ("specimens", "verdicts"))
         assert _rows(got, compared) == _rows(labelled_set(s, v), compared)
+
+
+def test_merging_broadcasts_no_ids(spark, small_dir, scratch):
+    rows = spark.read.parquet(os.path.join(small_dir, "specimens.parquet"))
+    missing = LabelledStore(spark, scratch)._missing("specimen_log", rows)
+    assert "Broadcast" not in missing._jdf.queryExecution().sparkPlan().toString()
