@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from tabclass.llm.expressions import let, spaced_words
 
 #: What the learned rules may test; all are shares or means, so length does not decide.
+#: A text without words has 0 of each.
 FEATURES: dict[str, str] = {
-    "mean_word": "word_chars / n_words",
-    "symbols": "n_symbols / n_words",
-    "dup_lines": "n_dup_lines / n_lines",
-    "repeats": "n_repeat_words / n_words",
-    "words_per_line": "n_words / n_lines",
+    "mean_word": "word_chars / greatest(n_words, 1L)",
+    "symbols": "n_symbols / greatest(n_words, 1L)",
+    "dup_lines": "n_dup_lines / greatest(n_lines, 1L)",
+    "repeats": "n_repeat_words / greatest(n_words, 1L)",
+    "words_per_line": "n_words / greatest(n_lines, 1L)",
 }
 
 

@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from tabclass.llm.licences import PHRASES, find_licences, joined_labels
-from tabclass.llm.quality import FEATURES, Condition, judge_quality, learn_rules, text_statistics
+from tabclass.llm.quality import FEATURES, Condition, judge_quality, labelled_statistics, learn_rules, text_statistics
 from tabclass.llm.sharding import plan_ring, shard_rows, sized_documents
 
 
@@ -74,3 +74,9 @@ def test_shards_are_even_and_few_rows_move(spark, odd_documents):
     assert all(own == list(range(len(own))) and len(own) in (125, 126) for own in slots.values())
     odd = shard_rows(sized_documents(odd_documents.union(odd_documents)), "doc_id", 3).collect()
     assert sorted(Counter(r["shard"] for r in odd).values()) == [5, 5, 6] and plan_ring({}, 3) == []
+
+
+def test_labelled_texts_without_words_teach_nothing(spark):
+    docs = spark.createDataFrame([(1, None), (2, " \n"), (3, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "doc_id long, quality int")
+    assert labelled_statistics(docs, labels) == []
