@@ -203,6 +203,15 @@ def test_rows_are_written_every_second_level_only(spark, scratch):
     assert len(levels) > 1 and all(level % 2 == 0 for level in levels[:-1])
 
 
+def test_written_rows_are_narrow(spark, scratch):
+    df = spark.createDataFrame(_random_rows(5, 150, 3, 0), "t0 string, t1 string, t2 string, label int").withColumn("id", F.lit(1))
+    fit(df, ["t0", "t1", "t2"], folder=scratch, keep=["id"])
+    written = [name for name in os.listdir(scratch) if name.startswith("rows=")]
+    assert written
+    for name in written:
+        assert spark.read.parquet(os.path.join(scratch, name)).columns == ["id", "_traits", "_node", "_state"]
+
+
 def test_traits_with_very_many_values(spark):
     rows = [(f"v{i % 90}", "ab"[i % 2], int(i % 90 in (7, 70))) for i in range(180)]
     _, nodes = fit(spark.createDataFrame(rows, "t0 string, t1 string, label int"), ["t0", "t1"])
