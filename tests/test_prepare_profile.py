@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tabclass.operators import prepare, profile
+from tabclass.plans import inputs
 from tabclass.schema import SPECIMENS_SCHEMA, TRAITS
 
 from helpers import specimen_row, verdict_row, write_tables
@@ -132,3 +133,9 @@ def test_late_records_profile(spark):
     assert (balance[True]["n_specimens"], balance[True]["n_judged"], balance[True]["n_pos"]) == (2, 1, 1)
     assert balance[True]["poison_rate"] == 1.0
     assert balance[None]["n_specimens"] == 1
+
+
+def test_records_combined_whole_give_the_same_labelled_rows(spark, small_dir):
+    one, other = (inputs.labelled(spark, small_dir, whole=whole) for whole in (False, True))
+    assert one.columns == other.columns
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, other.collect()))
