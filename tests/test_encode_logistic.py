@@ -75,6 +75,22 @@ def test_descent_matches_numpy_for_several_rates(spark):
         assert run.trace[-1].train_log_loss == pytest.approx(loss, rel=1e-9)
 
 
+def test_packed_rows_share_codes_between_columns(spark):
+    # 20 narrow columns, some rows without the last ones, and one column of very many values.
+    rows = [([*[4 * c + (i * (c + 3) // 2) % 4 for c in range(20 - i % 3)], 80 + i * 700 % 70001], i % 7 % 2, "train") for i in range(300)]
+    width = 80 + 70001
+    base = logistic.pack_rows(spark.createDataFrame(rows, "indices array<int>, label int, split string")).cache()
+    x, y = np.zeros((len(rows), width)), np.array([r[1] for r in rows], dtype=float)
+    for at, r in zip(x, rows, strict=True):
+        at[r[0]] = 1
+    (run,) = logistic.gradient_descent(base, width, [0.5], 2)
+    w, b = _numpy_descent(x, y, 0.5, 2)
+    assert np.allclose(run.model.weights, w, rtol=0, atol=1e-12) and run.model.bias == pytest.approx(b, abs=1e-12)
+    narrow = spark.createDataFrame([(r[0][:18], *r[1:]) for r in rows], "indices array<int>, label int, split string")
+    # Five columns of four values each make one code of two bytes.
+    assert logistic.pack_rows(narrow).selectExpr("max(length(codes) / n)").first()[0] == 2 * 4
+
+
 def test_zero_weights_give_half_and_class_zero(spark):
     df = spark.createDataFrame([(1, [0, 2])], "specimen_id long, indices array<int>")
     proba = logistic.predict_proba(df, logistic.LinearModel([0.0, 0.0, 0.0]), ["specimen_id"])
