@@ -44,17 +44,15 @@ def indices_column(vocab: list[tuple[int, str, str, str]], traits: Sequence[str]
     A value missing from the vocabulary contributes nothing.
     """
     by_trait: dict[str, list[tuple[str, int]]] = {t: [] for t in traits}
-    for idx, feature, value, _ in vocab:
+    for idx, feature, value, _ in sorted(vocab):
         if feature in by_trait:
             by_trait[feature].append((value, idx))
-    looked_up = [
-        F.try_element_at(map_literal(by_trait[t], "string", "int"), F.col(t))
-        for t in traits
-        if by_trait[t]
-    ]
+    # A trait's columns are numbered together, so looking the traits up in that order needs no sort.
+    known = sorted((pairs[0][1], t) for t, pairs in by_trait.items() if pairs)
+    looked_up = [F.try_element_at(map_literal(by_trait[t], "string", "int"), F.col(t)) for _, t in known]
     if not looked_up:
         return F.array().cast("array<int>")
-    return F.array_sort(F.filter(F.array(*looked_up), lambda x: x.isNotNull()))
+    return F.filter(F.array(*looked_up), lambda x: x.isNotNull())
 
 
 def onehot_encode(
