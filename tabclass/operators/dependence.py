@@ -2,36 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions.impurity import GAIN_DECIMALS, entropy_over, gini_over
-from tabclass.operators.prepare import trait_array
+
+
+def value_pairs(df: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """``i, j, a, b, n``: how often the traits at places ``i <= j`` have the values ``a`` and ``b``.
+
+    Each batch of rows is counted at once, so a combination comes once a batch, not once a row.
+    """
+    names = ["i", "j", "a", "b", "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            columns = [c.dictionary_encode() for c in rows.columns]
+            values = [c.dictionary for c in columns]
+            # A null has the code after those of all values.
+            codes = [c.indices.fill_null(len(v)).to_numpy().astype("i8") for c, v in zip(columns, values, strict=True)]
+            found = []
+            for i, first in enumerate(codes):
+                for j, second in enumerate(codes[i:], i):
+                    size = len(values[j]) + 1
+                    both = first * size + second
+                    if (len(values[i]) + 1) * size <= 4 * len(both):
+                        n = np.bincount(both)
+                        met = np.flatnonzero(n)
+                        n = n[met]
+                    else:
+                        met, n = np.unique(both, return_counts=True)
+                    a, b = met // size, met % size
+                    known = (a < len(values[i])) & (b < len(values[j]))
+                    places = [pa.array(np.full(known.sum(), at, "i4")) for at in (i, j)]
+                    found.append([*places, values[i].take(pa.array(a[known])), values[j].take(pa.array(b[known])), pa.array(n[known].astype("i8"))])
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*found, strict=True)], names)
+
+    return df.select(*[F.col(t).cast("string") for t in traits]).mapInArrow(count, "i int, j int, a string, b string, n long")
 
 
 def trait_dependence(df: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Impurity of every trait, and what is left of it knowing another trait.
 
     One row per ordered pair ``(target, given)`` of different traits. Rows are
-    counted once per unordered pair and value combination, with map-side
-    combining; all later steps work on those counts. A null value takes part in
+    counted once per unordered pair and value combination, batch by batch; all
+    later steps work on those counts. A null value takes part in
     no pair.
     """
-    k = len(traits)
     # Pairs of a trait with itself give the trait's own value counts.
-    pairs = F.expr(
-        f"flatten(transform(sequence(0, {k - 1}), i -> transform(sequence(i, {k - 1}), "
-        "j -> struct(i, j, get(_traits, i) AS a, get(_traits, j) AS b))))"
-    )
-    counts = (
-        df.select(trait_array(traits).alias("_traits"))
-        .select(F.inline(pairs).alias("i", "j", "a", "b"))
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("i", "j", "a", "b")
-        .agg(F.count("*").alias("n"))
-    )
+    counts = value_pairs(df, traits).groupBy("i", "j", "a", "b").agg(F.sum("n").alias("n"))
     both_ways = counts.selectExpr(
         "inline(CASE WHEN i = j THEN array(struct(i AS target, j AS given, b AS value, n)) "
         "ELSE array(struct(i AS target, j AS given, b AS value, n), struct(j AS target, i AS given, a AS value, n)) END)"
@@ -50,7 +75,9 @@ def trait_dependence(df: DataFrame, traits: Sequence[str]) -> DataFrame:
         (F.sum(n * F.log2(n) - F.col("n_log_n")) / F.sum(n)).alias("entropy_left"),
         (1 - F.sum(F.col("n_squared") / n) / F.sum(n)).alias("gini_left"),
     )
-    own = measured.where("target = given").select("target", "n_values", "entropy", "gini")
+    # One row per pair of traits: a window takes the trait's own figures, where a join would count all rows again.
+    of_target = Window.partitionBy("target")
+    own = [F.max(F.when(F.expr("target = given"), F.col(c))).over(of_target).alias(c) for c in ("n_values", "entropy", "gini")]
     names = F.array(*[F.lit(t) for t in traits])
 
     def gained(name: str):
@@ -58,9 +85,8 @@ def trait_dependence(df: DataFrame, traits: Sequence[str]) -> DataFrame:
         return (F.round(F.col(name) - F.col(f"{name}_left"), GAIN_DECIMALS) + F.lit(0.0)).alias(f"{name}_gain")
 
     return (
-        measured.where("target <> given")
-        .select("target", "given", "entropy_left", "gini_left")
-        .join(own, "target")
+        measured.select("target", "given", "entropy_left", "gini_left", *own)
+        .where("target <> given")
         .select(
             F.get(names, F.col("target")).alias("target"),
             F.get(names, F.col("given")).alias("given"),

@@ -123,3 +123,10 @@ def test_trait_dependence_matches_brute_force(spark):
             assert r[kind] == pytest.approx(whole, abs=1e-12)
             assert r[f"{kind}_gain"] == pytest.approx(whole - left, abs=2e-12) and r[f"{kind}_gain"] >= 0
     assert {r.n_values for r in got if r.target == "constant"} == {1}
+
+
+def test_value_pairs_are_counted_by_batch(spark):
+    rows = [(f"v{i % 3}", None if i % 5 == 0 else "ab"[i % 2], f"w{i % 900}") for i in range(1800)]
+    pairs = dependence.value_pairs(spark.createDataFrame(rows, "x string, y string, z string").coalesce(1), ["x", "y", "z"]).collect()
+    want = Counter((i, j, r[i], r[j]) for r in rows for i in range(3) for j in range(i, 3) if r[i] is not None and r[j] is not None)
+    assert len(pairs) == len(want) and {tuple(p)[:4]: p["n"] for p in pairs} == want
