@@ -42,6 +42,14 @@ def test_tree_level_has_no_python(spark):
         assert _no_python(_plan(step))
 
 
+def test_gains_are_computed_in_no_filter(spark):
+    features = tree._Features.of(["odor"], [], [tree.TreeSpec("tree", entropy)], {(0, "f"): "0"}, [])
+    counted = "_tree int, _node string, n long, n_pos long, _at int, code string, threshold double, n_at long, n_pos_at long"
+    plan = _plan(tree._best_tests(spark.createDataFrame([], counted), features))
+    assert "LOG2" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "LOG2" in line]
+
+
 def test_label_only_jobs_scan_no_trait(spark, small_dir):
     for job in (profiling.class_distribution, splitting.stratified_split):
         scans = [line for line in _plan(job(spark, small_dir)).splitlines() if "ReadSchema" in line]
