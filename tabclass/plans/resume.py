@@ -42,7 +42,7 @@ def _latest(spark: SparkSession, state: str, prefix: str, limit: int) -> tuple[i
 def resume_tree_growth(spark: SparkSession, table_dir: str) -> DataFrame:
     """The entropy tree of ``tree_fit``, grown in a folder fixed by the input
     files: each level's nodes are recorded there and never grown again."""
-    folder = job_folder(spark, "resume", "packed_tree", input_tag(*input_files(spark, table_dir)))
+    folder = job_folder(spark, "resume", "numbered_tree", input_tag(*input_files(spark, table_dir)))
     return grow_on(spark, table_dir, folder, entropy).nodes.select(*NODE_COLUMNS)
 
 
